@@ -42,8 +42,9 @@ def java_string_hash(s: Column, factor: int = 1) -> Column:
         F.lit(0).cast("long"),
         lambda h, i: F.pmod(h * 31 + F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10)
                             .cast("long"), F.lit(_TWO_32)))
-    scaled = F.pmod(folded * F.lit(factor % _TWO_32).cast("long"), F.lit(_TWO_32))
-    return F.when(scaled >= 1 << 31, scaled - _TWO_32).otherwise(scaled).cast("int")
+    scaled = F.pmod(folded.cast("decimal(38,0)") * F.lit(factor % _TWO_32)
+                    + F.lit(1 << 31), F.lit(_TWO_32)) - F.lit(1 << 31)
+    return scaled.cast("int")
 
 
 def register_string_hash(spark: SparkSession, name: str = "string_hash",
@@ -53,18 +54,16 @@ def register_string_hash(spark: SparkSession, name: str = "string_hash",
     The body is a SQL expression, so calls stay inside whole-stage codegen
     instead of crossing to Python.
     """
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT RETURN
-        CAST(CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END AS INT)
-        FROM (SELECT pmod(aggregate(
-                 IF(length(hex(encode(s, 'UTF-16BE'))) > 0,
-                    sequence(0, CAST(length(hex(encode(s, 'UTF-16BE'))) / 4 AS INT) - 1),
-                    CAST(array() AS ARRAY<INT>)),
-                 CAST(0 AS BIGINT),
-                 (acc, i) -> pmod(acc * 31 + CAST(conv(substring(hex(encode(s, 'UTF-16BE')),
-                                   i * 4 + 1, 4), 16, 10) AS BIGINT), 4294967296))
-                 * {factor % _TWO_32}, 4294967296) AS h)
-    """)
+    units = "hex(encode(s, 'UTF-16BE'))"
+    folded = (f"aggregate(IF(length({units}) > 0, "
+              f"sequence(0, CAST(length({units}) / 4 AS INT) - 1), "
+              f"CAST(array() AS ARRAY<INT>)), CAST(0 AS BIGINT), "
+              f"(acc, i) -> pmod(acc * 31 + CAST(conv(substring({units}, i * 4 + 1, 4), "
+              f"16, 10) AS BIGINT), 4294967296))")
+    scaled = (f"pmod(CAST({folded} AS DECIMAL(38,0)) * {factor % _TWO_32} "
+              f"+ 2147483648, 4294967296) - 2147483648")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT "
+              f"RETURN CAST({scaled} AS INT)")
     return name
 
 

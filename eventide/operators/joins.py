@@ -63,3 +63,47 @@ def window_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str
     keep += [l2[c] for c in left.columns if c not in keys]
     keep += [r2[c] for c in right.columns if c not in keys]
     return l2.join(r2, cond, "inner").select(*keep)
+
+
+def gate_by_control(data: DataFrame, commands: DataFrame, key: str, ts: str, seq: str,
+                    command_ts: str, duration_ms: str,
+                    bucket_seconds: float = 3600.0) -> DataFrame:
+    """Keep data rows while a command holds their key's gate open.
+
+    A command opens the gate at its time; a close follows ``duration_ms``
+    later and any close shuts the gate, so overlapping commands do not
+    extend it.  At equal times: open, then data, then close.  Commands with
+    a non-positive or null duration are ignored.
+
+    Data and command events are merged per key in time order and two
+    running maxima (latest open, latest close) are carried over time
+    buckets; a row passes when an open exists and no close falls between
+    the latest open and the row.
+    """
+    from eventide.operators.sequence import running_aggs, time_bucket
+
+    cmds = commands.where(F.col(duration_ms) > 0)
+    opens = cmds.select(F.col(key), F.col(command_ts).alias("_at"),
+                        F.lit(0).alias("_kind"), F.col(seq).alias("_seq"),
+                        F.unix_micros(F.col(command_ts)).alias("_open"),
+                        F.lit(None).cast("long").alias("_close"))
+    close_us = F.unix_micros(F.col(command_ts)) + F.col(duration_ms) * 1000
+    closes = cmds.select(F.col(key), F.timestamp_micros(close_us).alias("_at"),
+                         F.lit(2).alias("_kind"), F.col(seq).alias("_seq"),
+                         F.lit(None).cast("long").alias("_open"),
+                         close_us.alias("_close"))
+    rows = data.select(F.col(key), F.col(ts).alias("_at"), F.lit(1).alias("_kind"),
+                       F.col(seq).alias("_seq"), F.lit(None).cast("long").alias("_open"),
+                       F.lit(None).cast("long").alias("_close"),
+                       F.struct(*[F.col(c) for c in data.columns]).alias("_row"))
+    events = rows.unionByName(opens, allowMissingColumns=True).unionByName(
+        closes, allowMissingColumns=True)
+    order = [F.col("_at"), F.col("_kind"), F.col("_seq")]
+    scanned = running_aggs(events, [key], order,
+                           {"_last_open": (F.col("_open"), "max"),
+                            "_last_close": (F.col("_close"), "max")},
+                           time_bucket("_at", bucket_seconds))
+    passing = scanned.where(
+        (F.col("_kind") == 1) & F.col("_last_open").isNotNull() &
+        (F.col("_last_close").isNull() | (F.col("_last_close") < F.col("_last_open"))))
+    return passing.select("_row.*")

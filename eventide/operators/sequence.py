@@ -61,32 +61,52 @@ def _join_back(df: DataFrame, carried: DataFrame, keys: list[str],
     return joined.drop(*[f"_r_{k}" for k in keys], "_r_bk")
 
 
-def running_agg(df: DataFrame, keys: list[str], order: list[Column], value: Column,
-                op: str, out: str, bucket: Column, inclusive: bool = True) -> DataFrame:
-    """Add ``out``: ``op`` (sum, max or min) of ``value`` over the key's rows up
-    to this row in ``order`` (``inclusive=False``: strictly before it).
+def running_aggs(df: DataFrame, keys: list[str], order: list[Column],
+                 specs: dict[str, tuple[Column, str]], bucket: Column,
+                 inclusive: bool = True) -> DataFrame:
+    """Add one column per ``out: (value, op)``: ``op`` (sum, max or min) of
+    ``value`` over the key's rows up to this row in ``order``
+    (``inclusive=False``: strictly before it).
 
     ``bucket`` must not decrease along ``order`` within a key.  Null values
-    are skipped; the result is null while no non-null value was seen.
+    are skipped; a result is null while no non-null value was seen.  All
+    outputs share one bucket table, one join and one window.
     """
-    agg = _AGGS[op]
-    d = df.withColumn("_bk", bucket).withColumn("_v", value)
-    per_bucket = d.groupBy(*keys, "_bk").agg(agg("_v").alias("_bv"))
+    d = df.withColumn("_bk", bucket)
+    names = list(specs)
+    for i, out in enumerate(names):
+        d = d.withColumn(f"_v{i}", specs[out][0])
+    per_bucket = d.groupBy(*keys, "_bk").agg(
+        *[_AGGS[specs[o][1]](f"_v{i}").alias(f"_b{i}") for i, o in enumerate(names)])
     before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(
         Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*keys, "_bk", agg("_bv").over(before).alias("_carry"))
+    carried = per_bucket.select(
+        *keys, "_bk",
+        *[_AGGS[specs[o][1]](f"_b{i}").over(before).alias(f"_c{i}")
+          for i, o in enumerate(names)])
     d = _join_back(d, carried, keys, broadcast=not keys)
     inner_w = Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
-    inner = agg("_v").over(inner_w)
-    if op == "sum":
-        total = F.when(F.col("_carry").isNull() & inner.isNull(), F.lit(None)).otherwise(
-            F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(inner, F.lit(0)))
-    elif op == "max":
-        total = F.greatest(F.col("_carry"), inner)
-    else:
-        total = F.least(F.col("_carry"), inner)
-    return d.withColumn(out, total).drop("_bk", "_v", "_carry")
+    for i, out in enumerate(names):
+        op = specs[out][1]
+        carry, inner = F.col(f"_c{i}"), _AGGS[op](f"_v{i}").over(inner_w)
+        if op == "sum":
+            total = F.when(carry.isNull() & inner.isNull(), F.lit(None)).otherwise(
+                F.coalesce(carry, F.lit(0)) + F.coalesce(inner, F.lit(0)))
+        elif op == "max":
+            total = F.greatest(carry, inner)
+        else:
+            total = F.least(carry, inner)
+        d = d.withColumn(out, total)
+    drop = ["_bk"] + [f"_v{i}" for i in range(len(names))] + [
+        f"_c{i}" for i in range(len(names))]
+    return d.drop(*drop)
+
+
+def running_agg(df: DataFrame, keys: list[str], order: list[Column], value: Column,
+                op: str, out: str, bucket: Column, inclusive: bool = True) -> DataFrame:
+    """Single-output form of :func:`running_aggs`."""
+    return running_aggs(df, keys, order, {out: (value, op)}, bucket, inclusive)
 
 
 def previous_row(df: DataFrame, keys: list[str], order: list[Column],

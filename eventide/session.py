@@ -8,6 +8,7 @@ own the session (tests, command-line runs) may set it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,6 +56,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared file system to name; use a
+        # fresh private folder and record it as the session's checkpoint dir.
+        root = tempfile.mkdtemp(prefix="eventide-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder every executor can "
