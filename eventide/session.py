@@ -73,3 +73,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/eventide/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def mounted_path(uri: str) -> str:
+    """A shared-folder URI as a path usable by plain file I/O on every machine.
+
+    Only ``file:`` URIs (a folder mounted at the same place everywhere)
+    qualify; object-store or HDFS URIs raise.
+    """
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    if "://" in uri:
+        raise ValueError(f"{uri} is not a mounted folder; pass a client for this store")
+    return uri
