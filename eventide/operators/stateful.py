@@ -7,17 +7,19 @@ no matter what came before (a fall disarms an alert timer; a quiet gap
 longer than the tolerance empties a matching queue).  Reset points cut each
 key's rows into segments that start from a known state; the segment id is a
 running count of resets (see :mod:`eventide.operators.sequence`), and each
-``(key, segment)`` runs the machine in pandas via ``applyInPandas``.
+``(key, segment)`` runs the machine (see :mod:`eventide.operators.machines`) over
+hash-partitioned, sorted segments in one ``mapInPandas`` pass.
 """
 
 from __future__ import annotations
 
-from collections import deque
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.machines import Machine, Reconcile, RisingAlert
 from eventide.operators.sequence import previous_row, running_agg, time_bucket
 
 
@@ -25,35 +27,56 @@ def _micros(seconds: float) -> int:
     return int(round(seconds * 1_000_000))
 
 
+_END_OF_INPUT = 1 << 62
+
+
+def run_segments(prepared: DataFrame, key: str, order: list[str], fields: list[str],
+                 machine: type[Machine], output_schema: str,
+                 initial: Callable[[dict], dict] | None = None) -> DataFrame:
+    """Run ``machine`` over each ``(key, _segment)`` of ``prepared`` in order.
+
+    ``prepared`` holds ``key``, ``_segment``, ``_t`` (event time in
+    microseconds), the ``order`` tie-breakers and ``fields``.  Segments are
+    hash-partitioned and sorted within partitions, then one ``mapInPandas``
+    pass walks each partition, so the cost per segment is a few Python
+    calls rather than a task-side group.  A segment spanning Arrow batches
+    keeps its machine across them.  ``initial(first_row)`` gives a
+    segment's starting state.
+    """
+    names = [f.strip().split()[0] for f in output_schema.split(",")]
+    cols = list(dict.fromkeys([key, "_segment", "_t", *order, *fields]))
+    ordered = (prepared.select(*cols).repartition(key, "_segment")
+               .sortWithinPartitions(key, "_segment", "_t", *order))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, m = None, None
+        for pdf in batches:
+            out = []
+            for rec in pdf.to_dict("records"):
+                seg = (rec[key], rec["_segment"])
+                if seg != current:
+                    if m is not None:
+                        out.extend((current[0], *o) for o in m.flush(_END_OF_INPUT))
+                    current = seg
+                    m = machine(initial(rec) if initial else None)
+                row = {f: (None if isinstance(v, float) and v != v else v)
+                       for f, v in rec.items()}
+                row["t"] = int(row.pop("_t"))
+                out.extend((current[0], *o) for o in m.step(row))
+            if out:
+                yield pd.DataFrame(out, columns=names)
+        if m is not None:
+            tail = [(current[0], *o) for o in m.flush(_END_OF_INPUT)]
+            if tail:
+                yield pd.DataFrame(tail, columns=names)
+    return ordered.mapInPandas(run, output_schema)
+
+
 # ---------------------------------------------------------------- rising alert
 
-def _rising_segment(duration_us: int, key: str, value: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_t", "_s"])
-        t, v = pdf["_t"].to_numpy(), pdf[value].to_numpy()
-        prev = pdf["_p"].iloc[0]
-        p = None if pd.isna(prev) else float(prev)
-        deadline = None
-        out_t, out_v = [], []
-        for ti, vi in zip(t, v):
-            if deadline is not None and ti > deadline:
-                out_t.append(deadline)
-                out_v.append(p)
-                deadline = None
-            if p is not None:
-                if vi > p and deadline is None:
-                    deadline = int(ti) + duration_us
-                elif vi < p:
-                    deadline = None
-            p = float(vi)
-        if deadline is not None:
-            out_t.append(deadline)
-            out_v.append(p)
-        k = pdf[key].iloc[0]
-        return pd.DataFrame({key: pd.Series([k] * len(out_t), dtype=object),
-                             "_alert": pd.Series(out_t, dtype="int64"),
-                             "last_temperature": pd.Series(out_v, dtype="float64")})
-    return run
+def _rising_start(first: dict) -> dict:
+    prev = first.get("_p")
+    return {"p": None if prev is None or prev != prev else float(prev), "d": None}
 
 
 def rising_alert(df: DataFrame, key: str, ts: str, seq: str, value: str,
@@ -67,7 +90,8 @@ def rising_alert(df: DataFrame, key: str, ts: str, seq: str, value: str,
     end of input).  Returns ``key, alert_ts, last_temperature``.
 
     Segments end after every fall and before every gap longer than the
-    duration: at both points no timer can be armed.
+    duration: at both points no timer can be armed, so each segment starts
+    unarmed with the previous row's value.
     """
     dur = _micros(duration_seconds)
     rows = df.where(F.col(value).isNotNull()).select(key, ts, seq, value)
@@ -80,52 +104,23 @@ def rising_alert(df: DataFrame, key: str, ts: str, seq: str, value: str,
     rows = rows.withColumn("_fall", fall.cast("long")).withColumn("_gap", gap.cast("long"))
     rows = running_agg(rows, [key], order, F.col("_fall") + F.col("_gap"), "sum",
                        "_resets", bucket)
-    rows = rows.withColumn("_segment", F.col("_resets") - F.col("_fall"))
-    prepared = rows.select(key, "_segment", F.unix_micros(F.col(ts)).alias("_t"),
-                           F.col(seq).alias("_s"), value,
+    prepared = rows.select(key, (F.col("_resets") - F.col("_fall")).alias("_segment"),
+                           F.unix_micros(F.col(ts)).alias("_t"), seq,
+                           F.col(value).alias("temperature"),
                            F.col(f"_prev_{value}").alias("_p"))
-    schema = f"{key} string, _alert long, last_temperature double"
-    alerts = prepared.groupBy(key, "_segment").applyInPandas(
-        _rising_segment(dur, key, value), schema)
+
+    class Rising(RisingAlert):
+        duration_us = dur
+
+    alerts = run_segments(prepared, key, [seq], ["temperature", "_p"], Rising,
+                          f"{key} string, _alert long, last_temperature double",
+                          _rising_start)
     return alerts.select(key, F.timestamp_micros("_alert").alias("alert_ts"),
                          "last_temperature")
 
 
 # -------------------------------------------------------------- reconciliation
 
-def _reconcile_segment(tol_us: int, key: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_t", "_side", "_s"])
-        waiting = (deque(), deque())
-        out = []
-        for t, side, s in zip(pdf["_t"].to_numpy(), pdf["_side"].to_numpy(),
-                              pdf["_s"].to_numpy()):
-            other = waiting[1 - side]
-            while other and other[0][0] < t - tol_us:
-                wt, ws = other.popleft()
-                out.append(("unmatched_payment" if side == 0 else "unmatched_order",
-                            ws if side == 1 else None, ws if side == 0 else None,
-                            wt + tol_us))
-            if other:
-                wt, ws = other.popleft()
-                order_seq, pay_seq = (s, ws) if side == 0 else (ws, s)
-                out.append(("matched", order_seq, pay_seq, int(t)))
-            else:
-                waiting[side].append((int(t), int(s)))
-        for wt, ws in waiting[0]:
-            out.append(("unmatched_order", ws, None, wt + tol_us))
-        for wt, ws in waiting[1]:
-            out.append(("unmatched_payment", None, ws, wt + tol_us))
-        k = pdf[key].iloc[0]
-        return pd.DataFrame({
-            key: pd.Series([k] * len(out), dtype="int64"),
-            "status": pd.Series([o[0] for o in out], dtype=object),
-            "order_seq": pd.array([o[1] for o in out], dtype="Int64"),
-            "payment_seq": pd.array([o[2] for o in out], dtype="Int64"),
-            "_ts": pd.Series([o[3] for o in out], dtype="int64")})
-    return run
-
-
 def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str,
               tolerance_seconds: float = 5.0, bucket_seconds: float = 3600.0
               ) -> DataFrame:
@@ -151,10 +146,14 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str,
                      F.lit(True)).cast("long")
     rows = running_agg(rows, [key], order, gap, "sum", "_segment", bucket)
     prepared = rows.select(key, "_segment", F.unix_micros(F.col(ts)).alias("_t"),
-                           "_side", F.col(seq).alias("_s"))
-    schema = (f"{key} long, status string, order_seq long, payment_seq long, _ts long")
-    out = prepared.groupBy(key, "_segment").applyInPandas(
-        _reconcile_segment(tol, key), schema)
+                           "_side", seq)
+
+    class Matcher(Reconcile):
+        tolerance_us = tol
+
+    out = run_segments(prepared, key, ["_side", seq], ["_side", seq], Matcher,
+                       f"{key} long, status string, order_seq long, payment_seq long, "
+                       f"_ts long")
     return out.select(key, "status", "order_seq", "payment_seq",
                       F.timestamp_micros("_ts").alias("ts"))
 

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from eventide.functions.text import WHITESPACE, split_tokens
 from eventide.sources.lines import parse_access_log, parse_behavior_lines, parse_key_time
 from eventide.sources.tables import stream_table
-from eventide.streaming.keyed import (
-    FailedLoginRuns, OrderTimeout, RisingAlert, Reconcile, keyed_stream,
-)
+from eventide.operators.machines import FailedLoginRuns, OrderTimeout, Reconcile, RisingAlert
+from eventide.streaming.keyed import keyed_stream
 from eventide.streaming.runner import (
     batch_folder_writer, read_batches, run_available, work_dir,
 )
