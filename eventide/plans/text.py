@@ -22,15 +22,23 @@ def tokens(lines: DataFrame, value: str = "value", pattern: str = WHITESPACE,
         "position", "word"))
 
 
-def running_word_count(spark: SparkSession, root: str) -> DataFrame:
-    """For every token, the running total of its word in (line_id, position) order."""
-    lines = read_table(spark, root, "text_lines")
+def running_word_count_of(lines: DataFrame) -> DataFrame:
+    """Per token, how many tokens equal to it came at or before it.
+
+    Order is ``(line_id, position)``; the running count is carried across
+    line-id buckets so a frequent word is not counted in one task.
+    """
     toks = tokens(lines)
     counted = running_count(toks, ["word"], [F.col("line_id"), F.col("position")],
                             "count", position_bucket(lines, "line_id"))
     return counted.select("line_id", "position", "word", "count")
 
 
+def running_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """For every token, the running total of its word in (line_id, position) order."""
+    return running_word_count_of(read_table(spark, root, "text_lines"))
+
+
 def word_totals(lines: DataFrame) -> DataFrame:
     return tokens(lines, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
@@ -51,12 +59,20 @@ FROM {view} l LEFT JOIN LATERAL {fn}(l.value) w ON true
 """
 
 
-def _lateral(spark: SparkSession, root: str, statement: str, view: str) -> DataFrame:
+def lateral_split_of(spark: SparkSession, lines: DataFrame, outer: bool = False,
+                     view: str = "text_lines_view") -> DataFrame:
+    """Lines (``line_id, value``) joined laterally with their '#'-separated words."""
     fn = register_word_split(spark, "split_words", "#")
-    read_table(spark, root, "text_lines").createOrReplaceTempView(view)
+    lines.createOrReplaceTempView(view)
+    statement = LATERAL_SPLIT_OUTER_SQL if outer else LATERAL_SPLIT_SQL
     return spark.sql(statement.format(view=view, fn=fn))
 
 
+def _lateral(spark: SparkSession, root: str, statement: str, view: str) -> DataFrame:
+    return lateral_split_of(spark, read_table(spark, root, "text_lines"),
+                            statement is LATERAL_SPLIT_OUTER_SQL, view)
+
+
 def lateral_split(spark: SparkSession, root: str, view: str = "text_lines_view") -> DataFrame:
     """Each line joined with its '#'-separated words and their lengths."""
     return _lateral(spark, root, LATERAL_SPLIT_SQL, view)

@@ -55,9 +55,13 @@ def stream_table(spark: SparkSession, root: str, name: str,
     A file stream watches a folder.  When ``<root>/<name>.parquet`` is a
     folder of part files it is watched directly (new part files become new
     rows); when it is a single file, ``root`` is watched with a filter that
-    admits only that file name.
+    admits only that file name.  Micro-batch size comes from
+    ``max_files_per_trigger`` or the session setting
+    ``eventide.stream.maxFilesPerTrigger``.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    max_files_per_trigger = max_files_per_trigger or spark.conf.get(
+        "eventide.stream.maxFilesPerTrigger", None)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(root, name)

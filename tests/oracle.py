@@ -19,16 +19,24 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("ts", round((v - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000))
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+        return "nan" if math.isnan(v) else v
     if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_duckdb(root: str, sql: str) -> list[tuple]:
@@ -39,7 +47,14 @@ def rows_of_duckdb(root: str, sql: str) -> list[tuple]:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()),
-                  key=repr)
+                  key=_sort_key)
+
+
+def same_rows(got: list[tuple], want: list[tuple]) -> bool:
+    """Equal row lists, floats compared with a relative tolerance of 1e-9."""
+    return len(got) == len(want) and all(
+        len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w))
+        for g, w in zip(got, want))
 
 
 def assert_matches_sql(df, root: str, sql: str) -> int:
@@ -47,5 +62,5 @@ def assert_matches_sql(df, root: str, sql: str) -> int:
     want = rows_of_duckdb(root, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert same_rows([g], [w]), f"{g} != {w}"
     return len(got)
