@@ -45,16 +45,25 @@ def hot_categories(spark: SparkSession, root: str) -> DataFrame:
     return hot_items_of(rows, key="category_id")
 
 
+# One statement: hopping counts built from five-minute pane counts (each
+# pane adds its count to the twelve one-hour windows containing it), a row
+# number per window end, and the rank filter.
 HOT_ITEMS_VIEW_SQL = """
 SELECT item_id, item_count, window_end, row_num FROM (
   SELECT item_id, item_count, window_end,
          ROW_NUMBER() OVER (PARTITION BY window_end
                             ORDER BY item_count DESC, item_id ASC) AS row_num
   FROM (
-    SELECT item_id, window.end AS window_end, COUNT(*) AS item_count
-    FROM {view}
-    WHERE behavior = 'pv'
-    GROUP BY item_id, window(ts, '1 hour', '5 minutes')
+    SELECT item_id, timestamp_micros((pane + k) * {slide_us}) AS window_end,
+           SUM(pane_count) AS item_count
+    FROM (
+      SELECT item_id, floor(unix_micros(ts) / {slide_us}) AS pane, COUNT(*) AS pane_count
+      FROM {view}
+      WHERE behavior = 'pv'
+      GROUP BY item_id, floor(unix_micros(ts) / {slide_us})
+    ) panes
+    LATERAL VIEW explode(sequence(1, {panes_per_window})) ends AS k
+    GROUP BY item_id, timestamp_micros((pane + k) * {slide_us})
   ) counts
 ) ranked
 WHERE row_num <= {n}
@@ -65,7 +74,9 @@ def hot_items_sql(spark: SparkSession, root: str, view: str = "user_behavior_vie
                   n: int = 3) -> DataFrame:
     """The flagship ranking as one SQL statement over a temporary view."""
     read_table(spark, root, "user_behavior").createOrReplaceTempView(view)
-    return spark.sql(HOT_ITEMS_VIEW_SQL.format(view=view, n=int(n))).select(
+    statement = HOT_ITEMS_VIEW_SQL.format(view=view, n=int(n), slide_us=300_000_000,
+                                          panes_per_window=12)
+    return spark.sql(statement).select(
         "item_id", "item_count", "window_end", F.col("row_num").cast("long"))
 
 

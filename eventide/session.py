@@ -34,13 +34,17 @@ def build_session(master: str | None = None, app_name: str = "eventide",
 
     UTC session time, adaptive execution with skew-join handling, Arrow
     transfer for pandas functions and the RocksDB state store for streams.
+    With ``shuffle_partitions`` given, adaptive partition coalescing is off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions:
+        # Partitions sized to the cores: merging small shuffles onto fewer
+        # tasks only idles cores, so adaptive coalescing is left off.
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+        conf["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra or {})
