@@ -150,3 +150,82 @@ class Reconcile(Machine):
         queues = self.state.get("q", [[], []])
         heads = [q[0][0] + self.tolerance_us for q in queues if q]
         return min(heads) if heads else None
+
+
+class PaymentDeadline(Machine):
+    """Paid at the first payment; unpaid when no payment by first create + deadline.
+
+    State is kept ``retention_us`` past the key's last row so a second
+    payment does not report ``paid`` again, then dropped.
+    """
+    deadline_us = 15_000_000
+    retention_us = 3_600_000_000
+
+    def step(self, row):
+        out = []
+        st = self.state
+        self._expire_deadline(row["t"] - 1, out)
+        st["last"] = row["t"]
+        if row["event_type"] == "pay":
+            if not st.get("paid"):
+                out.append(("paid", row["t"]))
+                st["paid"] = True
+                st["first_pay"] = row["t"]
+            if st.get("create") is not None and row["t"] <= st["create"] + self.deadline_us:
+                st["settled"] = True
+        elif row["event_type"] == "create" and st.get("create") is None:
+            st["create"] = row["t"]
+            first_pay = st.get("first_pay")
+            if first_pay is not None and first_pay <= row["t"] + self.deadline_us:
+                st["settled"] = True
+        return out
+
+    def _expire_deadline(self, now, out):
+        st = self.state
+        if st.get("create") is not None and not st.get("settled"):
+            due = st["create"] + self.deadline_us
+            if due <= now:
+                out.append(("unpaid", due))
+                st["settled"] = True
+
+    def flush(self, watermark_us):
+        out = []
+        self._expire_deadline(watermark_us, out)
+        last = self.state.get("last")
+        pending = self.state.get("create") is not None and not self.state.get("settled")
+        if last is not None and not pending and last + self.retention_us <= watermark_us:
+            self.state.clear()
+        return out
+
+    def deadline(self):
+        st = self.state
+        if st.get("create") is not None and not st.get("settled"):
+            return st["create"] + self.deadline_us
+        return st["last"] + self.retention_us if "last" in st else None
+
+
+class Gate(Machine):
+    """A key's gate: commands (``_kind`` 0) open it and schedule a close;
+    readings (``_kind`` 1) pass while it is open.  Any close shuts it."""
+
+    def step(self, row):
+        st = self.state
+        if row["_kind"] == 0:
+            st["open"] = row["t"]
+            closes = [x for x in st.get("closes", []) if x >= row["t"]]
+            closes.append(row["t"] + int(row["duration_ms"]) * 1000)
+            st["closes"] = sorted(closes)
+            return []
+        opened = st.get("open")
+        if opened is None:
+            return []
+        shut = [x for x in st.get("closes", []) if opened <= x < row["t"]]
+        if shut:
+            return []
+        return [(row["seq"], row["t"], row["temperature"])]
+
+    def flush(self, watermark_us):
+        closes = self.state.get("closes", [])
+        if closes and max(closes) < watermark_us:
+            self.state["closes"] = [max(closes)]
+        return []

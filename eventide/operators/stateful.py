@@ -72,6 +72,36 @@ def run_segments(prepared: DataFrame, key: str, order: list[str], fields: list[s
     return ordered.mapInPandas(run, output_schema)
 
 
+def keyed_process(df: DataFrame, key: str, ts: str, order: list[str], fields: list[str],
+                  machine: type[Machine], output_schema: str,
+                  segment: str | None = None) -> DataFrame:
+    """Run a user state machine over each key's rows in ``(ts, *order)`` order.
+
+    ``machine`` subclasses :class:`eventide.operators.machines.Machine`;
+    ``output_schema`` starts with the key column.  Without ``segment`` a key
+    is one sequence (one task per key); pass a column of reset-point
+    segments, as :func:`rising_alert` does, to split hot keys.
+    """
+    seg = F.col(segment) if segment else F.lit(0).cast("long")
+    prepared = df.select(key, seg.alias("_segment"), F.unix_micros(F.col(ts)).alias("_t"),
+                         *[c for c in dict.fromkeys([*order, *fields]) if c != ts])
+    return run_segments(prepared, key, order, fields, machine, output_schema)
+
+
+def co_process(left: DataFrame, right: DataFrame, key: str, ts: str, order: list[str],
+               fields: list[str], machine: type[Machine], output_schema: str,
+               segment: str | None = None) -> DataFrame:
+    """:func:`keyed_process` over two inputs sharing per-key state.
+
+    Rows carry ``_side`` (0 left, 1 right), which ties go by after ``ts``.
+    """
+    both = left.withColumn("_side", F.lit(0)).unionByName(
+        right.withColumn("_side", F.lit(1)), allowMissingColumns=True)
+    return keyed_process(both, key, ts, ["_side", *order],
+                         list(dict.fromkeys(["_side", *fields])), machine, output_schema,
+                         segment)
+
+
 # ---------------------------------------------------------------- rising alert
 
 def _rising_start(first: dict) -> dict:

@@ -57,3 +57,30 @@ def sliding_count(df: DataFrame, keys: list[str], ts: str, size_seconds: float,
     return (ends.groupBy(*keys, F.timestamp_micros(F.col("_end") * slide_us)
                          .alias("window_end"))
             .agg(F.sum("_n").alias(name)))
+
+
+def window_fold(df: DataFrame, keys: list[str], ts: str, size_seconds: float,
+                aggs: list[Column], finish: list[Column] | None = None) -> DataFrame:
+    """Incremental window aggregate with an optional finisher.
+
+    ``aggs`` are mergeable aggregate columns (Spark plans them as partial
+    plus final, so no window's rows meet in one task); ``finish`` columns
+    may read the aggregates, the keys and ``window_start``/``window_end``.
+    """
+    out = tumbling_agg(df, keys, ts, size_seconds, aggs)
+    return out.select(*finish) if finish else out
+
+
+def window_apply(df: DataFrame, keys: list[str], ts: str, size_seconds: float,
+                 fn, schema: str) -> DataFrame:
+    """Hand all rows of one key and tumbling window to ``fn(pandas.DataFrame)``.
+
+    The group is one key's rows within one window, so its size is bounded
+    by the window length times the key's rate.  Prefer :func:`window_fold`
+    whenever the result is an aggregate.
+    """
+    size = _micros(size_seconds)
+    start = F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / size) * size)
+    return (df.withColumn("window_start", start)
+            .withColumn("window_end", F.timestamp_micros(F.unix_micros("window_start") + size))
+            .groupBy(*keys, "window_start").applyInPandas(fn, schema))

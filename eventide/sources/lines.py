@@ -37,6 +37,17 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     return reader.text(path)
 
 
+def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Newline-delimited text from a TCP server as a stream of ``value`` rows.
+
+    Spark's socket reader is for development only: it keeps no offsets, so
+    a restarted query cannot replay what it missed.  Production jobs read a
+    topic or a folder instead.
+    """
+    return (spark.readStream.format("socket").option("host", host)
+            .option("port", str(port)).load())
+
+
 def _split(df: DataFrame, value: str, sep: str) -> DataFrame:
     return df.withColumn("_f", F.split(F.col(value), sep, -1))
 

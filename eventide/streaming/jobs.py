@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from eventide.functions.text import WHITESPACE, split_tokens
 from eventide.sources.lines import parse_access_log, parse_behavior_lines, parse_key_time
 from eventide.sources.tables import stream_table
-from eventide.operators.machines import FailedLoginRuns, OrderTimeout, Reconcile, RisingAlert
+from eventide.operators.machines import (
+    FailedLoginRuns, Gate, OrderTimeout, PaymentDeadline, Reconcile, RisingAlert,
+)
 from eventide.streaming.keyed import keyed_stream
 from eventide.streaming.runner import (
     batch_folder_writer, read_batches, run_available, work_dir,
@@ -220,6 +222,89 @@ def order_payment_reconcile_stream_of(pays: DataFrame, payments: DataFrame,
     return _micros_to_ts(out, ["ts"])
 
 
+def order_payment_deadline_stream_of(events: DataFrame,
+                                     delay_seconds: float = 60.0) -> DataFrame:
+    """Paid at the first payment, unpaid after fifteen seconds; state retained one hour."""
+    out = keyed_stream(events, "order_id", "ts", ["seq"], ["seq", "event_type"],
+                       PaymentDeadline, "order_id long, status string, ts long",
+                       delay_seconds)
+    return _micros_to_ts(out, ["ts"])
+
+
+def sensor_gate_stream_of(readings: DataFrame, commands: DataFrame,
+                          delay_seconds: float = 60.0) -> DataFrame:
+    """Readings passed while a command holds their gate open, on two streams."""
+    delay = f"{int(delay_seconds * 1000)} milliseconds"
+    cmds = commands.where(F.col("duration_ms") > 0).select(
+        "sensor_id", "ts", "seq", F.lit(0).alias("_kind"), "duration_ms",
+        F.lit(None).cast("double").alias("temperature")).withWatermark("ts", delay)
+    data = readings.select("sensor_id", "ts", "seq", F.lit(1).alias("_kind"),
+                           F.lit(None).cast("long").alias("duration_ms"),
+                           "temperature").withWatermark("ts", delay)
+    out = keyed_stream(cmds.unionByName(data), "sensor_id", "ts", ["_kind", "seq"],
+                       ["_kind", "seq", "duration_ms", "temperature"], Gate,
+                       "sensor_id string, seq long, ts long, temperature double", None)
+    return _micros_to_ts(out, ["ts"]).select("seq", "sensor_id", "ts", "temperature")
+
+
+def tick_event_timer_stream(spark: SparkSession, root: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Event-time timers ten seconds after each tick, one per key and time.
+
+    Streaming de-duplication keeps the first of each (key, fire time) and
+    forgets it once the watermark passes.
+    """
+    ticks = parse_key_time(stream_table(spark, root, "tick_lines")).rows
+    timers = (ticks.select("key", F.timestamp_micros(F.unix_micros("ts") + 10_000_000)
+                           .alias("fire_ts"))
+              .withWatermark("fire_ts", "5 seconds")
+              .dropDuplicates(["key", "fire_ts"]))
+    return run_windowed(spark, timers, "tick_event_timer_stream", ["key", "fire_ts"], out_dir)
+
+
+def tick_late_rows_stream(spark: SparkSession, root: str, out_dir: str | None = None,
+                          buckets: int = 64) -> DataFrame:
+    """Route tick lines behind the watermark to a late output, as they arrive.
+
+    Lines are spread over hash buckets with ``applyInPandasWithState`` and no
+    timeout, the one stateful form that still sees late rows together with
+    the current watermark.  A line is late when its time is more than 1 ms
+    below the watermark of its micro-batch (zero delay).  Both outputs are
+    written per micro-batch; the returned frame is all lines with ``late``.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    out = work_dir(spark, "tick_late_rows_stream", out_dir)
+    ticks = parse_key_time(stream_table(spark, root, "tick_lines")).rows.withWatermark(
+        "ts", "0 seconds")
+
+    def tag(key, batches, state):
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        for pdf in batches:
+            t_us = pdf["_t"]
+            yield pdf.assign(late=(wm_us > 0) & (t_us < wm_us - 1000)).drop(columns=["_t"])
+
+    tagged = (ticks.withColumn("_bucket", F.pmod(F.xxhash64("line_no"), F.lit(buckets)))
+              .withColumn("_t", F.unix_micros("ts"))
+              .groupBy("_bucket")
+              .applyInPandasWithState(tag, "_bucket long, line_no long, key string, "
+                                      "ts timestamp, late boolean", "unused long",
+                                      "append", GroupStateTimeout.NoTimeout)
+              .drop("_bucket"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        batch.where(~F.col("late")).write.mode("overwrite").parquet(
+            f"{out}/on_time/batch={batch_id}")
+        batch.where(F.col("late")).write.mode("overwrite").parquet(
+            f"{out}/late/batch={batch_id}")
+        batch.unpersist()
+    run_available(tagged, out, foreach_batch=write)
+    schema = "line_no long, key string, ts timestamp, late boolean"
+    return (read_batches(spark, f"{out}/on_time", schema)
+            .unionByName(read_batches(spark, f"{out}/late", schema)).drop("batch"))
+
+
 def run_keyed(spark: SparkSession, stream: DataFrame, name: str,
               out_dir: str | None = None) -> DataFrame:
     """Run a keyed state-machine stream to the end of input; return its output."""

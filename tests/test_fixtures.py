@@ -276,3 +276,43 @@ def test_match_runs_generic_steps(spark):
     ev = _logins(spark, [(1, "fail", t) for t in (0, 1, 2, 3)])
     runs = match_runs(ev, ["user_id"], "ts", "seq", ["ip"], F.col("event_type") == "fail", 4, 5)
     assert runs.count() == 1
+
+
+def test_window_fold_and_apply(spark):
+    import pandas as pd
+
+    from eventide.operators.windows import window_apply, window_fold
+
+    r = _readings(spark, [("s", 0.5, 1.0), ("s", 3.0, 5.0), ("s", 6.0, 2.0), ("t", 1.0, 4.0)])
+    folded = window_fold(r, ["sensor_id"], "ts", 5, [F.min("temperature").alias("lo"),
+                                                     F.max("temperature").alias("hi")],
+                         [F.col("sensor_id"), (F.col("hi") - F.col("lo")).alias("spread")])
+    assert sorted(tuple(x) for x in folded.collect()) == [("s", 0.0), ("s", 4.0), ("t", 0.0)]
+
+    def span(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"sensor_id": [pdf.sensor_id.iloc[0]], "n": [len(pdf)]})
+    applied = window_apply(r, ["sensor_id"], "ts", 5, span, "sensor_id string, n long")
+    assert sorted(tuple(x) for x in applied.collect()) == [("s", 1), ("s", 2), ("t", 1)]
+
+
+def test_keyed_process_with_user_machine(spark):
+    from eventide.operators.machines import Machine
+    from eventide.operators.stateful import co_process, keyed_process
+
+    class RunningTotal(Machine):
+        def step(self, row):
+            self.state["n"] = self.state.get("n", 0) + 1
+            return [(row["seq"], self.state["n"])]
+
+    r = _readings(spark, [("s", 2, 1.0), ("s", 1, 1.0), ("t", 1, 1.0)])
+    out = keyed_process(r, "sensor_id", "ts", ["seq"], ["seq"], RunningTotal,
+                        "sensor_id string, seq long, n long")
+    assert sorted(tuple(x) for x in out.collect()) == [("s", 0, 2), ("s", 1, 1), ("t", 2, 1)]
+
+    class Sides(Machine):
+        def step(self, row):
+            return [(int(row["_side"]), row["seq"])]
+
+    both = co_process(r.where("sensor_id = 's'"), r.where("sensor_id = 't'"), "sensor_id",
+                      "ts", ["seq"], ["seq"], Sides, "sensor_id string, side long, seq long")
+    assert sorted(tuple(x) for x in both.collect()) == [("s", 0, 0), ("s", 0, 1), ("t", 1, 2)]

@@ -137,3 +137,51 @@ def test_login_stream_matches_batch_across_restart(spark, sf001):
     got = got.where(F.col("user_id") != -1)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_late_rows_stream_one_row_per_batch(spark, one_file_per_batch):
+    root = tempfile.mkdtemp(prefix="late-rows-")
+    frame = _tick_frame([("a", t) for t in (1, 8, 3, 12, 4)])
+    for i in range(len(frame)):
+        write_parts(root, "tick_lines", frame.iloc[i:i + 1], 1, first=i)
+    out = jobs.tick_late_rows_stream(spark, root, out_dir=os.path.join(root, "out"))
+    late = sorted(int(r.ts.timestamp()) - EPOCH_2024 for r in out.collect() if r.late)
+    assert late == [3, 4]
+    assert out.count() == 5
+
+
+def test_gate_and_deadline_streams_match_batch(spark, sf001):
+    from eventide.plans import orders, sensors
+
+    root = tempfile.mkdtemp(prefix="keyed-streams-")
+    end_ts = pd.Timestamp("2200-01-01", tz="UTC")
+    # End-of-input rows, made up for the test, far in the future.
+    orders_frame = pd.read_parquet(os.path.join(sf001, "order_events.parquet")).sort_values("seq")
+    orders_frame = pd.concat([orders_frame, pd.DataFrame(
+        {"seq": [10 ** 12], "order_id": [-1], "event_type": ["end"], "ts": [end_ts]})])
+    write_parts(root, "order_events", orders_frame, 4)
+    readings = pd.read_parquet(os.path.join(sf001, "sensor_readings.parquet")).sort_values("seq")
+    readings = pd.concat([readings, pd.DataFrame(
+        {"seq": [10 ** 12], "sensor_id": ["end"], "ts": [end_ts], "temperature": [0.0]})])
+    write_parts(root, "sensor_readings", readings, 4)
+    commands = pd.read_parquet(os.path.join(sf001, "gate_commands.parquet")).sort_values("seq")
+    commands = pd.concat([commands, pd.DataFrame(
+        {"seq": [10 ** 12], "sensor_id": ["end"], "ts": [end_ts], "duration_ms": [1]})])
+    write_parts(root, "gate_commands", commands, 1)
+
+    def stream(table):
+        return spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(
+            os.path.join(root, f"{table}.parquet"))
+
+    deadline = jobs.run_keyed(spark, jobs.order_payment_deadline_stream_of(stream("order_events")),
+                              "deadline", os.path.join(root, "deadline"))
+    want = orders.order_payment_deadline(spark, sf001)
+    got = deadline.where(F.col("order_id") != -1)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+    gate = jobs.run_keyed(spark, jobs.sensor_gate_stream_of(stream("sensor_readings"),
+                                                            stream("gate_commands")),
+                          "gate", os.path.join(root, "gate"))
+    want = sensors.sensor_gate(spark, sf001)
+    got = gate.where(F.col("sensor_id") != "end")
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
