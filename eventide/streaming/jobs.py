@@ -9,6 +9,7 @@ The ``*_of`` functions are the reusable stream transformations.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -305,6 +306,120 @@ def tick_late_rows_stream(spark: SparkSession, root: str, out_dir: str | None =
             .unionByName(read_batches(spark, f"{out}/late", schema)).drop("batch"))
 
 
+def hot_categories_stream(spark: SparkSession, root: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Top three categories per sliding hour over the clickstream stream."""
+    rows = stream_table(spark, root, "user_behavior").where(
+        (F.col("behavior") == "pv") & F.col("category_id").isNotNull())
+    counts = window_aggregate(rows, ["category_id"], "ts", 3600.0, 0.0,
+                              [_count("count")], slide=300.0)
+    return run_ranked(spark, counts, "hot_categories_stream", "category_id", 3,
+                      "window_end timestamp, category_id long, count long, rank long",
+                      out_dir)
+
+
+def window_join_of(creates: DataFrame, payments: DataFrame, size_seconds: float = 10.0,
+                   delay: str = "1 minute") -> DataFrame:
+    """Stream-stream equi-join on order id and tumbling window start."""
+    size = int(size_seconds * 1_000_000)
+    left = creates.withWatermark("order_ts", delay).withColumn(
+        "l_start", F.timestamp_micros(F.floor(F.unix_micros("order_ts") / size) * size)
+    ).withColumnRenamed("order_id", "l_order")
+    right = payments.withWatermark("payment_ts", delay).withColumn(
+        "r_start", F.timestamp_micros(F.floor(F.unix_micros("payment_ts") / size) * size))
+    cond = F.expr(f"l_order = order_id AND l_start = r_start AND "
+                  f"payment_ts >= order_ts - INTERVAL {int(size_seconds)} SECONDS AND "
+                  f"payment_ts <= order_ts + INTERVAL {int(size_seconds)} SECONDS")
+    return left.join(right, cond, "inner").select(
+        F.col("l_order").alias("order_id"), F.col("l_start").alias("window_start"),
+        "order_seq", "payment_seq", "order_ts", "payment_ts")
+
+
+def order_payment_window_join_stream(spark: SparkSession, root: str,
+                                     out_dir: str | None = None) -> DataFrame:
+    """Creates and payments of one order sharing a ten-second window, on two streams.
+
+    The time-range condition (implied by sharing a window) lets Spark drop
+    join state once both watermarks pass it.
+    """
+    creates = stream_table(spark, root, "order_events").where(
+        F.col("event_type") == "create").select(
+        "order_id", F.col("seq").alias("order_seq"), F.col("ts").alias("order_ts"))
+    payments = stream_table(spark, root, "payment_events").select(
+        "order_id", F.col("seq").alias("payment_seq"), F.col("ts").alias("payment_ts"))
+    out = work_dir(spark, "order_payment_window_join_stream", out_dir)
+    run_available(window_join_of(creates, payments), out)
+    return spark.read.parquet(f"{out}/data")
+
+
+def allowed_lateness_of(rows: DataFrame, key: str, ts: str, order: str,
+                        size_seconds: float, delay_seconds: float,
+                        lateness_seconds: float) -> DataFrame:
+    """Window firings with allowed lateness on a stream: ``key, window_end, kind, count``.
+
+    The frontier is the micro-batch watermark.  Spark drops rows behind its
+    own watermark before a timed stateful operator sees them, so the
+    watermark is declared ``slack = lateness + size`` later than the delay
+    and shifted back inside; every row Spark drops is one the rule drops too.
+    Each ``(key, window)`` keeps its count and whether it fired; a timeout
+    at the window end fires ``first``, later kept rows fire ``update``, and
+    the state is removed once the lateness has passed.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    size = int(size_seconds * 1_000_000)
+    slack_ms = int((lateness_seconds + size_seconds) * 1000)
+    lateness = int(lateness_seconds * 1_000_000)
+    declared = f"{int(delay_seconds * 1000) + slack_ms} milliseconds"
+    prepared = (rows.withWatermark(ts, declared)
+                .withColumn("_end", F.floor(F.unix_micros(ts) / size) * size + size)
+                .select(key, ts, "_end", order))
+
+    def fire(group, batches, state):
+        k, end = group[0], int(group[1])
+        frontier = (state.getCurrentWatermarkMs() + slack_ms) * 1000
+        count, fired = state.get if state.exists else (0, False)
+        count, fired = int(count), bool(fired)
+        out = []
+        if not fired and count > 0 and frontier >= end:
+            out.append(("first", count))
+            fired = True
+        for pdf in batches:
+            for _ in pdf.sort_values(order)[order]:
+                if frontier >= end + lateness:
+                    continue
+                count += 1
+                if fired:
+                    out.append(("update", count))
+        if state.hasTimedOut and not fired and count > 0:
+            out.append(("first", count))
+            fired = True
+        if frontier >= end + lateness and (fired or count == 0):
+            state.remove()
+        else:
+            state.update((count, fired))
+            target = end if not fired else end + lateness
+            state.setTimeoutTimestamp(int(max(target // 1000 - slack_ms,
+                                              state.getCurrentWatermarkMs() + 1)))
+        if out:
+            yield pd.DataFrame({key: [k] * len(out), "_end": [end] * len(out),
+                                "kind": [o[0] for o in out], "count": [o[1] for o in out]})
+
+    out = prepared.groupBy(key, "_end").applyInPandasWithState(
+        fire, f"{key} string, _end long, kind string, count long", "count long, fired boolean",
+        "append", GroupStateTimeout.EventTimeTimeout)
+    return out.select(key, F.timestamp_micros("_end").alias("window_end"), "kind", "count")
+
+
+def tick_allowed_lateness_stream(spark: SparkSession, root: str,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Allowed-lateness firings over the tick stream (size, delay, lateness 5 s)."""
+    ticks = parse_key_time(stream_table(spark, root, "tick_lines")).rows
+    out = work_dir(spark, "tick_allowed_lateness_stream", out_dir)
+    run_available(allowed_lateness_of(ticks, "key", "ts", "line_no", 5.0, 5.0, 5.0), out)
+    return spark.read.parquet(f"{out}/data")
+
+
 def run_keyed(spark: SparkSession, stream: DataFrame, name: str,
               out_dir: str | None = None) -> DataFrame:
     """Run a keyed state-machine stream to the end of input; return its output."""

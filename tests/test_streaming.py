@@ -185,3 +185,14 @@ def test_gate_and_deadline_streams_match_batch(spark, sf001):
     want = sensors.sensor_gate(spark, sf001)
     got = gate.where(F.col("sensor_id") != "end")
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_allowed_lateness_stream_one_row_per_batch(spark, one_file_per_batch):
+    root = tempfile.mkdtemp(prefix="lateness-")
+    frame = _tick_frame([("a", t) for t in (1, 2, 3, 10, 1, 1, 1, 15, 1, 1, 1)])
+    for i in range(len(frame)):
+        write_parts(root, "tick_lines", frame.iloc[i:i + 1], 1, first=i)
+    out = jobs.tick_allowed_lateness_stream(spark, root, out_dir=os.path.join(root, "out"))
+    first_window = sorted((r["count"], r.kind) for r in out.collect()
+                          if int(r.window_end.timestamp()) - EPOCH_2024 == 5)
+    assert first_window == [(3, "first"), (4, "update"), (5, "update"), (6, "update")]
