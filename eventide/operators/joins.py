@@ -21,14 +21,19 @@ def _micros(seconds: float) -> int:
 
 def interval_join(left: DataFrame, right: DataFrame, keys: list[str],
                   left_ts: str, right_ts: str, lower_seconds: float,
-                  upper_seconds: float, bucket_seconds: float = 3600.0) -> DataFrame:
+                  upper_seconds: float, bucket_seconds: float | None = None) -> DataFrame:
     """Inner join where ``left.ts + lower <= right.ts <= left.ts + upper``.
 
     Both bounds are inclusive.  Column names of the two sides must differ
     except for ``keys``, which appear once.  ``bucket_seconds`` trades
     duplication of left rows (about ``(upper-lower)/bucket``) against the
-    size of the largest key-and-bucket group.
+    size of the largest key-and-bucket group; by default it is sized from
+    the right side (about a million rows per bucket, at least the range).
     """
+    if bucket_seconds is None:
+        from eventide.operators.sequence import time_bucket_seconds
+        bucket_seconds = time_bucket_seconds(right, right_ts,
+                                             minimum_seconds=upper_seconds - lower_seconds)
     lo, hi, b = _micros(lower_seconds), _micros(upper_seconds), _micros(bucket_seconds)
     lt = F.unix_micros(F.col(left_ts))
     l2 = left.withColumn("_bucket", F.explode(F.sequence(
@@ -67,7 +72,7 @@ def window_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str
 
 def gate_by_control(data: DataFrame, commands: DataFrame, key: str, ts: str, seq: str,
                     command_ts: str, duration_ms: str,
-                    bucket_seconds: float = 3600.0) -> DataFrame:
+                    bucket_seconds: float | None = None) -> DataFrame:
     """Keep data rows while a command holds their key's gate open.
 
     A command opens the gate at its time; a close follows ``duration_ms``
@@ -80,7 +85,10 @@ def gate_by_control(data: DataFrame, commands: DataFrame, key: str, ts: str, seq
     buckets; a row passes when an open exists and no close falls between
     the latest open and the row.
     """
-    from eventide.operators.sequence import running_aggs, time_bucket
+    from eventide.operators.sequence import running_aggs, time_bucket, time_bucket_seconds
+
+    if bucket_seconds is None:
+        bucket_seconds = time_bucket_seconds(data, ts)
 
     cmds = commands.where(F.col(duration_ms) > 0)
     opens = cmds.select(F.col(key), F.col(command_ts).alias("_at"),

@@ -22,7 +22,7 @@ def _micros(seconds: float) -> int:
 
 
 def with_frontier(df: DataFrame, order: str, ts: str, delay_seconds: float,
-                  out: str = "frontier", target_rows: int = 1_000_000) -> DataFrame:
+                  out: str = "frontier", target_rows: int | None = None) -> DataFrame:
     """Add the frontier: max ``ts`` of rows with smaller ``order``, minus the delay.
 
     Null before the first row.  ``order`` must be unique.

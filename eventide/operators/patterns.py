@@ -16,14 +16,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.sequence import time_bucket_seconds
+
 
 def _micros(seconds: float) -> int:
     return int(round(seconds * 1_000_000))
 
 
 def with_halo(df: DataFrame, ts: str, within_seconds: float,
-              bucket_seconds: float = 3600.0) -> DataFrame:
-    """Rows with ``_bk`` (time bucket) plus halo copies flagged ``_halo``."""
+              bucket_seconds: float | None = None) -> DataFrame:
+    """Rows with ``_bk`` (time bucket) plus halo copies flagged ``_halo``.
+
+    Without ``bucket_seconds`` the width is sized from the data (about a
+    million rows per bucket) and is at least ten times ``within``, so halo
+    copies stay under a tenth of the rows.
+    """
+    if bucket_seconds is None:
+        bucket_seconds = time_bucket_seconds(df, ts, minimum_seconds=10 * within_seconds)
     if bucket_seconds < within_seconds:
         raise ValueError("bucket must be at least as long as the match span")
     b, w = _micros(bucket_seconds), _micros(within_seconds)
@@ -35,7 +44,7 @@ def with_halo(df: DataFrame, ts: str, within_seconds: float,
 
 
 def with_next(df: DataFrame, keys: list[str], ts: str, seq: str, fields: list[str],
-              count: int, within_seconds: float, bucket_seconds: float = 3600.0
+              count: int, within_seconds: float, bucket_seconds: float | None = None
               ) -> DataFrame:
     """Each row with ``_next1 .. _next<count>``: structs of ``fields`` of the key's
     following rows in ``(ts, seq)`` order.
@@ -53,7 +62,7 @@ def with_next(df: DataFrame, keys: list[str], ts: str, seq: str, fields: list[st
 
 def match_runs(df: DataFrame, keys: list[str], ts: str, seq: str, fields: list[str],
                is_step: Column, steps: int, within_seconds: float,
-               bucket_seconds: float = 3600.0) -> DataFrame:
+               bucket_seconds: float | None = None) -> DataFrame:
     """Runs of ``steps`` adjacent rows of a key that all satisfy ``is_step`` and
     span less than ``within`` (last time minus first time).
 
@@ -73,7 +82,7 @@ def match_runs(df: DataFrame, keys: list[str], ts: str, seq: str, fields: list[s
 
 def follow_within(df: DataFrame, keys: list[str], ts: str, seq: str, fields: list[str],
                   is_first: Column, is_second: Column, within_seconds: float,
-                  bucket_seconds: float = 3600.0) -> DataFrame:
+                  bucket_seconds: float | None = None) -> DataFrame:
     """For each row satisfying ``is_first``: the status of the key's next row.
 
     ``paid``   -- the next row comes less than ``within`` later and satisfies

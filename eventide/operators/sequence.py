@@ -25,13 +25,23 @@ from pyspark.sql import functions as F
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def position_bucket(df: DataFrame, order: str, target_rows: int = 1_000_000,
+DEFAULT_TARGET_ROWS = 1_000_000
+
+
+def bucket_target_rows(df: DataFrame) -> int:
+    """Rows per bucket: the session setting ``eventide.bucket.targetRows`` or 10^6."""
+    value = df.sparkSession.conf.get("eventide.bucket.targetRows", None)
+    return int(value) if value else DEFAULT_TARGET_ROWS
+
+
+def position_bucket(df: DataFrame, order: str, target_rows: int | None = None,
                     max_buckets: int = 1 << 16) -> Column:
     """Bucket of an increasing position column holding about ``target_rows`` rows.
 
     Reads the column's minimum, maximum and count once (one small aggregate)
     to size the buckets for positions that are not dense.
     """
+    target_rows = target_rows or bucket_target_rows(df)
     stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
                    F.count(order).alias("n")).first()
     if stats is None or stats["n"] == 0:
@@ -42,6 +52,25 @@ def position_bucket(df: DataFrame, order: str, target_rows: int = 1_000_000,
     return F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
 
 
+def time_bucket_seconds(df: DataFrame, ts: str, target_rows: int | None = None,
+                        minimum_seconds: float = 1.0, max_buckets: int = 1 << 16) -> float:
+    """A time-bucket width holding about ``target_rows`` rows, at least ``minimum_seconds``.
+
+    Reads the time column's range and count once (one small aggregate), so
+    the width follows the data: a table spanning one hour gets buckets of
+    seconds, one spanning a year gets buckets of hours.
+    """
+    target_rows = target_rows or bucket_target_rows(df)
+    stats = df.agg(F.min(F.unix_micros(F.col(ts))).alias("lo"),
+                   F.max(F.unix_micros(F.col(ts))).alias("hi"),
+                   F.count(ts).alias("n")).first()
+    if stats is None or not stats["n"]:
+        return float(minimum_seconds)
+    buckets = max(1, min(max_buckets, math.ceil(stats["n"] / target_rows)))
+    width = (stats["hi"] - stats["lo"] + 1) / buckets / 1_000_000
+    return max(float(minimum_seconds), width)
+
+
 def time_bucket(ts: str, width_seconds: float) -> Column:
     """Bucket of a timestamp column: whole ``width_seconds`` since the epoch."""
     width = int(round(width_seconds * 1_000_000))

@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.machines import Machine, Reconcile, RisingAlert
-from eventide.operators.sequence import previous_row, running_agg, time_bucket
+from eventide.operators.sequence import (
+    previous_row, running_agg, time_bucket, time_bucket_seconds,
+)
 
 
 def _micros(seconds: float) -> int:
@@ -110,7 +112,7 @@ def _rising_start(first: dict) -> dict:
 
 
 def rising_alert(df: DataFrame, key: str, ts: str, seq: str, value: str,
-                 duration_seconds: float = 1.0, bucket_seconds: float = 3600.0
+                 duration_seconds: float = 1.0, bucket_seconds: float | None = None
                  ) -> DataFrame:
     """Alerts when a key's value keeps rising for ``duration`` without a fall.
 
@@ -126,7 +128,7 @@ def rising_alert(df: DataFrame, key: str, ts: str, seq: str, value: str,
     dur = _micros(duration_seconds)
     rows = df.where(F.col(value).isNotNull()).select(key, ts, seq, value)
     order = [F.col(ts), F.col(seq)]
-    bucket = time_bucket(ts, bucket_seconds)
+    bucket = time_bucket(ts, bucket_seconds or time_bucket_seconds(rows, ts))
     rows = previous_row(rows, [key], order, [ts, value], bucket, prefix="_prev_")
     fall = F.coalesce(F.col(value) < F.col(f"_prev_{value}"), F.lit(False))
     gap = F.coalesce(F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"_prev_{ts}")) > dur,
@@ -152,7 +154,7 @@ def rising_alert(df: DataFrame, key: str, ts: str, seq: str, value: str,
 # -------------------------------------------------------------- reconciliation
 
 def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str,
-              tolerance_seconds: float = 5.0, bucket_seconds: float = 3600.0
+              tolerance_seconds: float = 5.0, bucket_seconds: float | None = None
               ) -> DataFrame:
     """Pair left and right rows of equal key, oldest first, within a tolerance.
 
@@ -170,7 +172,7 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str,
     rows = (left.select(key, ts, seq, F.lit(0).alias("_side"))
             .unionByName(right.select(key, ts, seq, F.lit(1).alias("_side"))))
     order = [F.col(ts), F.col("_side"), F.col(seq)]
-    bucket = time_bucket(ts, bucket_seconds)
+    bucket = time_bucket(ts, bucket_seconds or time_bucket_seconds(rows, ts))
     rows = previous_row(rows, [key], order, [ts], bucket, prefix="_prev_")
     gap = F.coalesce(F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"_prev_{ts}")) > tol,
                      F.lit(True)).cast("long")

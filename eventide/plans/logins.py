@@ -12,7 +12,7 @@ FAIL = "fail"
 
 
 def failed_login_runs(events: DataFrame, within: float = 5.0, steps: int = 3,
-                      bucket_seconds: float = 3600.0) -> DataFrame:
+                      bucket_seconds: float | None = None) -> DataFrame:
     """Runs of ``steps`` adjacent events of a user, all failures, spanning < ``within``.
 
     Returns ``user_id, first_seq, ip1 .. ip<steps>, first_ts, last_ts``.
