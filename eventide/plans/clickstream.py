@@ -97,17 +97,23 @@ def scan_behavior(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hot_items_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The whole flagship job from text lines, writing three outputs.
+    """The whole flagship job from text lines, writing its outputs.
 
-    Writes ``rejects`` (invalid lines), ``ranked`` (top three per window) and
-    ``report`` (one text block per window) under ``out_dir`` and returns the
-    ranked table as written.
+    The text is parsed once into ``lines`` (typed columns plus the raw line,
+    partitioned by ``valid``); ``rejects`` (invalid lines), ``ranked`` (top
+    three per window, read from the valid partition's three needed columns)
+    and ``report`` (one text block per window) follow under ``out_dir``.
+    Returns the ranked table as written.
     """
     out = out_dir or shared_dir(spark, "hot_items_job")
     parsed = parse_behavior_lines(read_table(spark, root, "behavior_lines"))
-    parsed.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    hot_items_of(page_view_rows(parsed.rows)).write.mode("overwrite").parquet(
-        f"{out}/ranked")
+    parsed.flagged.write.mode("overwrite").partitionBy("valid").parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines").withColumn(
+        "valid", F.col("valid").cast("boolean"))
+    lines.where(~F.col("valid")).select("line_no", "value").write.mode("overwrite").parquet(
+        f"{out}/rejects")
+    valid = lines.where(F.col("valid")).select("item_id", "behavior", "ts")
+    hot_items_of(page_view_rows(valid)).write.mode("overwrite").parquet(f"{out}/ranked")
     ranked = spark.read.parquet(f"{out}/ranked")
     hot_items_report_of(ranked).write.mode("overwrite").parquet(f"{out}/report")
     return ranked

@@ -25,6 +25,8 @@ LOG_CLOCK_TEXT = "^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 class Parsed(NamedTuple):
     rows: DataFrame
     rejects: DataFrame
+    flagged: DataFrame
+    """Every line: position, raw value, the typed columns and ``valid``."""
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
@@ -58,6 +60,7 @@ def _field(i: int) -> Column:
 
 def _finish(df: DataFrame, valid: Column, columns: list[Column], pos: str,
             value: str, strict: bool, what: str) -> Parsed:
+    """``columns`` start with the position column, then the typed fields."""
     df = df.withColumn("_ok", F.coalesce(valid, F.lit(False)))
     if strict:
         df = df.withColumn("_ok", F.when(
@@ -65,7 +68,8 @@ def _finish(df: DataFrame, valid: Column, columns: list[Column], pos: str,
                 F.lit(f"invalid {what} line at position "), F.col(pos).cast("string")))))
     rows = df.where("_ok").select(*columns)
     rejects = df.where(~F.col("_ok")).select(pos, value)
-    return Parsed(rows, rejects)
+    flagged = df.select(pos, value, *columns[1:], F.col("_ok").alias("valid"))
+    return Parsed(rows, rejects, flagged)
 
 
 def parse_behavior_lines(lines: DataFrame, pos: str = "line_no", value: str = "value",
