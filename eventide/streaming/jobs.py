@@ -107,6 +107,37 @@ def sensor_window_avg_stream(spark: SparkSession, root: str,
                         ["id", "avg", "window_start", "window_end"], out_dir)
 
 
+def sensor_window_min_max_stream(spark: SparkSession, root: str,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Five-second low and high temperature per sensor, five seconds of disorder."""
+    r = stream_table(spark, root, "sensor_readings")
+    agg = window_aggregate(r, ["sensor_id"], "ts", 5.0, 5.0,
+                           [F.min("temperature").alias("min"),
+                            F.max("temperature").alias("max")]).withColumnRenamed(
+        "sensor_id", "id")
+    return run_windowed(spark, agg, "sensor_window_min_max_stream",
+                        ["id", "min", "max", "window_end"], out_dir)
+
+
+def url_unique_clients_stream(spark: SparkSession, root: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Per-minute requests and distinct clients per URL on the access-log stream.
+
+    Streams cannot count distinct values directly, so requests are first
+    counted per (URL, window, client) and then summed and counted per
+    (URL, window): two chained append-mode aggregates under one watermark.
+    """
+    log = parse_access_log(stream_table(spark, root, "access_log_lines")).rows
+    per_client = (log.withWatermark("ts", "5 seconds")
+                  .groupBy("url", F.window("ts", "1 minute").alias("w"), "ip")
+                  .agg(_count("n")))
+    agg = per_client.groupBy("url", "w").agg(F.sum("n").alias("requests"),
+                                             _count("clients")).select(
+        F.col("w.end").alias("window_end"), "url", "requests", "clients")
+    return run_windowed(spark, agg, "url_unique_clients_stream",
+                        ["window_end", "url", "requests", "clients"], out_dir)
+
+
 # ------------------------------------------------------------ joins and totals
 
 def browse_before_buy_of(stream: DataFrame, delay: str = "10 minutes",
