@@ -149,12 +149,35 @@ def unique_items_hourly(spark: SparkSession, root: str) -> DataFrame:
     return distinct_per_window(pv, "item_id", "n")
 
 
-def unique_visitors_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Hourly unique visitors from a HyperLogLog++ sketch (mergeable, fixed size)."""
-    pv = page_view_rows(read_table(spark, root, "user_behavior")).select("user_id", "ts")
-    return tumbling_agg(pv, [], "ts", HOUR,
-                        [F.approx_count_distinct("user_id", rsd).alias("uv")]).select(
-        "window_end", F.greatest(F.col("uv"), F.lit(1)).cast("long").alias("uv"))
+# HyperLogLog sketch size: 2^14 buckets, a relative standard error of
+# about 1.04 / sqrt(2^14) = 0.8%.
+SKETCH_LG_K = 14
+
+
+def visitor_sketches(rows: DataFrame, user: str = "user_id", size: float = HOUR,
+                     lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One mergeable HyperLogLog sketch of ``user`` per tumbling window.
+
+    Sketches are small binary values: store them per hour and combine any
+    set of hours later with :func:`merge_sketches`, without the raw rows.
+    """
+    return tumbling_agg(rows.select(user, "ts"), [], "ts", size,
+                        [F.hll_sketch_agg(user, lg_k).alias("sketch")]).select(
+        "window_start", "window_end", "sketch")
+
+
+def merge_sketches(sketches: DataFrame, group: list[str]) -> DataFrame:
+    """Union stored sketches per ``group`` and estimate the distinct count."""
+    return sketches.groupBy(*group).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
+
+
+def unique_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly unique visitors estimated from mergeable HyperLogLog sketches."""
+    pv = page_view_rows(read_table(spark, root, "user_behavior"))
+    return visitor_sketches(pv).select(
+        "window_end",
+        F.greatest(F.hll_sketch_estimate("sketch"), F.lit(1)).cast("long").alias("uv"))
 
 
 # Bloom filter sizing for 10^8 expected users at a 1% false-positive rate.

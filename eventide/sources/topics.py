@@ -4,7 +4,7 @@ A topic is named by settings.  ``{"format": "kafka", "servers": ..., "topic":
 ...}`` uses Spark's Kafka source and sink (the connector must be on the
 classpath).  ``{"format": "folder", "path": ...}`` keeps messages as Parquet
 files in a shared folder: a stand-in for development clusters without a
-broker, with the same one-row-per-message contract.
+broker, with the same one row per message.
 """
 
 from __future__ import annotations

@@ -26,8 +26,3 @@ def spark():
 def sf001():
     return data_root("sf0.01")
 
-
-@pytest.fixture(scope="session")
-def odd():
-    return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") \
-        if not os.path.isdir(data_root("odd")) else data_root("odd")

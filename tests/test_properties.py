@@ -1,4 +1,4 @@
-"""Properties: independent references, brute force and partition independence."""
+"""Properties: agreement with plain-Python rules, brute force, partition independence."""
 
 import os
 
@@ -133,3 +133,20 @@ def test_strict_mode_fails_on_first_invalid_line(spark):
         assert "invalid clickstream line at position 2" in str(exc)
     else:
         raise AssertionError("strict parsing accepted an invalid line")
+
+
+def test_approx_visitors_within_error_and_mergeable(spark, sf001):
+    from eventide.plans import clickstream
+    from eventide.sources.tables import read_table
+
+    exact = {r.window_end: r.uv for r in clickstream.unique_visitors_hourly(spark, sf001).collect()}
+    approx = {r.window_end: r.uv for r in clickstream.unique_visitors_approx(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[w] - exact[w]) <= 0.05 * exact[w] and approx[w] >= 1 for w in exact)
+    pv = clickstream.page_view_rows(read_table(spark, sf001, "user_behavior"))
+    daily = clickstream.merge_sketches(
+        clickstream.visitor_sketches(pv).withColumn("day", F.to_date("window_start")), ["day"])
+    true_daily = pv.groupBy(F.to_date("ts").alias("day")).agg(
+        F.countDistinct("user_id").alias("n"))
+    joined = daily.join(true_daily, "day").collect()
+    assert joined and all(abs(r.estimate - r.n) <= 0.05 * r.n for r in joined)
