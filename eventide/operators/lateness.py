@@ -87,7 +87,8 @@ def allowed_lateness(df: DataFrame, keys: list[str], order: str, ts: str,
     late = d.where(~F.col("_on_time"))
     w = Window.partitionBy(*group).orderBy(order)
     late = late.withColumn("_k", F.row_number().over(w)).select(*group, "_k")
-    late = late.join(base, group, "left")
+    right = base.select(*[F.col(c).alias(f"_r_{c}") for c in group], "_base")
+    late = late.join(right, [late[c].eqNullSafe(right[f"_r_{c}"]) for c in group], "inner")
     updates = late.select(
         *group,
         F.when((F.col("_base") == 0) & (F.col("_k") == 1), "first")

@@ -316,3 +316,11 @@ def test_keyed_process_with_user_machine(spark):
     both = co_process(r.where("sensor_id = 's'"), r.where("sensor_id = 't'"), "sensor_id",
                       "ts", ["seq"], ["seq"], Sides, "sensor_id string, side long, seq long")
     assert sorted(tuple(x) for x in both.collect()) == [("s", 0, 0), ("s", 0, 1), ("t", 1, 2)]
+
+
+def test_allowed_lateness_null_key(spark):
+    rows = spark.createDataFrame([(i, None, at(t)) for i, t in enumerate([1, 10, 2])],
+                                 "line_no long, key string, ts timestamp")
+    out = allowed_lateness(rows, ["key"], "line_no", "ts", 5, 5, 5).collect()
+    first = sorted((r.kind, r["count"]) for r in out if secs(r.window_end) == 5)
+    assert first == [("first", 1), ("update", 2)]
