@@ -29,8 +29,8 @@ def keyed_stream(stream: DataFrame, key: str, ts: str, order: list[str],
     """Run ``machine`` per key over rows released by the watermark.
 
     ``order`` are tie-breakers after ``ts``.  The time column must fit
-    pandas' nanosecond timestamps (years 1678 to 2261).  ``output_schema`` starts with
-    the key column.  Rows at or behind the watermark when they arrive are
+    pandas' nanosecond timestamps (years 1678 to 2261).  ``output_schema``
+    starts with the key column.  Rows at or behind the watermark when they arrive are
     dropped by Spark before they reach the machine.  With ``delay_seconds``
     None the input must already carry its watermarks (for example a union
     of two inputs, each with its own).
@@ -71,7 +71,8 @@ def keyed_stream(stream: DataFrame, key: str, ts: str, order: list[str],
         if keep or m.state:
             state.update((json.dumps(keep), json.dumps(m.state)))
             if wake:
-                state.setTimeoutTimestamp(max(min(wake) // 1000, state.getCurrentWatermarkMs() + 1))
+                state.setTimeoutTimestamp(
+                    max(min(wake) // 1000, state.getCurrentWatermarkMs() + 1))
         else:
             state.remove()
         if out:

@@ -17,6 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.session import shared_dir
 
+# Progress reports of the latest run per output folder (this process only).
+_PROGRESS: dict[str, list] = {}
+
+
+def progress_of(out_dir: str) -> list:
+    """Micro-batch progress reports of the latest run into ``out_dir``."""
+    return _PROGRESS.get(out_dir, [])
+
+
+def summarize_progress(reports: list) -> dict:
+    """Rows, rows per second of processing, batches and peak state memory."""
+    rows = sum(p.get("numInputRows", 0) for p in reports)
+    millis = sum(p.get("durationMs", {}).get("triggerExecution", 0) for p in reports)
+    state = max((sum(op.get("memoryUsedBytes", 0) for op in p.get("stateOperators", []))
+                 for p in reports), default=0)
+    return {"rows": rows, "batches": len(reports),
+            "rows_per_sec": round(rows / (millis / 1000), 1) if millis else None,
+            "state_bytes": state}
+
 
 def run_available(df: DataFrame, out_dir: str, output_mode: str = "append",
                   foreach_batch: Callable[[DataFrame, int], None] | None = None,
@@ -38,6 +57,7 @@ def run_available(df: DataFrame, out_dir: str, output_mode: str = "append",
     try:
         finished = query.awaitTermination(timeout_seconds)
     finally:
+        _PROGRESS[out_dir] = list(query.recentProgress)
         if query.isActive:
             query.stop()
     if not finished:
