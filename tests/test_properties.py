@@ -150,3 +150,25 @@ def test_approx_visitors_within_error_and_mergeable(spark, sf001):
         F.countDistinct("user_id").alias("n"))
     joined = daily.join(true_daily, "day").collect()
     assert joined and all(abs(r.estimate - r.n) <= 0.05 * r.n for r in joined)
+
+
+def test_late_side_output_and_counts_partition_the_input(spark, sf001):
+    from eventide.operators.lateness import window_late_split
+
+    ticks_rows = ticks.scan_key_time(spark, sf001)
+    counts, late = window_late_split(ticks_rows, ["key"], "line_no", "ts", 10.0, 0.0)
+    counted = counts.agg(F.sum("count")).first()[0]
+    assert late.count() > 0
+    assert counted + late.count() == ticks_rows.count()
+
+
+def test_folded_changelog_equals_final_counts(spark, sf001):
+    changes = sensors.sensor_count_changelog(spark, sf001)
+    signed = changes.groupBy("sensor_id", "count").agg(
+        F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("n"))
+    remaining = signed.where(F.col("n") != 0)
+    assert remaining.where(F.col("n") != 1).count() == 0
+    final = spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet")).groupBy(
+        "sensor_id").agg(F.count(F.lit(1)).alias("count"))
+    assert sorted(map(tuple, remaining.select("sensor_id", "count").collect())) == \
+        sorted(map(tuple, final.collect()))

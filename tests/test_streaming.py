@@ -196,3 +196,68 @@ def test_allowed_lateness_stream_one_row_per_batch(spark, one_file_per_batch):
     first_window = sorted((r["count"], r.kind) for r in out.collect()
                           if int(r.window_end.timestamp()) - EPOCH_2024 == 5)
     assert first_window == [(3, "first"), (4, "update"), (5, "update"), (6, "update")]
+
+
+def _end_row(table: str, frame: pd.DataFrame) -> pd.DataFrame:
+    """One end-of-input row for ``table``, made up for the test, far in the future."""
+    row = {c: None for c in frame.columns}
+    row.update({"seq": int(frame["seq"].max()) + 1, "ts": pd.Timestamp("2200-01-01", tz="UTC")})
+    if "order_id" in frame:
+        row["order_id"] = -1
+    if "sensor_id" in frame:
+        row["sensor_id"] = "end"
+    if "event_type" in frame:
+        row["event_type"] = "end"
+    if "temperature" in frame:
+        row["temperature"] = 0.0
+    if "channel" in frame:
+        row["channel"] = "end"
+    return pd.DataFrame([row]).astype({c: frame[c].dtype for c in frame.columns})
+
+
+@pytest.mark.parametrize("name", ["order_timeout", "rising_alert", "reconcile"])
+def test_keyed_streams_restart_without_loss_or_repeats(spark, sf001, name):
+    from eventide.plans import orders, sensors
+
+    root = tempfile.mkdtemp(prefix=f"{name}-restart-")
+    tables = {"order_timeout": ["order_events"], "rising_alert": ["sensor_readings"],
+              "reconcile": ["order_events", "payment_events"]}[name]
+    frames = {t: pd.read_parquet(os.path.join(sf001, f"{t}.parquet")).sort_values("seq")
+              for t in tables}
+    for t, frame in frames.items():
+        write_parts(root, t, frame.iloc[:len(frame) // 2], 2)
+
+    def stream(table):
+        return spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(
+            os.path.join(root, f"{table}.parquet"))
+
+    def build():
+        if name == "order_timeout":
+            return jobs.order_timeout_stream_of(stream("order_events"))
+        if name == "rising_alert":
+            return jobs.sensor_rising_alert_stream_of(stream("sensor_readings"))
+        pays = stream("order_events").where(F.col("event_type").isin("pay", "end"))
+        return jobs.order_payment_reconcile_stream_of(pays, stream("payment_events"))
+
+    out_dir = os.path.join(root, "out")
+    spark.conf.set("eventide.stream.maxFilesPerTrigger", "1")
+    try:
+        jobs.run_keyed(spark, build(), name, out_dir)
+        for t, frame in frames.items():
+            rest = frame.iloc[len(frame) // 2:]
+            end = _end_row(t, frame)
+            if t == "order_events" and name == "reconcile":
+                end["event_type"] = "pay"
+            write_parts(root, t, pd.concat([rest, end]), 2, first=2)
+        got = jobs.run_keyed(spark, build(), name, out_dir)
+    finally:
+        spark.conf.unset("eventide.stream.maxFilesPerTrigger")
+    if name == "order_timeout":
+        want, key, marker = orders.order_timeout_pattern(spark, sf001), "order_id", -1
+    elif name == "rising_alert":
+        want, key, marker = sensors.sensor_rising_alert(spark, sf001), "sensor_id", "end"
+    else:
+        want, key, marker = orders.order_payment_reconcile(spark, sf001), "order_id", -1
+    got = got.where(F.col(key) != marker)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
