@@ -23,11 +23,20 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventide.operators.machines import Machine
 
 
+ENGINE_SETTING = "eventide.stream.keyedEngine"
+
+
 def keyed_stream(stream: DataFrame, key: str, ts: str, order: list[str],
                  fields: list[str], machine: type[Machine], output_schema: str,
-                 delay_seconds: float | None) -> DataFrame:
+                 delay_seconds: float | None, engine: str | None = None) -> DataFrame:
     """Run ``machine`` per key over rows released by the watermark.
 
+    ``engine`` (default: the session setting ``eventide.stream.keyedEngine``,
+    else ``groupState``) picks ``applyInPandasWithState`` (``groupState``:
+    state as JSON text, fastest for large backlogs) or
+    ``transformWithStateInPandas`` (``listState``: appends without rewriting
+    the buffer, for hot keys in steady streams); see :func:`keyed_stream_tws`.
+
     ``order`` are tie-breakers after ``ts``.  The time column must fit
     pandas' nanosecond timestamps (years 1678 to 2261).  ``output_schema``
     starts with the key column.  Rows at or behind the watermark when they arrive are
@@ -35,6 +44,12 @@ def keyed_stream(stream: DataFrame, key: str, ts: str, order: list[str],
     None the input must already carry its watermarks (for example a union
     of two inputs, each with its own).
     """
+    engine = engine or stream.sparkSession.conf.get(ENGINE_SETTING, "groupState")
+    if engine == "listState":
+        return keyed_stream_tws(stream, key, ts, order, fields, machine, output_schema,
+                                delay_seconds)
+    if engine != "groupState":
+        raise ValueError(f"unknown keyed stream engine {engine!r}")
     cols = list(dict.fromkeys([*order, *fields]))
     if delay_seconds is not None:
         stream = stream.withWatermark(ts, f"{int(delay_seconds * 1000)} milliseconds")
@@ -83,3 +98,129 @@ def keyed_stream(stream: DataFrame, key: str, ts: str, order: list[str],
     return prepared.groupBy(key).applyInPandasWithState(
         run, output_schema, "buffer string, machine string", "append",
         GroupStateTimeout.EventTimeTimeout)
+
+
+def keyed_stream_tws(stream: DataFrame, key: str, ts: str, order: list[str],
+                     fields: list[str], machine: type[Machine], output_schema: str,
+                     delay_seconds: float | None) -> DataFrame:
+    """:func:`keyed_stream` on ``transformWithStateInPandas`` (RocksDB state).
+
+    New rows are appended to a list state without rewriting it; the list
+    is read and rewritten only when an event-time timer fires because the
+    watermark reached the oldest buffered row or the machine's deadline.
+    One timer per key is kept registered at the earliest of the two.
+    """
+    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+    from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
+
+    cols = list(dict.fromkeys([*order, *fields]))
+    # The state API renames columns that start with an underscore.
+    alias = {c: f"field{c}" if c.startswith("_") else c for c in cols}
+    if delay_seconds is not None:
+        stream = stream.withWatermark(ts, f"{int(delay_seconds * 1000)} milliseconds")
+    prepared = stream.select(
+        key, ts, F.unix_micros(F.col(ts)).alias("event_us"),
+        *[F.col(c).alias(alias[c]) for c in cols if c != ts])
+    types = {f.name: f.dataType for f in prepared.schema.fields}
+    buffer_schema = StructType([StructField("event_us", LongType())] +
+                               [StructField(alias[c], types[alias[c]]) for c in cols])
+    text_schema = StructType([StructField("json", StringType())])
+    timer_schema = StructType([StructField("at", LongType())])
+    names = [f.split()[0] for f in output_schema.split(",")]
+    buffer_names = ["event_us", *[alias[c] for c in cols]]
+    field_names = ["t", *cols]
+
+    integral = [True] + [isinstance(f.dataType, IntegralType) for f in buffer_schema.fields[1:]]
+
+    def clean(value):
+        return None if isinstance(value, float) and value != value else value
+
+    def typed(rec) -> tuple:
+        # pandas turns integer columns holding nulls into floats.
+        return tuple(int(v) if whole and isinstance(v, float) else v
+                     for v, whole in zip(map(clean, rec), integral))
+
+    class Processor(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.handle = handle
+            self.buffer = handle.getListState("buffer", buffer_schema)
+            self.machine = handle.getValueState("machine", text_schema)
+            self.timer = handle.getValueState("timer", timer_schema)
+
+        def _machine(self) -> Machine:
+            stored = self.machine.get() if self.machine.exists() else None
+            return machine(json.loads(stored[0]) if stored else None)
+
+        def _advance(self, key_value, watermark_ms: int, new: list[tuple]):
+            wm_us = watermark_ms * 1000
+            m = self._machine()
+            buffered = list(self.buffer.get()) if self.buffer.exists() else []
+            rows = sorted(buffered + new, key=lambda r: tuple(r[:1 + len(order)]))
+            out, keep = [], []
+            for rec in rows:
+                if rec[0] <= wm_us:
+                    row = dict(zip(field_names, map(clean, rec)))
+                    out.extend(m.step(row))
+                else:
+                    keep.append(tuple(rec))
+            out.extend(m.flush(wm_us))
+            self._store(m, keep, rewrite=True)
+            return self._emit(key_value, out)
+
+        def _store(self, m: Machine, keep: list[tuple], rewrite: bool) -> None:
+            if rewrite:
+                if keep:
+                    self.buffer.put(keep)
+                else:
+                    self.buffer.clear()
+            if m.state:
+                self.machine.update((json.dumps(m.state),))
+            else:
+                self.machine.clear()
+            wake = [min(r[0] for r in keep)] if keep else []
+            if m.deadline() is not None:
+                wake.append(m.deadline())
+            self._set_timer(min(wake) // 1000 if wake else None)
+
+        def _set_timer(self, at_ms: int | None) -> None:
+            current = self.timer.get()[0] if self.timer.exists() else None
+            if current == at_ms:
+                return
+            if current is not None:
+                self.handle.deleteTimer(current)
+            if at_ms is None:
+                self.timer.clear()
+            else:
+                self.handle.registerTimer(at_ms)
+                self.timer.update((at_ms,))
+
+        def _emit(self, key_value, out):
+            if out:
+                yield pd.DataFrame([(key_value[0], *o) for o in out], columns=names)
+
+        def handleInputRows(self, key, rows, timerValues):
+            wm_ms = timerValues.getCurrentWatermarkInMs()
+            new = []
+            for pdf in rows:
+                new.extend(typed(rec)
+                           for rec in pdf[buffer_names].itertuples(index=False, name=None))
+            if any(r[0] <= wm_ms * 1000 for r in new):
+                yield from self._advance(key, wm_ms, new)
+                return
+            if new:
+                self.buffer.appendList(new)
+                earliest = min(r[0] for r in new) // 1000
+                current = self.timer.get()[0] if self.timer.exists() else None
+                if current is None or earliest < current:
+                    self._set_timer(earliest)
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+            self.timer.clear()
+            yield from self._advance(key, timerValues.getCurrentWatermarkInMs(), [])
+
+        def close(self) -> None:
+            pass
+
+    return prepared.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=Processor(), outputStructType=output_schema,
+        outputMode="Append", timeMode="EventTime")

@@ -215,8 +215,9 @@ def _end_row(table: str, frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([row]).astype({c: frame[c].dtype for c in frame.columns})
 
 
+@pytest.mark.parametrize("engine", ["groupState", "listState"])
 @pytest.mark.parametrize("name", ["order_timeout", "rising_alert", "reconcile"])
-def test_keyed_streams_restart_without_loss_or_repeats(spark, sf001, name):
+def test_keyed_streams_restart_without_loss_or_repeats(spark, sf001, name, engine):
     from eventide.plans import orders, sensors
 
     root = tempfile.mkdtemp(prefix=f"{name}-restart-")
@@ -241,6 +242,7 @@ def test_keyed_streams_restart_without_loss_or_repeats(spark, sf001, name):
 
     out_dir = os.path.join(root, "out")
     spark.conf.set("eventide.stream.maxFilesPerTrigger", "1")
+    spark.conf.set("eventide.stream.keyedEngine", engine)
     try:
         jobs.run_keyed(spark, build(), name, out_dir)
         for t, frame in frames.items():
@@ -252,6 +254,7 @@ def test_keyed_streams_restart_without_loss_or_repeats(spark, sf001, name):
         got = jobs.run_keyed(spark, build(), name, out_dir)
     finally:
         spark.conf.unset("eventide.stream.maxFilesPerTrigger")
+        spark.conf.unset("eventide.stream.keyedEngine")
     if name == "order_timeout":
         want, key, marker = orders.order_timeout_pattern(spark, sf001), "order_id", -1
     elif name == "rising_alert":
