@@ -9,19 +9,32 @@ from eventide.operators.lateness import (
     allowed_lateness, event_timers, route_late_rows, window_late_split,
 )
 from eventide.operators.windows import tumbling_count
-from eventide.sources.lines import parse_key_time
+from eventide.session import shared_dir
+from eventide.sources.lines import ingest, parse_key_time
 from eventide.sources.tables import read_table
 
 
-def scan_key_time(spark: SparkSession, root: str) -> DataFrame:
-    """Keyed timestamped rows from 'key seconds' lines; bad lines set aside."""
+def scan_key_time(spark: SparkSession, root: str, out_dir: str | None = None,
+                  strict: bool = False) -> DataFrame:
+    """Keyed timestamped rows from 'key seconds' lines; bad lines to the rejects output.
+
+    Parsed once into ``out_dir`` (by default a fresh shared folder);
+    ``strict`` fails on the first invalid line instead.
+    """
+    out = out_dir or shared_dir(spark, "scan_key_time")
+    parsed = parse_key_time(read_table(spark, root, "tick_lines"), strict=strict)
+    return ingest(parsed, out).rows
+
+
+def tick_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Valid tick lines as a lazy parse, for jobs that aggregate them."""
     return parse_key_time(read_table(spark, root, "tick_lines")).rows
 
 
 def tick_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per key per ten-second window; as a batch every window is final."""
-    ticks = scan_key_time(spark, root)
-    return tumbling_count(ticks.select("key", "ts"), ["key"], "ts", 10.0).select(
+    rows = tick_rows(spark, root)
+    return tumbling_count(rows.select("key", "ts"), ["key"], "ts", 10.0).select(
         "key", "window_start", "window_end", "count")
 
 
@@ -32,7 +45,7 @@ def tick_window_late_output(spark: SparkSession, root: str,
     When ``late_sink`` is given the late lines (line_no, key, ts) are
     written there as Parquet.
     """
-    counts, late = window_late_split(scan_key_time(spark, root), ["key"], "line_no",
+    counts, late = window_late_split(tick_rows(spark, root), ["key"], "line_no",
                                      "ts", 10.0, 0.0)
     if late_sink:
         late.select("line_no", "key", "ts").write.mode("overwrite").parquet(late_sink)
@@ -41,14 +54,14 @@ def tick_window_late_output(spark: SparkSession, root: str,
 
 def tick_late_lines(spark: SparkSession, root: str) -> DataFrame:
     """The late side output of :func:`tick_window_late_output`."""
-    _, late = window_late_split(scan_key_time(spark, root), ["key"], "line_no",
+    _, late = window_late_split(tick_rows(spark, root), ["key"], "line_no",
                                 "ts", 10.0, 0.0)
     return late.select("line_no", "key", "ts")
 
 
 def tick_late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every valid line with a flag: its own time is already below the watermark."""
-    flagged = route_late_rows(scan_key_time(spark, root), "line_no", "ts", 0.0)
+    flagged = route_late_rows(tick_rows(spark, root), "line_no", "ts", 0.0)
     return flagged.select("line_no", "key", "ts", "late")
 
 
@@ -60,13 +73,13 @@ def split_on_time_and_late(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def tick_allowed_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Window firings with five seconds of allowed lateness and their updates."""
-    return allowed_lateness(scan_key_time(spark, root), ["key"], "line_no", "ts",
+    return allowed_lateness(tick_rows(spark, root), ["key"], "line_no", "ts",
                             5.0, 5.0, 5.0).select("key", "window_end", "kind", "count")
 
 
 def tick_event_timer(spark: SparkSession, root: str) -> DataFrame:
     """Event-time timers ten seconds after each line, one per key and time."""
-    return event_timers(scan_key_time(spark, root), ["key"], "ts", 10.0)
+    return event_timers(tick_rows(spark, root), ["key"], "ts", 10.0)
 
 
 SCAN_KEY_TIME_SQL = """

@@ -7,15 +7,28 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ranking import ranking_report, top_n
 from eventide.operators.windows import sliding_count, tumbling_agg
-from eventide.sources.lines import parse_access_log
+from eventide.session import shared_dir
+from eventide.sources.lines import ingest, parse_access_log
 from eventide.sources.tables import read_table
 
 MINUTE = 60.0
 FIVE_SECONDS = 5.0
 
 
-def scan_access_log(spark: SparkSession, root: str) -> DataFrame:
-    """Typed access-log records; unparseable lines are set aside."""
+def scan_access_log(spark: SparkSession, root: str, out_dir: str | None = None,
+                    strict: bool = False) -> DataFrame:
+    """Typed access-log records; unparseable lines go to the rejects output.
+
+    Parsed once into ``out_dir`` (by default a fresh shared folder);
+    ``strict`` fails on the first invalid line instead.
+    """
+    out = out_dir or shared_dir(spark, "scan_access_log")
+    parsed = parse_access_log(read_table(spark, root, "access_log_lines"), strict=strict)
+    return ingest(parsed, out).rows
+
+
+def access_log(spark: SparkSession, root: str) -> DataFrame:
+    """Valid access-log records as a lazy parse, for jobs that aggregate them."""
     return parse_access_log(read_table(spark, root, "access_log_lines")).rows
 
 
@@ -28,7 +41,7 @@ def hot_urls_of(log: DataFrame, size: float = MINUTE, slide: float = FIVE_SECOND
 
 def hot_urls(spark: SparkSession, root: str) -> DataFrame:
     """The three most requested URLs per one-minute window sliding by five seconds."""
-    return hot_urls_of(scan_access_log(spark, root))
+    return hot_urls_of(access_log(spark, root))
 
 
 def hot_urls_report_of(ranked: DataFrame) -> DataFrame:
@@ -44,7 +57,7 @@ def hot_urls_report(spark: SparkSession, root: str) -> DataFrame:
 
 def url_unique_clients(spark: SparkSession, root: str) -> DataFrame:
     """Requests and distinct client addresses per URL per one-minute window."""
-    log = scan_access_log(spark, root).select("url", "ip", "ts")
+    log = access_log(spark, root).select("url", "ip", "ts")
     return tumbling_agg(log, ["url"], "ts", MINUTE,
                         [F.count(F.lit(1)).alias("requests"),
                          F.countDistinct("ip").alias("clients")]).select(

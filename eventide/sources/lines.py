@@ -122,6 +122,24 @@ def parse_key_time(lines: DataFrame, pos: str = "line_no", value: str = "value",
     return _finish(df, valid, cols, pos, value, strict, "key-time")
 
 
+def ingest(parsed: Parsed, out_dir: str) -> Parsed:
+    """Write a parse once and read its two outputs back.
+
+    Every line goes to ``out_dir/lines`` partitioned by ``valid``; the typed
+    rows and the rejects (position and raw line) are then read from the
+    two partitions, so later steps never parse the text again.
+    """
+    spark = parsed.flagged.sparkSession
+    parsed.flagged.write.mode("overwrite").partitionBy("valid").parquet(f"{out_dir}/lines")
+    lines = spark.read.parquet(f"{out_dir}/lines").withColumn(
+        "valid", F.col("valid").cast("boolean"))
+    typed = parsed.rows.columns
+    pos, value = parsed.rejects.columns
+    return Parsed(lines.where(F.col("valid")).select(*typed),
+                  lines.where(~F.col("valid")).select(pos, value),
+                  lines)
+
+
 def render_behavior_lines(rows: DataFrame) -> DataFrame:
     """Typed clickstream rows back to CSV text (the inverse of the parser)."""
     return rows.select("line_no", F.concat_ws(

@@ -172,3 +172,25 @@ def test_folded_changelog_equals_final_counts(spark, sf001):
         "sensor_id").agg(F.count(F.lit(1)).alias("count"))
     assert sorted(map(tuple, remaining.select("sensor_id", "count").collect())) == \
         sorted(map(tuple, final.collect()))
+
+
+def test_scan_queries_write_rejects_and_honour_strict(spark, sf001):
+    import tempfile
+
+    from eventide.plans import clickstream, weblog
+
+    for name, fn, table in [("behavior", clickstream.scan_behavior, "behavior_lines"),
+                            ("log", weblog.scan_access_log, "access_log_lines"),
+                            ("ticks", ticks.scan_key_time, "tick_lines")]:
+        out = tempfile.mkdtemp(prefix=f"scan-{name}-")
+        rows = fn(spark, sf001, out_dir=out).count()
+        stored = spark.read.parquet(os.path.join(out, "lines"))
+        rejects = stored.where(~F.col("valid").cast("boolean")).count()
+        assert rows > 0 and rejects > 0
+        assert rows + rejects == spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).count()
+        try:
+            fn(spark, sf001, out_dir=tempfile.mkdtemp(prefix=f"strict-{name}-"), strict=True)
+        except Exception as exc:
+            assert "line at position" in str(exc)
+        else:
+            raise AssertionError(f"strict {name} scan accepted invalid lines")
