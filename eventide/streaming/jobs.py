@@ -451,6 +451,63 @@ def tick_allowed_lateness_stream(spark: SparkSession, root: str,
     return spark.read.parquet(f"{out}/data")
 
 
+def count_changelog_of(readings: DataFrame, key: str = "sensor_id",
+                       order: str = "seq") -> DataFrame:
+    """Retract/add changelog of a running count per key, in arrival order.
+
+    Each micro-batch's rows of a key are counted in ``order`` from the count
+    kept in state: the first row adds 1; each later row retracts ``c - 1``
+    and adds ``c``.  Nothing waits for the watermark: arrival order is the
+    order of the changes.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    def changes(group, batches, state):
+        n = int(state.get[0]) if state.exists else 0
+        out = []
+        for pdf in batches:
+            for s in sorted(pdf[order].tolist()):
+                n += 1
+                if n > 1:
+                    out.append((group[0], s, False, n - 1))
+                out.append((group[0], s, True, n))
+        state.update((n,))
+        if out:
+            yield pd.DataFrame(out, columns=[key, order, "is_add", "count"])
+
+    return (readings.select(key, order)
+            .groupBy(key).applyInPandasWithState(
+                changes, f"{key} string, {order} long, is_add boolean, count long",
+                "count long", "append", GroupStateTimeout.NoTimeout)
+            .select(order, key, "is_add", "count"))
+
+
+def sensor_count_changelog_stream(spark: SparkSession, root: str,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Retraction changelog of each sensor's running reading count, on a stream."""
+    out = work_dir(spark, "sensor_count_changelog_stream", out_dir)
+    run_available(count_changelog_of(stream_table(spark, root, "sensor_readings")), out)
+    return spark.read.parquet(f"{out}/data")
+
+
+def sensor_continuous_count_stream(spark: SparkSession, root: str,
+                                   out_dir: str | None = None,
+                                   sensor: str = "sensor_1") -> DataFrame:
+    """Readings of one sensor counted as they arrive (update mode).
+
+    Each micro-batch writes the changed count under its batch id; the
+    current value is the latest one.
+    """
+    out = work_dir(spark, "sensor_continuous_count_stream", out_dir)
+    counts = (stream_table(spark, root, "sensor_readings")
+              .where(F.col("sensor_id") == sensor).groupBy("sensor_id")
+              .agg(_count("count")).select(F.col("sensor_id").alias("id"), "count"))
+    run_available(counts, out, output_mode="update",
+                  foreach_batch=batch_folder_writer(f"{out}/updates"))
+    updates = read_batches(spark, f"{out}/updates", "id string, count long")
+    return updates.groupBy("id").agg(F.max_by("count", "batch").alias("count"))
+
+
 def run_keyed(spark: SparkSession, stream: DataFrame, name: str,
               out_dir: str | None = None) -> DataFrame:
     """Run a keyed state-machine stream to the end of input; return its output."""

@@ -264,3 +264,20 @@ def test_keyed_streams_restart_without_loss_or_repeats(spark, sf001, name, engin
     got = got.where(F.col(key) != marker)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_changelog_stream_across_batches(spark, sf001):
+    from eventide.plans import sensors
+
+    root = tempfile.mkdtemp(prefix="changelog-")
+    frame = pd.read_parquet(os.path.join(sf001, "sensor_readings.parquet")).sort_values("seq")
+    write_parts(root, "sensor_readings", frame, 5)
+    spark.conf.set("eventide.stream.maxFilesPerTrigger", "1")
+    try:
+        got = jobs.sensor_count_changelog_stream(spark, root, out_dir=os.path.join(root, "out"))
+        total = jobs.sensor_continuous_count_stream(spark, root, out_dir=os.path.join(root, "c"))
+    finally:
+        spark.conf.unset("eventide.stream.maxFilesPerTrigger")
+    want = sensors.sensor_count_changelog(spark, sf001)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert total.collect() == sensors.sensor_continuous_count(spark, sf001).collect()
