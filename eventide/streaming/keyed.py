@@ -56,31 +56,37 @@ def keyed_stream(stream: DataFrame, key: str, ts: str, order: list[str],
     prepared = stream.select(
         key, ts, F.unix_micros(F.col(ts)).alias("_t"), *[F.col(c) for c in cols if c != ts])
 
+    names = [f.split()[0] for f in output_schema.split(",")]
+    fields_in = ["_t", *cols]
+    row_names = ["t", *cols]
+    n_sort = 1 + len(order)
+
+    def clean(value):
+        return None if isinstance(value, float) and value != value else value
+
     def run(key_value: tuple, batches: Iterator[pd.DataFrame],
             state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             buffer_json, machine_json = state.get
-            buffer = json.loads(buffer_json)
+            buffer = [tuple(r) for r in json.loads(buffer_json)]
             m = machine(json.loads(machine_json))
         else:
             buffer, m = [], machine()
         for pdf in batches:
-            for rec in pdf[["_t", *cols]].to_dict("records"):
-                buffer.append({k: (None if isinstance(v, float) and v != v else v)
-                               for k, v in rec.items()})
+            buffer.extend(tuple(map(clean, rec)) for rec in
+                          pdf[fields_in].itertuples(index=False, name=None))
         wm_us = state.getCurrentWatermarkMs() * 1000
-        buffer.sort(key=lambda r: tuple([r["_t"], *[r[c] for c in order]]))
+        buffer.sort(key=lambda r: r[:n_sort])
         out: list[tuple] = []
-        keep = []
+        released = 0
         for rec in buffer:
-            if rec["_t"] <= wm_us:
-                row = dict(rec)
-                row["t"] = row.pop("_t")
-                out.extend(m.step(row))
-            else:
-                keep.append(rec)
+            if rec[0] > wm_us:
+                break
+            out.extend(m.step(dict(zip(row_names, rec))))
+            released += 1
+        keep = buffer[released:]
         out.extend(m.flush(wm_us))
-        wake = [r["_t"] for r in keep[:1]]
+        wake = [keep[0][0]] if keep else []
         if m.deadline() is not None:
             wake.append(m.deadline())
         if keep or m.state:
@@ -91,9 +97,7 @@ def keyed_stream(stream: DataFrame, key: str, ts: str, order: list[str],
         else:
             state.remove()
         if out:
-            names = [f.split()[0] for f in output_schema.split(",")]
-            frame = pd.DataFrame([(key_value[0], *o) for o in out], columns=names)
-            yield frame
+            yield pd.DataFrame([(key_value[0], *o) for o in out], columns=names)
 
     return prepared.groupBy(key).applyInPandasWithState(
         run, output_schema, "buffer string, machine string", "append",
