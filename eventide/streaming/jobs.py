@@ -295,18 +295,20 @@ def tick_event_timer_stream(spark: SparkSession, root: str,
 
 
 def tick_late_rows_stream(spark: SparkSession, root: str, out_dir: str | None = None,
-                          buckets: int = 64) -> DataFrame:
+                          buckets: int | None = None) -> DataFrame:
     """Route tick lines behind the watermark to a late output, as they arrive.
 
-    Lines are spread over hash buckets with ``applyInPandasWithState`` and no
-    timeout, the one stateful form that still sees late rows together with
-    the current watermark.  A line is late when its time is more than 1 ms
+    Lines are spread over hash buckets (by default one per shuffle
+    partition) with ``applyInPandasWithState`` and no timeout, the one
+    stateful form that still sees late rows together with the current
+    watermark; each bucket's rows stream through in Arrow chunks.  A line is late when its time is more than 1 ms
     below the watermark of its micro-batch (zero delay).  Both outputs are
     written per micro-batch; the returned frame is all lines with ``late``.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     out = work_dir(spark, "tick_late_rows_stream", out_dir)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ticks = parse_key_time(stream_table(spark, root, "tick_lines")).rows.withWatermark(
         "ts", "0 seconds")
 
@@ -464,13 +466,15 @@ def count_changelog_of(readings: DataFrame, key: str = "sensor_id",
 
     def changes(group, batches, state):
         n = int(state.get[0]) if state.exists else 0
+        # Only the key's arrival positions in this micro-batch are held, as
+        # one sorted array, so changes follow arrival order across chunks.
+        positions = sorted(v for pdf in batches for v in pdf[order].tolist())
         out = []
-        for pdf in batches:
-            for s in sorted(pdf[order].tolist()):
-                n += 1
-                if n > 1:
-                    out.append((group[0], s, False, n - 1))
-                out.append((group[0], s, True, n))
+        for s in positions:
+            n += 1
+            if n > 1:
+                out.append((group[0], s, False, n - 1))
+            out.append((group[0], s, True, n))
         state.update((n,))
         if out:
             yield pd.DataFrame(out, columns=[key, order, "is_add", "count"])
