@@ -184,22 +184,27 @@ def sensor_tumble_count_frame(spark: SparkSession, root: str) -> DataFrame:
 AVG_UDAF_SQL = """
 SELECT sensor_id, {finish}(st) AS avg FROM (
   SELECT sensor_id, {state}(temperature) AS st FROM {view}
-  GROUP BY sensor_id, pmod(xxhash64(seq), {salts})
+  GROUP BY sensor_id, part
 ) partial GROUP BY sensor_id
 """
 
 
-def sensor_avg_udaf(spark: SparkSession, root: str, view: str = "sensor_readings_view",
-                    salts: int = 64) -> DataFrame:
-    """Mean temperature per sensor through the registered two-phase aggregate."""
+def sensor_avg_udaf(spark: SparkSession, root: str,
+                    view: str = "sensor_readings_view") -> DataFrame:
+    """Mean temperature per sensor through the registered two-phase aggregate.
+
+    The view carries ``part``, a bounded range of arrival positions, so the
+    partial phase never gathers a whole sensor in one call.
+    """
     state, finish = register_mean_udaf(spark)
-    readings(spark, root).createOrReplaceTempView(view)
-    return spark.sql(AVG_UDAF_SQL.format(state=state, finish=finish, view=view,
-                                         salts=int(salts)))
+    r = readings(spark, root)
+    r.withColumn("part", position_bucket(r, "seq")).createOrReplaceTempView(view)
+    return spark.sql(AVG_UDAF_SQL.format(state=state, finish=finish, view=view))
 
 
 def sensor_avg_udaf_frame(spark: SparkSession, root: str) -> DataFrame:
-    return udaf_mean(readings(spark, root), ["sensor_id"], "temperature", "seq")
+    r = readings(spark, root)
+    return udaf_mean(r, ["sensor_id"], "temperature", position_bucket(r, "seq"))
 
 
 def _tag_task(batch: pd.DataFrame, task: str) -> pd.DataFrame:

@@ -58,3 +58,8 @@ def test_many_buckets_state_machines(spark, sf001, small_buckets):
     got = {(r.order_id, r.status, r.order_seq, r.payment_seq, _us(r.ts))
            for r in orders.order_payment_reconcile(spark, sf001).collect()}
     assert got == brute.reconcile(oe[oe.event_type == "pay"], pe)
+
+
+def test_many_parts_user_aggregate(spark, sf001, small_buckets):
+    got = rows_of_spark(sensors.sensor_avg_udaf(spark, sf001))
+    assert same_rows(got, rows_of_duckdb(sf001, sensors.SENSOR_AVG_SQL))
