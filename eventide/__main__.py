@@ -62,7 +62,6 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, f"eventide-{args.job}", args.partitions,
                           args.checkpoint_dir)
     jobs[args.job](spark, args.root).write.mode("overwrite").parquet(args.out)
-    spark.stop()
 
 
 if __name__ == "__main__":
