@@ -15,13 +15,16 @@ def epoch_seconds_to_ts(seconds: Column) -> Column:
 
 
 def parse_log_time(text: Column, pattern: str = "dd/MM/yyyy:HH:mm:ss") -> Column:
-    """Parse access-log clock text as UTC; impossible dates give null."""
-    return F.try_to_timestamp(text, F.lit(pattern))
+    """Parse access-log clock text as UTC, whatever the session zone.
+
+    Impossible dates give null.
+    """
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{pattern} Z"))
 
 
 def format_utc(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Render a timestamp as text in the session zone (UTC for our sessions)."""
-    return F.date_format(ts, pattern)
+    """Render a timestamp as UTC wall-clock text, whatever the session zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
 
 
 def window_bounds(ts: Column, size_seconds: float) -> tuple[Column, Column]:

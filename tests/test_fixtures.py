@@ -324,3 +324,19 @@ def test_allowed_lateness_null_key(spark):
     out = allowed_lateness(rows, ["key"], "line_no", "ts", 5, 5, 5).collect()
     first = sorted((r.kind, r["count"]) for r in out if secs(r.window_end) == 5)
     assert first == [("first", 1), ("update", 2)]
+
+
+def test_time_text_is_utc_in_any_session_zone(spark):
+    from eventide.functions.time import format_utc, parse_log_time
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Shanghai", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = spark.createDataFrame([("25/11/2024:10:00:05",)], "s string").select(
+                F.unix_seconds(parse_log_time(F.col("s"))).alias("t"),
+                format_utc(parse_log_time(F.col("s"))).alias("text")).first()
+            assert row.t == 1732528805
+            assert row.text == "2024-11-25 10:00:05"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
