@@ -41,3 +41,22 @@ def test_interval_join_uses_time_bucket_key(spark, sf001):
     p = plan(clickstream.browse_before_buy(spark, sf001))
     assert "_bucket" in p
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_single_partition_steps_only_see_bucket_tables(spark, sf001):
+    from eventide.plans import ticks
+
+    for df in (ticks.tick_window_late_output(spark, sf001),
+               ticks.tick_late_rows(spark, sf001),
+               ticks.tick_allowed_lateness(spark, sf001)):
+        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+        assert singles
+        for i in singles:
+            assert "HashAggregate(keys=[_bk" in lines[i + 1]
+        # The frontier's own broadcast is the bucket table; any other is
+        # Spark's choice under its size threshold.
+        assert any("BroadcastExchange" in lines[i] and "_r_bk" in lines[i + 1]
+                   for i in range(len(lines) - 1))
+        assert not any("BroadcastNestedLoopJoin" in line or "CartesianProduct" in line
+                       for line in lines)
