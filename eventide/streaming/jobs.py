@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventide.functions.text import WHITESPACE, split_tokens
 from eventide.sources.lines import parse_access_log, parse_behavior_lines, parse_key_time
 from eventide.sources.tables import stream_table
+from eventide.sources.topics import subscribe
 from eventide.operators.machines import (
     FailedLoginRuns, Gate, OrderTimeout, PaymentDeadline, Reconcile, RisingAlert,
 )
@@ -33,14 +34,19 @@ def _count(name: str):
 # ------------------------------------------------------------ ranked windows
 
 def hot_items_stream(spark: SparkSession, root: str, out_dir: str | None = None,
-                     lines: DataFrame | None = None) -> DataFrame:
+                     lines: DataFrame | None = None, topic: dict | None = None) -> DataFrame:
     """Top three items per sliding hour from a stream of clickstream lines.
 
-    ``lines`` (``line_no, value``) defaults to the ``behavior_lines`` table
-    read as a file stream; a topic stream from :mod:`eventide.sources.topics`
-    plugs in the same way.
+    The lines come from ``lines`` (``line_no, value``), else from the topic
+    named by ``topic`` settings (see :mod:`eventide.sources.topics`), else
+    from the ``behavior_lines`` table read as a file stream.
     """
-    src = lines if lines is not None else stream_table(spark, root, "behavior_lines")
+    if lines is not None:
+        src = lines
+    elif topic is not None:
+        src = subscribe(spark, topic).withColumnRenamed("position", "line_no")
+    else:
+        src = stream_table(spark, root, "behavior_lines")
     rows = parse_behavior_lines(src).rows.where(F.col("behavior") == "pv")
     counts = window_aggregate(rows, ["item_id"], "ts", 3600.0, 0.0,
                               [_count("count")], slide=300.0)

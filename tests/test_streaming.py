@@ -281,3 +281,18 @@ def test_changelog_stream_across_batches(spark, sf001):
     want = sensors.sensor_count_changelog(spark, sf001)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     assert total.collect() == sensors.sensor_continuous_count(spark, sf001).collect()
+
+
+def test_hot_items_stream_from_a_replayed_topic(spark, sf001):
+    from eventide.plans import connectors
+
+    root = tempfile.mkdtemp(prefix="topic-")
+    topic = {"format": "folder", "path": os.path.join(root, "topic")}
+    published = connectors.behavior_topic_replay(spark, sf001, topic)
+    assert published.count() == spark.read.parquet(
+        os.path.join(sf001, "behavior_lines.parquet")).count()
+    from_topic = jobs.hot_items_stream(spark, sf001, out_dir=os.path.join(root, "a"),
+                                       topic=topic)
+    from_table = jobs.hot_items_stream(spark, sf001, out_dir=os.path.join(root, "b"))
+    assert from_topic.count() == from_table.count() > 0
+    assert from_topic.exceptAll(from_table).count() == 0
