@@ -31,7 +31,9 @@ from eventide.llm.words import (
 #: For each period, places whose differences give every number below it.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
 WINDOW_WORDS = 50
-_ROW = "slot bigint, doc bigint, start int, length int, repeats boolean"
+#: Places of one document whose hash is in the slot; a negative length marks
+#: those already known to repeat.
+_ROW = "slot bigint, doc bigint, start int, length int"
 _SPANS = "array<struct<start:int,length:int>>"
 
 
@@ -55,30 +57,31 @@ def _offer(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 
     Each distinct hash gets one row in the slot of that hash.  Further places
     of a hash are known to repeat; they go to their document's slot, as runs.
+    Rows keep the order of documents, so that they compress well on their way.
     """
     key, doc, start = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(key, kind="stable")
     key, doc, start = key[order], doc[order], start[order]
     again = np.append(False, key[1:] == key[:-1])[:len(key)]
-    lead = ~again
     more_doc, more_start, more_length = _spans(doc[again], start[again])
-    repeats = np.append(again[1:], False)[:len(key)][lead]
+    length = np.where(np.append(again[1:], False)[:len(key)], -1, 1)
+    lead = np.flatnonzero(~again)
+    lead = lead[np.argsort(order[lead])]
     return pa.RecordBatch.from_arrays([pa.array(x) for x in (
         np.append(key[lead].view(np.int64), more_doc), np.append(doc[lead], more_doc),
         np.append(start[lead], more_start).astype(np.int32),
-        np.append(np.ones(lead.sum(), np.int32), more_length).astype(np.int32),
-        np.append(repeats, np.ones(len(more_doc), bool)))],
-        ["slot", "doc", "start", "length", "repeats"])
+        np.append(length[lead], -more_length).astype(np.int32))],
+        ["slot", "doc", "start", "length"])
 
 
 def _repeating(rows: DataFrame, name: str) -> DataFrame:
     """Per document the runs of places whose hash occurs at two places, as ``name``."""
     slot = Window.partitionBy("slot")
     return (rows.withColumn("places", F.count(F.lit(1)).over(slot))
-            .withColumn("repeats", F.max("repeats").over(slot))
-            .where("places > 1 or repeats")
+            .withColumn("least", F.min("length").over(slot))
+            .where("places > 1 or least < 0")
             .groupBy(F.col("doc").alias("_doc"))
-            .agg(F.collect_set(F.struct("start", "length")).alias(name)))
+            .agg(F.collect_set(F.struct("start", F.abs("length").alias("length"))).alias(name)))
 
 
 def _covered(words: Words, spans: pa.ListArray, before: int, after: int) -> np.ndarray:
