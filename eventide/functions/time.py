@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest whole-second magnitude a Spark timestamp (microseconds in a long) holds.
-MAX_EPOCH_SECONDS = 9_223_372_036_854
+# A Spark timestamp holds microseconds in a long; a century is left for window
+# ends and timers after the last accepted time.
+MAX_EPOCH_SECONDS = 9_223_372_036_854 - 100 * 366 * 86_400
 
 
 def epoch_seconds_to_ts(seconds: Column) -> Column:
@@ -30,5 +31,5 @@ def format_utc(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 def window_bounds(ts: Column, size_seconds: float) -> tuple[Column, Column]:
     """Epoch-aligned tumbling window ``[start, end)`` holding ``ts``."""
     size_us = int(round(size_seconds * 1_000_000))
-    start_us = F.floor(F.unix_micros(ts) / size_us) * size_us
+    start_us = F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(size_us))
     return F.timestamp_micros(start_us), F.timestamp_micros(start_us + size_us)

@@ -41,7 +41,7 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str],
     r2 = right.withColumn("_bucket", F.floor(F.unix_micros(F.col(right_ts)) / b))
     rt = F.unix_micros(r2[right_ts])
     lt2 = F.unix_micros(l2[left_ts])
-    cond = [l2[k].eqNullSafe(r2[k]) for k in keys] + [l2["_bucket"] == r2["_bucket"]]
+    cond = [(l2[k] == r2[k]) for k in keys] + [l2["_bucket"] == r2["_bucket"]]
     cond += [rt >= lt2 + lo, rt <= lt2 + hi]
     joined = l2.join(r2, cond, "inner")
     keep = [l2[k] for k in keys]
@@ -62,7 +62,7 @@ def window_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str
         F.floor(F.unix_micros(F.col(left_ts)) / size) * size))
     r2 = right.withColumn("window_start", F.timestamp_micros(
         F.floor(F.unix_micros(F.col(right_ts)) / size) * size))
-    cond = [l2[k].eqNullSafe(r2[k]) for k in keys] + [
+    cond = [(l2[k] == r2[k]) for k in keys] + [
         l2["window_start"] == r2["window_start"]]
     keep = [l2[k] for k in keys] + [l2["window_start"]]
     keep += [l2[c] for c in left.columns if c not in keys]

@@ -56,18 +56,17 @@ def time_bucket_seconds(df: DataFrame, ts: str, target_rows: int | None = None,
                         minimum_seconds: float = 1.0, max_buckets: int = 1 << 16) -> float:
     """A time-bucket width holding about ``target_rows`` rows, at least ``minimum_seconds``.
 
-    Reads the time column's range and count once (one small aggregate), so
-    the width follows the data: a table spanning one hour gets buckets of
-    seconds, one spanning a year gets buckets of hours.
+    Reads the span of the middle 98% of times and the count once (one small
+    aggregate), so the width follows the data, and a few rows with a wrong
+    clock do not widen it.
     """
     target_rows = target_rows or bucket_target_rows(df)
-    stats = df.agg(F.min(F.unix_micros(F.col(ts))).alias("lo"),
-                   F.max(F.unix_micros(F.col(ts))).alias("hi"),
+    stats = df.agg(F.percentile_approx(F.unix_micros(F.col(ts)), [0.01, 0.99]).alias("span"),
                    F.count(ts).alias("n")).first()
     if stats is None or not stats["n"]:
         return float(minimum_seconds)
     buckets = max(1, min(max_buckets, math.ceil(stats["n"] / target_rows)))
-    width = (stats["hi"] - stats["lo"] + 1) / buckets / 1_000_000
+    width = (stats["span"][1] - stats["span"][0] + 1) / buckets / 1_000_000
     return max(float(minimum_seconds), width)
 
 

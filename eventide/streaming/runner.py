@@ -39,11 +39,12 @@ def summarize_progress(reports: list) -> dict:
 
 def run_available(df: DataFrame, out_dir: str, output_mode: str = "append",
                   foreach_batch: Callable[[DataFrame, int], None] | None = None,
-                  timeout_seconds: float = 1800.0, query_name: str | None = None) -> str:
+                  timeout_seconds: float | None = None, query_name: str | None = None) -> str:
     """Process all available input into ``out_dir/data`` (or ``foreach_batch``).
 
     The checkpoint lives in ``out_dir/_checkpoint``.  Raises if the query
-    fails or does not finish within the timeout (it is then stopped).
+    fails, or does not finish within ``timeout_seconds`` if that is given (it is
+    then stopped).
     """
     writer = (df.writeStream.outputMode(output_mode)
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
@@ -55,7 +56,9 @@ def run_available(df: DataFrame, out_dir: str, output_mode: str = "append",
         writer = writer.format("parquet").option("path", f"{out_dir}/data")
     query = writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_seconds)
+        finished = query.awaitTermination(timeout_seconds) if timeout_seconds else True
+        if not timeout_seconds:
+            query.awaitTermination()
     finally:
         _PROGRESS[out_dir] = list(query.recentProgress)
         if query.isActive:

@@ -24,6 +24,16 @@ def test_upsert_updates_inserts_and_is_idempotent(spark):
     assert rows == [("a", 1.0), ("b", 3.0), ("c", 4.0)]
 
 
+def test_upsert_keeps_newer_values_when_old_input_returns(spark):
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='derby-')}/db;create=true"
+    schema = "sensor_id string, temperature double, seq long"
+    for rows in ([("a", 1.0, 1)], [("a", 9.0, 5), ("b", 2.0, 4)], [("a", 1.0, 1)]):
+        upsert_jdbc(spark.createDataFrame(rows, schema), url, "t", ["sensor_id"], DERBY,
+                    order="seq")
+    rows = sorted(tuple(r) for r in read_jdbc_table(spark, url, "t", DERBY).collect())
+    assert rows == [("a", 9.0, 5), ("b", 2.0, 4)]
+
+
 def test_latest_per_key_takes_largest_order(spark):
     df = spark.createDataFrame([("a", 1, 1.0), ("a", 3, 3.0), ("a", 2, 2.0), ("b", 1, 5.0)],
                                "k string, seq long, v double")
