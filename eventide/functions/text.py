@@ -74,8 +74,12 @@ def double_text(x: Column) -> Column:
     decimal, and null stays null.
     """
     text = x.cast("string")
-    plain = F.regexp_replace(
-        F.format_number(x.cast("decimal(38,18)"), 18), ",", "")
-    trimmed = F.regexp_replace(plain, "0+$", "")
-    return F.when(F.instr(text, "E") > 0,
-                  F.regexp_replace(trimmed, "\\.$", ".0")).otherwise(text)
+    part = lambda i: F.regexp_extract(text, "^(-?)([0-9])\\.([0-9]+)E(-?[0-9]+)$", i)
+    digits = F.concat(part(2), F.regexp_replace(part(3), "^0$", ""))
+    power = part(4).try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(F.instr(text, "E") > 0, F.concat(
+        part(1), F.when(power < 0, small).otherwise(large))).otherwise(text)

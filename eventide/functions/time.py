@@ -28,6 +28,11 @@ def format_utc(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
 
 
+def whole_steps(number: Column, size: int) -> Column:
+    """``floor(number / size)`` in whole-number arithmetic, exact for every long."""
+    return F.call_function("div", number - F.pmod(number, F.lit(size)), F.lit(size))
+
+
 def window_bounds(ts: Column, size_seconds: float) -> tuple[Column, Column]:
     """Epoch-aligned tumbling window ``[start, end)`` holding ``ts``."""
     size_us = int(round(size_seconds * 1_000_000))

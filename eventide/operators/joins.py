@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.time import whole_steps, window_bounds
+
 
 def _micros(seconds: float) -> int:
     return int(round(seconds * 1_000_000))
@@ -37,8 +39,8 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str],
     lo, hi, b = _micros(lower_seconds), _micros(upper_seconds), _micros(bucket_seconds)
     lt = F.unix_micros(F.col(left_ts))
     l2 = left.withColumn("_bucket", F.explode(F.sequence(
-        F.floor((lt + lo) / b), F.floor((lt + hi) / b))))
-    r2 = right.withColumn("_bucket", F.floor(F.unix_micros(F.col(right_ts)) / b))
+        whole_steps(lt + lo, b), whole_steps(lt + hi, b))))
+    r2 = right.withColumn("_bucket", whole_steps(F.unix_micros(F.col(right_ts)), b))
     rt = F.unix_micros(r2[right_ts])
     lt2 = F.unix_micros(l2[left_ts])
     cond = [(l2[k] == r2[k]) for k in keys] + [l2["_bucket"] == r2["_bucket"]]
@@ -57,11 +59,8 @@ def window_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str
     An equi-join on ``keys`` plus the window start, which is returned as
     ``window_start``.
     """
-    size = _micros(size_seconds)
-    l2 = left.withColumn("window_start", F.timestamp_micros(
-        F.floor(F.unix_micros(F.col(left_ts)) / size) * size))
-    r2 = right.withColumn("window_start", F.timestamp_micros(
-        F.floor(F.unix_micros(F.col(right_ts)) / size) * size))
+    l2 = left.withColumn("window_start", window_bounds(F.col(left_ts), size_seconds)[0])
+    r2 = right.withColumn("window_start", window_bounds(F.col(right_ts), size_seconds)[0])
     cond = [(l2[k] == r2[k]) for k in keys] + [
         l2["window_start"] == r2["window_start"]]
     keep = [l2[k] for k in keys] + [l2["window_start"]]

@@ -78,23 +78,16 @@ def allowed_lateness(df: DataFrame, keys: list[str], order: str, ts: str,
     limit = F.unix_micros(F.col("window_end")) + _micros(lateness_seconds)
     d = d.where(F.col("frontier").isNull() |
                 (F.unix_micros(F.col("frontier")) < limit))
-    on_time = F.col("frontier").isNull() | (F.col("frontier") < F.col("window_end"))
-    d = d.withColumn("_on_time", on_time)
+    late = F.coalesce(F.col("frontier") >= F.col("window_end"), F.lit(False))
     group = [*keys, "window_end"]
-    base = d.groupBy(*group).agg(F.count_if("_on_time").alias("_base"))
-    firsts = base.where(F.col("_base") > 0).select(
-        *group, F.lit("first").alias("kind"), F.col("_base").alias("count"))
-    late = d.where(~F.col("_on_time"))
-    w = Window.partitionBy(*group).orderBy(order)
-    late = late.withColumn("_k", F.row_number().over(w)).select(*group, "_k")
-    right = base.select(*[F.col(c).alias(f"_r_{c}") for c in group], "_base")
-    late = late.join(right, [late[c].eqNullSafe(right[f"_r_{c}"]) for c in group], "inner")
-    updates = late.select(
-        *group,
-        F.when((F.col("_base") == 0) & (F.col("_k") == 1), "first")
-        .otherwise("update").alias("kind"),
-        (F.col("_base") + F.col("_k")).alias("count"))
-    return firsts.unionByName(updates)
+    # On-time rows come first, so a late row's number is the count it brings about.
+    counted = d.withColumn("_late", late).withColumn("_n", F.row_number().over(
+        Window.partitionBy(*group).orderBy("_late", order))).withColumn(
+        "_on_time", F.count_if(~F.col("_late")).over(Window.partitionBy(*group)))
+    return counted.where((F.col("_n") == 1) | F.col("_late")).select(
+        *group, F.when(F.col("_n") == 1, "first").otherwise("update").alias("kind"),
+        F.when(F.col("_late"), F.col("_n")).otherwise(F.col("_on_time")).cast("long")
+        .alias("count"))
 
 
 def event_timers(df: DataFrame, keys: list[str], ts: str, offset_seconds: float) -> DataFrame:

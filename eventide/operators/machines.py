@@ -47,6 +47,16 @@ class FailedLoginRuns(Machine):
         self.state["tail"] = tail[-2:]
         return out
 
+    def flush(self, watermark_us):
+        due = self.deadline()
+        if due is not None and due <= watermark_us:
+            self.state.clear()  # no later row can be near enough
+        return []
+
+    def deadline(self):
+        tail = self.state.get("tail")
+        return tail[-1][0] + self.within_us if tail else None
+
 
 class OrderTimeout(Machine):
     """A create waits for the order's next row; paid, broken or timeout."""
@@ -225,7 +235,10 @@ class Gate(Machine):
         return [(row["seq"], row["t"], row["temperature"])]
 
     def flush(self, watermark_us):
-        closes = self.state.get("closes", [])
-        if closes and max(closes) < watermark_us:
-            self.state["closes"] = [max(closes)]
+        due = self.deadline()
+        if due is not None and due <= watermark_us:
+            self.state.clear()  # shut for all later rows, like a gate never opened
         return []
+
+    def deadline(self):
+        return max(self.state.get("closes", []), default=None)

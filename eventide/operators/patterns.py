@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.time import whole_steps
 from eventide.operators.sequence import time_bucket_seconds
 
 
@@ -37,9 +38,9 @@ def with_halo(df: DataFrame, ts: str, within_seconds: float,
         raise ValueError("bucket must be at least as long as the match span")
     b, w = _micros(bucket_seconds), _micros(within_seconds)
     us = F.unix_micros(F.col(ts))
-    own = df.withColumn("_bk", F.floor(us / b)).withColumn("_halo", F.lit(False))
-    halo = (df.where(F.col(ts).isNotNull() & (us - F.floor(us / b) * b < w))
-            .withColumn("_bk", F.floor(us / b) - 1).withColumn("_halo", F.lit(True)))
+    own = df.withColumn("_bk", whole_steps(us, b)).withColumn("_halo", F.lit(False))
+    halo = (df.where(F.col(ts).isNotNull() & (F.pmod(us, F.lit(b)) < w))
+            .withColumn("_bk", whole_steps(us, b) - 1).withColumn("_halo", F.lit(True)))
     return own.unionByName(halo)
 
 

@@ -8,20 +8,25 @@ done in two levels:
 
 1. per ``(key, bucket)``: the bucket's aggregate (or its last row);
 2. per key over the small bucket table: the carry from all earlier buckets;
-3. the carry joins back and each ``(key, bucket)`` finishes its own scan.
+3. the carry enters its bucket as one extra row ahead of all others, and each
+   ``(key, bucket)`` finishes its own scan; the rows are shuffled once.
 
 Each task then holds one bucket of one key.  With no keys (a global running
 maximum such as the event-time frontier) the bucket table has a bounded
-number of rows, chosen by the caller, and is broadcast.
+number of rows, chosen by the caller, and is broadcast instead.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from eventide.functions.time import whole_steps
+
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -49,7 +54,7 @@ def position_bucket(df: DataFrame, order: str, target_rows: int | None = None,
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     buckets = max(1, min(max_buckets, math.ceil(n / target_rows)))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
+    return whole_steps(F.col(order).cast("long") - F.lit(lo), width)
 
 
 def time_bucket_seconds(df: DataFrame, ts: str, target_rows: int | None = None,
@@ -73,20 +78,20 @@ def time_bucket_seconds(df: DataFrame, ts: str, target_rows: int | None = None,
 def time_bucket(ts: str, width_seconds: float) -> Column:
     """Bucket of a timestamp column: whole ``width_seconds`` since the epoch."""
     width = int(round(width_seconds * 1_000_000))
-    return F.floor(F.unix_micros(F.col(ts)) / width).cast("long")
+    return whole_steps(F.unix_micros(F.col(ts)), width)
+
 
+def _scan(d: DataFrame, carried: DataFrame, keys: list[str], order: list[Column],
+          names: list[str]) -> tuple[DataFrame, WindowSpec]:
+    """Rows with each bucket's carry ahead of them, and the window to scan them in.
 
-def _join_back(df: DataFrame, carried: DataFrame, keys: list[str],
-               broadcast: bool) -> DataFrame:
-    right = carried
-    for k in keys:
-        right = right.withColumnRenamed(k, f"_r_{k}")
-    right = right.withColumnRenamed("_bk", "_r_bk")
-    if broadcast:
-        right = F.broadcast(right)
-    cond = [df[k].eqNullSafe(right[f"_r_{k}"]) for k in keys] + [df["_bk"] == right["_r_bk"]]
-    joined = df.join(right, cond, "left")
-    return joined.drop(*[f"_r_{k}" for k in keys], "_r_bk")
+    ``carried`` holds ``keys, _bk`` and the carry in ``names``.  Its rows have
+    ``_own`` false; the caller removes them after the scan.
+    """
+    first = carried.where(reduce(or_, [F.col(c).isNotNull() for c in names]))
+    rows = d.withColumn("_own", F.lit(True)).unionByName(
+        first.withColumn("_own", F.lit(False)), allowMissingColumns=True)
+    return rows, Window.partitionBy(*keys, "_bk").orderBy("_own", *order)
 
 
 def running_aggs(df: DataFrame, keys: list[str], order: list[Column],
@@ -98,37 +103,34 @@ def running_aggs(df: DataFrame, keys: list[str], order: list[Column],
 
     ``bucket`` must not decrease along ``order`` within a key.  Null values
     are skipped; a result is null while no non-null value was seen.  All
-    outputs share one bucket table, one join and one window.
+    outputs share one bucket table and one window.
     """
     d = df.withColumn("_bk", bucket)
-    names = list(specs)
-    for i, out in enumerate(names):
-        d = d.withColumn(f"_v{i}", specs[out][0])
-    per_bucket = d.groupBy(*keys, "_bk").agg(
-        *[_AGGS[specs[o][1]](f"_v{i}").alias(f"_b{i}") for i, o in enumerate(names)])
+    values = {f"_v{i}": spec for i, spec in enumerate(specs.values())}
+    d = d.withColumns({v: value for v, (value, _) in values.items()})
+    per_bucket = d.groupBy(*keys, "_bk").agg(*[_AGGS[op](v).alias(v)
+                                               for v, (_, op) in values.items()])
     before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(
         Window.unboundedPreceding, -1)
-    carried = per_bucket.select(
-        *keys, "_bk",
-        *[_AGGS[specs[o][1]](f"_b{i}").over(before).alias(f"_c{i}")
-          for i, o in enumerate(names)])
-    d = _join_back(d, carried, keys, broadcast=not keys)
-    inner_w = Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, 0 if inclusive else -1)
-    for i, out in enumerate(names):
-        op = specs[out][1]
-        carry, inner = F.col(f"_c{i}"), _AGGS[op](f"_v{i}").over(inner_w)
-        if op == "sum":
-            total = F.when(carry.isNull() & inner.isNull(), F.lit(None)).otherwise(
-                F.coalesce(carry, F.lit(0)) + F.coalesce(inner, F.lit(0)))
-        elif op == "max":
-            total = F.greatest(carry, inner)
-        else:
-            total = F.least(carry, inner)
-        d = d.withColumn(out, total)
-    drop = ["_bk"] + [f"_v{i}" for i in range(len(names))] + [
-        f"_c{i}" for i in range(len(names))]
-    return d.drop(*drop)
+    carried = per_bucket.select(*keys, "_bk", *[_AGGS[op](v).over(before).alias(v)
+                                                for v, (_, op) in values.items()])
+    last = 0 if inclusive else -1
+    if keys:
+        rows, scan = _scan(d, carried, keys, order, list(values))
+        scan = scan.rowsBetween(Window.unboundedPreceding, last)
+        rows = rows.withColumns({out: _AGGS[op](v).over(scan)
+                                 for out, (v, (_, op)) in zip(specs, values.items())})
+        return rows.where("_own").drop("_bk", "_own", *values)
+    right = carried.select(F.col("_bk").alias("_r_bk"),
+                           *[F.col(v).alias(f"_c{v}") for v in values])
+    d = d.join(F.broadcast(right), F.col("_bk") == F.col("_r_bk"), "left")
+    scan = Window.partitionBy("_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    for out, (v, (_, op)) in zip(specs, values.items()):
+        carry, inner = F.col(f"_c{v}"), _AGGS[op](v).over(scan)
+        join = {"max": F.greatest, "min": F.least,
+                "sum": lambda x, y: F.coalesce(x + y, x, y)}[op]
+        d = d.withColumn(out, join(carry, inner))
+    return d.drop("_bk", "_r_bk", *values, *[f"_c{v}" for v in values])
 
 
 def running_agg(df: DataFrame, keys: list[str], order: list[Column], value: Column,
@@ -140,18 +142,14 @@ def running_agg(df: DataFrame, keys: list[str], order: list[Column], value: Colu
 def previous_row(df: DataFrame, keys: list[str], order: list[Column],
                  cols: list[str], bucket: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<c>`` for each column: its value on the key's previous row."""
-    d = df.withColumn("_bk", bucket).withColumn("_ord", F.struct(*order))
-    rec = F.struct(*[F.col(c) for c in cols])
-    last = d.groupBy(*keys, "_bk").agg(F.max_by(rec, F.col("_ord")).alias("_last"))
-    w_b = Window.partitionBy(*keys).orderBy("_bk")
-    carried = last.select(*keys, "_bk", F.lag("_last").over(w_b).alias("_carry"))
-    d = _join_back(d, carried, keys, broadcast=not keys)
-    w_in = Window.partitionBy(*keys, "_bk").orderBy(*order)
-    prev = F.coalesce(F.lag(rec).over(w_in), F.col("_carry"))
-    d = d.withColumn("_prev", prev)
-    for c in cols:
-        d = d.withColumn(f"{prefix}{c}", F.col("_prev")[c])
-    return d.drop("_bk", "_ord", "_carry", "_prev")
+    d = df.withColumn("_bk", bucket).withColumn("_row", F.struct(*[F.col(c) for c in cols]))
+    last = d.groupBy(*keys, "_bk").agg(F.max_by("_row", F.struct(*order)).alias("_row"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bk")
+    carried = last.select(*keys, "_bk", F.lag("_row").over(by_bucket).alias("_row"))
+    rows, scan = _scan(d, carried, keys, order, ["_row"])
+    rows = rows.withColumn("_prev", F.lag("_row").over(scan)).where("_own")
+    return rows.withColumns({f"{prefix}{c}": F.col("_prev")[c] for c in cols}).drop(
+        "_bk", "_row", "_own", "_prev")
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[Column], out: str,

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.time import whole_steps, window_bounds
+
 
 def _micros(seconds: float) -> int:
     return int(round(seconds * 1_000_000))
@@ -50,7 +52,7 @@ def sliding_count(df: DataFrame, keys: list[str], ts: str, size_seconds: float,
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
     fan_out = size_us // slide_us
-    pane = F.floor(F.unix_micros(F.col(ts)) / slide_us)
+    pane = whole_steps(F.unix_micros(F.col(ts)), slide_us)
     panes = df.groupBy(*keys, pane.alias("_pane")).agg(F.count(F.lit(1)).alias("_n"))
     ends = panes.withColumn(
         "_end", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + fan_out)))
@@ -79,8 +81,6 @@ def window_apply(df: DataFrame, keys: list[str], ts: str, size_seconds: float,
     by the window length times the key's rate.  Prefer :func:`window_fold`
     whenever the result is an aggregate.
     """
-    size = _micros(size_seconds)
-    start = F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / size) * size)
-    return (df.withColumn("window_start", start)
-            .withColumn("window_end", F.timestamp_micros(F.unix_micros("window_start") + size))
+    start, end = window_bounds(F.col(ts), size_seconds)
+    return (df.withColumn("window_start", start).withColumn("window_end", end)
             .groupBy(*keys, "window_start").applyInPandas(fn, schema))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,13 +89,6 @@ def sensor_gate(spark: SparkSession, root: str) -> DataFrame:
     return out.select("seq", "sensor_id", "ts", "temperature")
 
 
-def latest_temperatures(r: DataFrame) -> DataFrame:
-    """Each sensor's temperature on its last-arrived (largest seq) non-null reading."""
-    return (r.where(F.col("temperature").isNotNull())
-            .groupBy("sensor_id")
-            .agg(F.max_by("temperature", "seq").alias("temperature")))
-
-
 def sensor_top2(spark: SparkSession, root: str) -> DataFrame:
     """Each sensor's two highest temperatures, equal values kept as two rows."""
     r = readings(spark, root).where(F.col("temperature").isNotNull())
@@ -211,12 +207,26 @@ def _tag_task(batch: pd.DataFrame, task: str) -> pd.DataFrame:
     return batch.assign(task=task)
 
 
-def sensor_task_map(spark: SparkSession, root: str) -> DataFrame:
-    """Each reading tagged with the name of the task that processed it."""
+def _log_start(task: str) -> str:
+    logging.getLogger(__name__).info("%s starts", task)
+    return task
+
+
+def _log_end(task: str) -> None:
+    logging.getLogger(__name__).info("%s ends", task)
+
+
+def sensor_task_map(spark: SparkSession, root: str, setup: Callable[[str], object] = _log_start,
+                    teardown: Callable[[object], None] = _log_end) -> DataFrame:
+    """Each reading tagged with the name of the task that processed it.
+
+    ``setup(task)`` runs once before a task's first row and ``teardown`` with
+    its result after the last one; by default they log the task.
+    """
     r = readings(spark, root)
     return map_with_task_context(
         r, "seq long, sensor_id string, ts timestamp, temperature double, task string",
-        _tag_task)
+        _tag_task, setup, teardown)
 
 
 def processing_time_stamp(spark: SparkSession, root: str) -> DataFrame:

@@ -42,23 +42,16 @@ def tick_window_late_output(spark: SparkSession, root: str,
                             late_sink: str | None = None) -> DataFrame:
     """Ten-second window counts of on-time lines; late lines to a side output.
 
-    When ``late_sink`` is given the late lines (line_no, key, ts) are
-    written there as Parquet.
+    The late lines (line_no, key, ts) are written as Parquet to ``late_sink``,
+    a new folder; by default one in the session's shared folder.
     """
     counts, late = window_late_split(tick_rows(spark, root), ["key"], "line_no",
                                      "ts", 10.0, 0.0)
-    if late_sink:
-        late.select("line_no", "key", "ts").write.mode("overwrite").parquet(late_sink)
+    late.select("line_no", "key", "ts").write.parquet(
+        late_sink or shared_dir(spark, "tick-late-lines"))
     return counts.select("key", "window_start", "window_end", "count")
 
 
-def tick_late_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The late side output of :func:`tick_window_late_output`."""
-    _, late = window_late_split(tick_rows(spark, root), ["key"], "line_no",
-                                "ts", 10.0, 0.0)
-    return late.select("line_no", "key", "ts")
-
-
 def tick_late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every valid line with a flag: its own time is already below the watermark."""
     flagged = route_late_rows(tick_rows(spark, root), "line_no", "ts", 0.0)

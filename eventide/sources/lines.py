@@ -125,16 +125,16 @@ def parse_key_time(lines: DataFrame, pos: str = "line_no", value: str = "value",
 def ingest(parsed: Parsed, out_dir: str) -> Parsed:
     """Write a parse once and read its two outputs back.
 
-    Every line goes to ``out_dir/lines`` partitioned by ``valid``; the typed
-    rows and the rejects (position and raw line) are then read from the
-    two partitions, so later steps never parse the text again.
+    Every line goes to the new folder ``out_dir/lines`` with its typed columns;
+    the raw text is kept for rejects only.  Later steps read the columns they
+    need and never parse the text again.
     """
     spark = parsed.flagged.sparkSession
-    parsed.flagged.write.mode("overwrite").partitionBy("valid").parquet(f"{out_dir}/lines")
-    lines = spark.read.parquet(f"{out_dir}/lines").withColumn(
-        "valid", F.col("valid").cast("boolean"))
     typed = parsed.rows.columns
     pos, value = parsed.rejects.columns
+    parsed.flagged.withColumn(value, F.when(~F.col("valid"), F.col(value))).write.parquet(
+        f"{out_dir}/lines")
+    lines = spark.read.parquet(f"{out_dir}/lines")
     return Parsed(lines.where(F.col("valid")).select(*typed),
                   lines.where(~F.col("valid")).select(pos, value),
                   lines)

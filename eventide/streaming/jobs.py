@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import WHITESPACE, split_tokens
-from eventide.sources.lines import parse_access_log, parse_behavior_lines, parse_key_time
+from eventide.sources.lines import (
+    Parsed, parse_access_log, parse_behavior_lines, parse_key_time,
+)
 from eventide.sources.tables import stream_table
 from eventide.sources.topics import subscribe
+from eventide.functions.time import whole_steps, window_bounds
+from eventide.operators.lateness import event_timers
 from eventide.operators.machines import (
     FailedLoginRuns, Gate, OrderTimeout, PaymentDeadline, Reconcile, RisingAlert,
 )
@@ -31,6 +35,12 @@ def _count(name: str):
     return F.count(F.lit(1)).alias(name)
 
 
+def _valid_rows(parsed: Parsed, out: str) -> DataFrame:
+    """The stream of valid rows; lines that do not parse go to ``out/rejects/data``."""
+    run_available(parsed.rejects, f"{out}/rejects")
+    return parsed.rows
+
+
 # ------------------------------------------------------------ ranked windows
 
 def hot_items_stream(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -47,7 +57,8 @@ def hot_items_stream(spark: SparkSession, root: str, out_dir: str | None = None,
         src = subscribe(spark, topic).withColumnRenamed("position", "line_no")
     else:
         src = stream_table(spark, root, "behavior_lines")
-    rows = parse_behavior_lines(src).rows.where(F.col("behavior") == "pv")
+    out_dir = work_dir(spark, "hot_items_stream", out_dir)
+    rows = _valid_rows(parse_behavior_lines(src), out_dir).where(F.col("behavior") == "pv")
     counts = window_aggregate(rows, ["item_id"], "ts", 3600.0, 0.0,
                               [_count("count")], slide=300.0)
     return run_ranked(spark, counts, "hot_items_stream", "item_id", 3,
@@ -56,7 +67,8 @@ def hot_items_stream(spark: SparkSession, root: str, out_dir: str | None = None,
 
 def hot_urls_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Top three URLs per minute sliding by five seconds, five seconds of disorder."""
-    log = parse_access_log(stream_table(spark, root, "access_log_lines")).rows
+    out_dir = work_dir(spark, "hot_urls_stream", out_dir)
+    log = _valid_rows(parse_access_log(stream_table(spark, root, "access_log_lines")), out_dir)
     counts = window_aggregate(log, ["url"], "ts", 60.0, 5.0, [_count("count")],
                               slide=5.0)
     return run_ranked(spark, counts, "hot_urls_stream", "url", 3,
@@ -96,7 +108,8 @@ def channel_counts_stream(spark: SparkSession, root: str,
 def tick_window_counts_stream(spark: SparkSession, root: str,
                               out_dir: str | None = None) -> DataFrame:
     """Ten-second counts per key over 'key seconds' lines, five seconds of disorder."""
-    ticks = parse_key_time(stream_table(spark, root, "tick_lines")).rows
+    out_dir = work_dir(spark, "tick_window_counts_stream", out_dir)
+    ticks = _valid_rows(parse_key_time(stream_table(spark, root, "tick_lines")), out_dir)
     agg = window_aggregate(ticks, ["key"], "ts", 10.0, 5.0, [_count("count")])
     return run_windowed(spark, agg, "tick_window_counts_stream",
                         ["key", "window_start", "window_end", "count"], out_dir)
@@ -148,16 +161,23 @@ def url_unique_clients_stream(spark: SparkSession, root: str,
 
 def browse_before_buy_of(stream: DataFrame, delay: str = "10 minutes",
                          lookback_seconds: int = 500) -> DataFrame:
-    """Stream-stream interval join; watermarks on both sides bound the join state."""
+    """Stream-stream interval join; watermarks on both sides bound the join state.
+
+    Both sides also join on time buckets as long as the lookback: a purchase
+    meets the views of its own bucket and the one before, so a busy user is
+    spread over many tasks.
+    """
+    bucket = lambda ts: whole_steps(F.unix_micros(ts), lookback_seconds * 1_000_000)
     buys = stream.where(F.col("behavior") == "buy").select(
         F.col("user_id").alias("b_user"), F.col("log_offset").alias("buy_offset"),
-        F.col("ts").alias("buy_ts"), F.col("item_id").alias("buy_item_id")
+        F.col("ts").alias("buy_ts"), F.col("item_id").alias("buy_item_id"),
+        F.explode(F.array(bucket("ts") - 1, bucket("ts"))).alias("b_bucket")
     ).withWatermark("buy_ts", delay)
     views = stream.where(F.col("behavior") == "pv").select(
         F.col("user_id").alias("v_user"), F.col("log_offset").alias("view_offset"),
-        F.col("ts").alias("view_ts"), F.col("item_id").alias("view_item_id")
+        F.col("ts").alias("view_ts"), F.col("item_id").alias("view_item_id"), bucket("ts").alias("v_bucket")
     ).withWatermark("view_ts", delay)
-    cond = F.expr(f"b_user = v_user AND view_ts >= buy_ts - INTERVAL {lookback_seconds} "
+    cond = F.expr(f"b_user = v_user AND b_bucket = v_bucket AND view_ts >= buy_ts - INTERVAL {lookback_seconds} "
                   f"SECONDS AND view_ts <= buy_ts")
     return buys.join(views, cond, "inner").select(
         F.col("b_user").alias("user_id"), "buy_offset", "view_offset", "buy_ts", "view_ts",
@@ -289,15 +309,15 @@ def tick_event_timer_stream(spark: SparkSession, root: str,
                             out_dir: str | None = None) -> DataFrame:
     """Event-time timers ten seconds after each tick, one per key and time.
 
-    Streaming de-duplication keeps the first of each (key, fire time) and
-    forgets it once the watermark passes.
+    The stream keeps no state: each micro-batch writes its distinct timers, and
+    timers set again in a later one are counted once when they are read.
     """
+    out = work_dir(spark, "tick_event_timer_stream", out_dir)
     ticks = parse_key_time(stream_table(spark, root, "tick_lines")).rows
-    timers = (ticks.select("key", F.timestamp_micros(F.unix_micros("ts") + 10_000_000)
-                           .alias("fire_ts"))
-              .withWatermark("fire_ts", "5 seconds")
-              .dropDuplicates(["key", "fire_ts"]))
-    return run_windowed(spark, timers, "tick_event_timer_stream", ["key", "fire_ts"], out_dir)
+    run_available(ticks.select("key", "ts"), out, foreach_batch=batch_folder_writer(
+        f"{out}/timers", lambda batch: event_timers(batch, ["key"], "ts", 10.0)))
+    return read_batches(spark, f"{out}/timers", "key string, fire_ts timestamp").drop(
+        "batch").distinct()
 
 
 def tick_late_rows_stream(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -360,12 +380,11 @@ def hot_categories_stream(spark: SparkSession, root: str,
 def window_join_of(creates: DataFrame, payments: DataFrame, size_seconds: float = 10.0,
                    delay: str = "1 minute") -> DataFrame:
     """Stream-stream equi-join on order id and tumbling window start."""
-    size = int(size_seconds * 1_000_000)
     left = creates.withWatermark("order_ts", delay).withColumn(
-        "l_start", F.timestamp_micros(F.floor(F.unix_micros("order_ts") / size) * size)
+        "l_start", window_bounds(F.col("order_ts"), size_seconds)[0]
     ).withColumnRenamed("order_id", "l_order")
     right = payments.withWatermark("payment_ts", delay).withColumn(
-        "r_start", F.timestamp_micros(F.floor(F.unix_micros("payment_ts") / size) * size))
+        "r_start", window_bounds(F.col("payment_ts"), size_seconds)[0])
     cond = F.expr(f"l_order = order_id AND l_start = r_start AND "
                   f"payment_ts >= order_ts - INTERVAL {int(size_seconds)} SECONDS AND "
                   f"payment_ts <= order_ts + INTERVAL {int(size_seconds)} SECONDS")
@@ -406,12 +425,11 @@ def allowed_lateness_of(rows: DataFrame, key: str, ts: str, order: str,
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    size = int(size_seconds * 1_000_000)
     slack_ms = int((lateness_seconds + size_seconds) * 1000)
     lateness = int(lateness_seconds * 1_000_000)
     declared = f"{int(delay_seconds * 1000) + slack_ms} milliseconds"
     prepared = (rows.withWatermark(ts, declared)
-                .withColumn("_end", F.floor(F.unix_micros(ts) / size) * size + size)
+                .withColumn("_end", F.unix_micros(window_bounds(F.col(ts), size_seconds)[1]))
                 .select(key, ts, "_end", order))
 
     def fire(group, batches, state):
