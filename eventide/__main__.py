@@ -5,7 +5,7 @@
         --master local[8] --partitions 8 --checkpoint-dir /shared/eventide
 
 A job is any function ``(spark, root)`` in :mod:`eventide.plans` or
-:mod:`eventide.streaming.jobs`; ``root`` holds the tables as
+:mod:`eventide.streaming`; ``root`` holds the tables as
 ``<name>.parquet``.
 """
 
@@ -18,10 +18,10 @@ from eventide.plans import (
     clickstream, connectors, logins, marketing, orders, sensors, text, ticks, weblog,
 )
 from eventide.session import build_session
-from eventide.streaming import jobs as streaming_jobs
+from eventide.streaming import jobs as streaming_jobs, replay
 
 MODULES = [clickstream, weblog, ticks, sensors, orders, logins, marketing, text,
-           connectors, streaming_jobs]
+           connectors, streaming_jobs, replay]
 
 
 def available_jobs() -> dict:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventide.operators.joins import interval_join
 from eventide.operators.ranking import ranking_report, top_n
 from eventide.operators.windows import sliding_count, tumbling_agg
-from eventide.sources.lines import ingest, parse_behavior_lines
+from eventide.sources.lines import ingest, lines_of, parse_behavior_lines
 from eventide.sources.tables import read_table
 from eventide.session import shared_dir
 
@@ -92,36 +92,36 @@ def hot_items_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_behavior(spark: SparkSession, root: str, out_dir: str | None = None,
-                  strict: bool = False) -> DataFrame:
-    """Typed clickstream rows from raw CSV lines.
+                  strict: bool = False, text: str | None = None) -> DataFrame:
+    """Typed clickstream rows from raw CSV lines of the table, or of a ``text`` file.
 
     Invalid lines go to the rejects output under ``out_dir`` (by default a
     fresh folder in the shared folder); ``strict`` fails on the first one.
     """
     out = out_dir or shared_dir(spark, "scan_behavior")
-    parsed = parse_behavior_lines(read_table(spark, root, "behavior_lines"), strict=strict)
+    parsed = parse_behavior_lines(lines_of(spark, root, "behavior_lines", text), strict=strict)
     return ingest(parsed, out).rows
 
 
 def hot_items_job(spark: SparkSession, root: str, out_dir: str | None = None,
-                  strict: bool = False) -> DataFrame:
+                  strict: bool = False, text: str | None = None) -> DataFrame:
     """The whole flagship job from text lines, writing its outputs.
 
-    The text is parsed once into ``lines`` (typed columns plus the raw line,
-    partitioned by ``valid``); ``rejects`` (invalid lines), ``ranked`` (top
-    three per window, read from the valid partition's three needed columns)
-    and ``report`` (one text block per window) follow under ``out_dir``.
+    The lines come from the table, or from the file or folder ``text``.  They
+    are parsed once into ``lines``; ``rejects`` (invalid lines), ``ranked`` (top
+    three per window, from the three columns needed) and ``report`` (one text
+    block per window) follow under ``out_dir``, a new folder.
     ``strict`` fails the job on the first invalid line instead.
     Returns the ranked table as written.
     """
     out = out_dir or shared_dir(spark, "hot_items_job")
-    parsed = parse_behavior_lines(read_table(spark, root, "behavior_lines"), strict=strict)
+    parsed = parse_behavior_lines(lines_of(spark, root, "behavior_lines", text), strict=strict)
     stored = ingest(parsed, out)
-    stored.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    stored.rejects.write.parquet(f"{out}/rejects")
     valid = stored.rows.select("item_id", "behavior", "ts")
-    hot_items_of(page_view_rows(valid)).write.mode("overwrite").parquet(f"{out}/ranked")
+    hot_items_of(page_view_rows(valid)).write.parquet(f"{out}/ranked")
     ranked = spark.read.parquet(f"{out}/ranked")
-    hot_items_report_of(ranked).write.mode("overwrite").parquet(f"{out}/report")
+    hot_items_report_of(ranked).write.parquet(f"{out}/report")
     return ranked
 
 

@@ -10,19 +10,21 @@ from eventide.operators.lateness import (
 )
 from eventide.operators.windows import tumbling_count
 from eventide.session import shared_dir
-from eventide.sources.lines import ingest, parse_key_time
+from eventide.sources.lines import ingest, lines_of, parse_key_time
 from eventide.sources.tables import read_table
 
 
 def scan_key_time(spark: SparkSession, root: str, out_dir: str | None = None,
-                  strict: bool = False) -> DataFrame:
+                  strict: bool = False, text: str | None = None) -> DataFrame:
     """Keyed timestamped rows from 'key seconds' lines; bad lines to the rejects output.
 
+    The lines come from the table, or from the file or folder ``text``.
+
     Parsed once into ``out_dir`` (by default a fresh shared folder);
     ``strict`` fails on the first invalid line instead.
     """
     out = out_dir or shared_dir(spark, "scan_key_time")
-    parsed = parse_key_time(read_table(spark, root, "tick_lines"), strict=strict)
+    parsed = parse_key_time(lines_of(spark, root, "tick_lines", text), strict=strict)
     return ingest(parsed, out).rows
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators.ranking import ranking_report, top_n
 from eventide.operators.windows import sliding_count, tumbling_agg
 from eventide.session import shared_dir
-from eventide.sources.lines import ingest, parse_access_log
+from eventide.sources.lines import ingest, lines_of, parse_access_log
 from eventide.sources.tables import read_table
 
 MINUTE = 60.0
@@ -16,14 +16,16 @@ FIVE_SECONDS = 5.0
 
 
 def scan_access_log(spark: SparkSession, root: str, out_dir: str | None = None,
-                    strict: bool = False) -> DataFrame:
-    """Typed access-log records; unparseable lines go to the rejects output.
+                    strict: bool = False, text: str | None = None) -> DataFrame:
+    """Typed access-log records of the table, or of a ``text`` file or folder.
+
+    Lines that do not parse go to the rejects output.
 
     Parsed once into ``out_dir`` (by default a fresh shared folder);
     ``strict`` fails on the first invalid line instead.
     """
     out = out_dir or shared_dir(spark, "scan_access_log")
-    parsed = parse_access_log(read_table(spark, root, "access_log_lines"), strict=strict)
+    parsed = parse_access_log(lines_of(spark, root, "access_log_lines", text), strict=strict)
     return ingest(parsed, out).rows
 
 

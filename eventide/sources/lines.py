@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_seconds_to_ts, parse_log_time
+from eventide.sources.tables import read_table
 
 # An optional minus sign and 1 to 18 ASCII digits: always fits a long.
 INTEGER_TEXT = "^-?[0-9]{1,18}\\z"
@@ -30,13 +31,21 @@ class Parsed(NamedTuple):
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """One row per line of a text file or folder: ``value``.
+    """One row per line of a text file or folder: ``line_no, value``.
 
-    Plain text carries no position, so callers that need arrival order read
-    a table with a position column instead.
+    Plain text carries no position.  In a batch ``line_no`` is a unique number
+    that ascends within a file but has gaps; a stream gives only ``value``.
+    Callers that need arrival order over several files read a table instead.
     """
-    reader = spark.readStream if streaming else spark.read
-    return reader.text(path)
+    if streaming:
+        return spark.readStream.text(path)
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"),
+                                        "value")
+
+
+def lines_of(spark: SparkSession, root: str, table: str, text: str | None) -> DataFrame:
+    """Lines of the text file or folder ``text``, or of a table when it is not given."""
+    return read_lines(spark, text) if text else read_table(spark, root, table)
 
 
 def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import WHITESPACE, split_tokens
+from eventide.operators.ranking import top_n
+from eventide.plans.sensors import low_temperature_outputs
 from eventide.sources.lines import (
     Parsed, parse_access_log, parse_behavior_lines, parse_key_time,
 )
@@ -536,6 +538,57 @@ def sensor_continuous_count_stream(spark: SparkSession, root: str,
     return updates.groupBy("id").agg(F.max_by("count", "batch").alias("count"))
 
 
+def sensor_low_temp_alerts_stream(spark: SparkSession, root: str,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Alerts on readings below freezing, as they arrive, however late.
+
+    Every reading goes to ``readings`` and every alert to ``alerts``, each under
+    its micro-batch's id.  Returns the alerts.
+    """
+    out = work_dir(spark, "sensor_low_temp_alerts_stream", out_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        readings, alerts = low_temperature_outputs(batch.persist())
+        readings.write.mode("overwrite").parquet(f"{out}/readings/batch={batch_id}")
+        alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
+        batch.unpersist()
+    run_available(stream_table(spark, root, "sensor_readings"), out, foreach_batch=write)
+    return read_batches(spark, f"{out}/alerts", "seq long, sensor_id string, ts timestamp, "
+                                                "temperature double, alert string").drop("batch")
+
+
+def sensor_top2_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each sensor's two highest temperatures, kept up to date by a log of changes.
+
+    A micro-batch's own top two meet those kept so far (``top``, two rows a
+    sensor).  What no longer holds is withdrawn in ``changes`` and what is new is
+    added.  Returns additions less withdrawals.
+    """
+    out = work_dir(spark, "sensor_top2_stream", out_dir)
+    columns = ["sensor_id", "temperature", "rank"]
+    schema = "sensor_id string, temperature double, rank long"
+
+    def best(rows: DataFrame) -> DataFrame:
+        return top_n(rows.select("sensor_id", "temperature"), ["sensor_id"],
+                     [F.desc("temperature")], 2)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session, here = batch.sparkSession, f"{out}/top/batch={batch_id}"
+        kept = (session.read.schema(schema).parquet(f"{out}/top/batch={batch_id - 1}")
+                if batch_id else session.createDataFrame([], schema))
+        best(best(batch).unionByName(kept)).write.mode("overwrite").parquet(here)
+        now = session.read.schema(schema).parquet(here)
+        changes = (now.withColumn("change", F.lit(1)).union(kept.withColumn("change", F.lit(-1)))
+                   .groupBy(*columns).agg(F.sum("change").alias("change")).where("change != 0"))
+        changes.select(*columns, (F.col("change") > 0).alias("is_add")).write.mode(
+            "overwrite").parquet(f"{out}/changes/batch={batch_id}")
+    readings = stream_table(spark, root, "sensor_readings")
+    run_available(readings.where(F.col("temperature").isNotNull()), out, foreach_batch=write)
+    log = read_batches(spark, f"{out}/changes", f"{schema}, is_add boolean")
+    return log.groupBy(*columns).agg(F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias(
+        "left")).where("left > 0").drop("left")
+
+
 def run_keyed(spark: SparkSession, stream: DataFrame, name: str,
               out_dir: str | None = None) -> DataFrame:
     """Run a keyed state-machine stream to the end of input; return its output."""

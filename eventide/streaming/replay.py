@@ -55,12 +55,23 @@ def _replay(spark: SparkSession, root: str, name: str, key: str, markers: dict[s
 
 def login_fail_stream(spark: SparkSession, root: str, out_dir: str | None = None,
                       finish: bool = True) -> DataFrame:
-    """Two failed logins of a user in a row within the time limit."""
+    """Three failed logins of a user in a row within five seconds."""
     end = {"seq": END_LONG, "user_id": END_LONG, "event_type": END_TEXT}
     return _replay(spark, root, "login_fail_stream", "user_id", {"login_events": end},
                    jobs.login_fail_stream_of, out_dir, finish)
 
 
+def login_fail_repeated_stream(spark: SparkSession, root: str, out_dir: str | None = None,
+                               finish: bool = True) -> DataFrame:
+    """Three failed logins of a user within five seconds, other events between them or not."""
+    def job(events: DataFrame) -> DataFrame:
+        return jobs.login_fail_stream_of(events.where(F.col("event_type") == "fail"))
+
+    end = {"seq": END_LONG, "user_id": END_LONG, "event_type": "fail"}
+    return _replay(spark, root, "login_fail_repeated_stream", "user_id", {"login_events": end},
+                   job, out_dir, finish)
+
+
 def order_timeout_stream(spark: SparkSession, root: str, out_dir: str | None = None,
                          finish: bool = True) -> DataFrame:
     """Orders paid in time, and orders whose time ran out."""

@@ -3,14 +3,16 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.operators.sequence import time_bucket_seconds
-from eventide.plans import logins, orders
-from eventide.streaming import replay
+from eventide.plans import clickstream, logins, orders, sensors
+from eventide.streaming import jobs, replay
 
 
 @pytest.mark.parametrize("table, key, stream, batch", [
     ("login_events", "user_id", replay.login_fail_stream, logins.login_fail_sequence),
+    ("login_events", "user_id", replay.login_fail_repeated_stream, logins.login_fail_repeated),
     ("order_events", "order_id", replay.order_timeout_stream, orders.order_timeout_pattern),
 ])
 def test_replay_in_parts_equals_batch(spark, sf001, tmp_path, table, key, stream, batch):
@@ -29,6 +31,36 @@ def test_replay_in_parts_equals_batch(spark, sf001, tmp_path, table, key, stream
     assert got.exceptAll(want).count() == 0
 
 
+@pytest.mark.parametrize("stream, batch", [
+    (jobs.sensor_low_temp_alerts_stream, sensors.sensor_low_temp_alerts),
+    (jobs.sensor_top2_stream, sensors.sensor_top2),
+])
+def test_reading_streams_equal_batch_across_batches_and_runs(spark, sf001, tmp_path, stream,
+                                                             batch):
+    rows = spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet")).limit(3000)
+    table, out = str(tmp_path / "sensor_readings.parquet"), str(tmp_path / "out")
+    spark.conf.set("eventide.stream.maxFilesPerTrigger", "1")
+    try:
+        for part in rows.randomSplit([1.0, 1.0], seed=3):
+            part.repartition(2).write.mode("append").parquet(table)
+            got = stream(spark, str(tmp_path), out)
+    finally:
+        spark.conf.unset("eventide.stream.maxFilesPerTrigger")
+    want = batch(spark, str(tmp_path)).select(got.columns)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+
+
+def test_ranking_from_a_text_file_equals_the_table(spark, sf001, tmp_path):
+    lines = spark.read.parquet(os.path.join(sf001, "behavior_lines.parquet"))
+    text = str(tmp_path / "lines")
+    # A line that holds a line break is no valid event, and would be two lines of text.
+    lines.where(~F.col("value").rlike("[\\r\\n]")).select("value").write.text(text)
+    got = clickstream.hot_items_job(spark, sf001, text=text)
+    want = clickstream.hot_items_job(spark, sf001)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
 def test_one_wrong_clock_leaves_bucket_width(spark):
     times = spark.range(10_000).selectExpr("timestamp_seconds(1700000000 + id) AS ts")
     wrong = times.union(spark.sql("SELECT timestamp_seconds(0) AS ts"))
