@@ -15,12 +15,12 @@ import argparse
 import inspect
 
 from eventide.plans import (
-    clickstream, connectors, logins, marketing, orders, sensors, text, ticks, weblog,
+    clickstream, connectors, logins, marketing, orders, sensors, text, ticks, watermarks, weblog,
 )
 from eventide.session import build_session
 from eventide.streaming import jobs as streaming_jobs, replay
 
-MODULES = [clickstream, weblog, ticks, sensors, orders, logins, marketing, text,
+MODULES = [clickstream, watermarks, weblog, ticks, sensors, orders, logins, marketing, text,
            connectors, streaming_jobs, replay]
 
 

@@ -15,6 +15,9 @@ from eventide.operators.ranking import ranking_report, top_n
 from eventide.operators.windows import sliding_count, tumbling_agg
 from eventide.sources.lines import ingest, lines_of, parse_behavior_lines
 from eventide.sources.tables import read_table
+from eventide.operators.sequence import (
+    previous_row, running_agg, time_bucket, time_bucket_seconds,
+)
 from eventide.session import shared_dir
 
 HOUR = 3600.0
@@ -240,6 +243,45 @@ def behavior_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
         "window_start", "window_end", "behavior", "count")
 
 
+def user_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each user: a row more than ``gap_seconds`` after the last starts a new one.
+
+    Sessions are numbered by running scans over time buckets, so a user with a
+    large share of all rows is spread over many tasks.
+    """
+    rows = read_table(spark, root, "user_behavior").select(
+        "user_id", "ts", "log_offset", "behavior", "item_id")
+    order = [F.col("ts"), F.col("log_offset")]
+    bucket = time_bucket("ts", time_bucket_seconds(rows, "ts"))
+    pause = F.unix_micros("ts") - F.unix_micros("prev_ts")
+    begins = F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)).cast("long")
+    numbered = running_agg(previous_row(rows, ["user_id"], order, ["ts"], bucket), ["user_id"],
+                           order, begins, "sum", "session", bucket)
+    view = F.col("behavior") == "pv"
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("actions"), F.count_if(view).alias("views"),
+        F.count_distinct(F.when(view, F.col("item_id"))).alias("items_viewed"),
+        F.count_if(F.col("behavior") == "buy").alias("purchases")).drop("session")
+
+
+USER_SESSIONS_SQL = """
+WITH r AS (
+  SELECT *, COALESCE(epoch_us(ts) - LAG(epoch_us(ts)) OVER w > 1800000000, true) AS begins
+  FROM user_behavior WINDOW w AS (PARTITION BY user_id ORDER BY ts, log_offset)
+), s AS (
+  SELECT *, SUM(begins::INT) OVER (PARTITION BY user_id ORDER BY ts, log_offset
+                                   ROWS UNBOUNDED PRECEDING) AS session FROM r
+)
+SELECT user_id, make_timestamp(epoch_us(MIN(ts))) AS session_start,
+       make_timestamp(epoch_us(MAX(ts))) AS session_end, COUNT(*) AS actions,
+       COUNT(*) FILTER (WHERE behavior = 'pv') AS views,
+       COUNT(DISTINCT item_id) FILTER (WHERE behavior = 'pv') AS items_viewed,
+       COUNT(*) FILTER (WHERE behavior = 'buy') AS purchases
+FROM s GROUP BY user_id, session
+"""
+
+
 def browse_before_buy_of(behavior: DataFrame, lookback: float = 500.0) -> DataFrame:
     buys = behavior.where(F.col("behavior") == "buy").select(
         "user_id", F.col("log_offset").alias("buy_offset"), F.col("ts").alias("buy_ts"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators.joins import window_join
 from eventide.operators.patterns import follow_within
 from eventide.operators.stateful import reconcile
+from eventide.session import shared_dir
 from eventide.sources.tables import read_table
 
 
@@ -81,6 +82,48 @@ def order_payment_window_join(spark: SparkSession, root: str) -> DataFrame:
                         "order_ts", "payment_ts")
 
 
+def order_settlement(spark: SparkSession, root: str,
+                     exceptions_dir: str | None = None) -> DataFrame:
+    """Whether each order's pay event and the provider's payment both exist.
+
+    Rows that differ only in ``seq`` are copies and count once.  Orders that are
+    neither settled nor unpaid are also written to ``exceptions_dir``, a new
+    folder; by default one in the session's shared folder.
+    """
+    once = lambda table: read_table(spark, root, table).drop("seq").distinct()
+    paid = (F.col("event_type") == "pay").cast("long")
+    lines = (once("order_events").select("order_id", F.lit(1).alias("events"),
+                                         F.coalesce(paid, F.lit(0)).alias("pay_events"),
+                                         F.lit(0).alias("payments"))
+             .unionByName(once("payment_events").select(
+                 "order_id", F.lit(0).alias("events"), F.lit(0).alias("pay_events"),
+                 F.lit(1).alias("payments"))))
+    totals = lines.groupBy("order_id").agg(*[F.sum(c).alias(c) for c in (
+        "events", "pay_events", "payments")])
+    pay, payment = F.col("pay_events") > 0, F.col("payments") > 0
+    status = (F.when(F.col("events") == 0, "unknown_order").when(pay & payment, "settled")
+              .when(pay, "missing_payment").when(payment, "missing_pay_event")
+              .otherwise("unpaid"))
+    result = totals.select("order_id", status.alias("status"), "pay_events", "payments")
+    result.where(~F.col("status").isin("settled", "unpaid")).write.parquet(
+        exceptions_dir or shared_dir(spark, "order-exceptions"))
+    return result
+
+
+ORDER_SETTLEMENT_SQL = """
+WITH e AS (
+  SELECT order_id, COUNT(*) FILTER (WHERE event_type = 'pay') AS p
+  FROM (SELECT DISTINCT * EXCLUDE (seq) FROM order_events) x GROUP BY order_id
+), m AS (
+  SELECT order_id, COUNT(*) AS n
+  FROM (SELECT DISTINCT * EXCLUDE (seq) FROM payment_events) y GROUP BY order_id
+)
+SELECT order_id, CASE WHEN p IS NULL THEN 'unknown_order' WHEN p > 0 AND n > 0 THEN 'settled'
+                      WHEN p > 0 THEN 'missing_payment' WHEN n > 0 THEN 'missing_pay_event'
+                      ELSE 'unpaid' END AS status,
+       COALESCE(p, 0) AS pay_events, COALESCE(n, 0) AS payments
+FROM e FULL JOIN m USING (order_id)
+"""
 ORDER_TIMEOUT_PATTERN_SQL = """
 WITH e AS (
   SELECT order_id, seq, event_type, ts,

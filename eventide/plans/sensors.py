@@ -6,13 +6,16 @@ import logging
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import register_string_hash
+from eventide.functions.time import window_bounds
 from eventide.operators.joins import gate_by_control
 from eventide.operators.ranking import top_n
-from eventide.operators.sequence import position_bucket, running_agg, running_count
+from eventide.operators.sequence import (
+    position_bucket, previous_row, running_agg, running_count, time_bucket, time_bucket_seconds,
+)
 from eventide.operators.stateful import retract_changelog, rising_alert
 from eventide.operators.transforms import (
     map_with_task_context, side_outputs, with_processing_time,
@@ -81,6 +84,33 @@ def sensor_rising_alert(spark: SparkSession, root: str) -> DataFrame:
     return rising_alert(readings(spark, root), "sensor_id", "ts", "seq", "temperature", 1.0)
 
 
+def sensor_rising_alert_report(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts and the longest rising run of each sensor and hour, to tune the alert.
+
+    A run goes from the first rise after a fall to the last reading before the
+    next fall, and counts whole in the hour in which it starts.
+    """
+    r = readings(spark, root).where(F.col("temperature").isNotNull())
+    order = [F.col("ts"), F.col("seq")]
+    bucket = time_bucket("ts", time_bucket_seconds(r, "ts"))
+    before = F.col("prev_temperature")
+    steps = running_agg(previous_row(r, ["sensor_id"], order, ["temperature"], bucket),
+                        ["sensor_id"], order, (F.col("temperature") < before).cast("long"),
+                        "sum", "falls", bucket)
+    runs = steps.groupBy("sensor_id", F.coalesce("falls", F.lit(0)).alias("falls")).agg(
+        F.min(F.when(F.col("temperature") > before, F.col("ts"))).alias("start"),
+        F.max("ts").alias("end")).where(F.col("start").isNotNull())
+
+    def part(rows: DataFrame, ts: str, alerts: int, seconds: Column) -> DataFrame:
+        return rows.select("sensor_id", window_bounds(F.col(ts), 3600.0)[0].alias("hour_start"),
+                           F.lit(alerts).cast("long").alias("alerts"), seconds.alias("run"))
+    length = (F.unix_micros("end") - F.unix_micros("start")) / 1_000_000
+    parts = (part(r, "ts", 0, F.lit(0.0)).union(part(runs, "start", 0, length))
+             .union(part(sensor_rising_alert(spark, root), "alert_ts", 1, F.lit(0.0))))
+    return parts.groupBy("sensor_id", "hour_start").agg(
+        F.sum("alerts").alias("alerts"), F.max("run").alias("longest_run_seconds"))
+
+
 def sensor_gate(spark: SparkSession, root: str) -> DataFrame:
     """Readings that arrive while a control command holds their gate open."""
     commands = read_table(spark, root, "gate_commands")

@@ -110,3 +110,28 @@ def test_idle_keys_leave_the_state():
     assert gate.step(reading)
     gate.flush(1_000_000)
     assert not gate.state and not gate.step({**reading, "t": 1_000_001})
+
+
+def test_rising_report_equals_a_walk_over_all_readings(spark, sf001):
+    readings = spark.read.parquet(f"{sf001}/sensor_readings.parquet").where(
+        "temperature IS NOT NULL").selectExpr(
+        "sensor_id", "unix_micros(ts) AS t", "temperature AS v").orderBy(
+        "sensor_id", "ts", "seq").collect()
+    longest, previous, start = {}, None, None
+    for r in readings:
+        if previous is None or previous.sensor_id != r.sensor_id or r.v < previous.v:
+            start = None
+        elif r.v > previous.v and start is None:
+            start = r.t
+        longest.setdefault((r.sensor_id, r.t // 3_600_000_000), 0.0)
+        if start is not None:
+            hour = (r.sensor_id, start // 3_600_000_000)
+            longest[hour] = max(longest[hour], (r.t - start) / 1_000_000)
+        previous = r
+    report = sensors.sensor_rising_alert_report(spark, sf001).selectExpr(
+        "sensor_id", "unix_micros(hour_start) div 3600000000 AS hour", "alerts",
+        "longest_run_seconds AS run").collect()
+    got = {(r.sensor_id, r.hour): r.run for r in report}
+    assert {hour: got.pop(hour) for hour in longest} == longest
+    assert not any(got.values())  # hours that hold only an alert
+    assert sum(r.alerts for r in report) == sensors.sensor_rising_alert(spark, sf001).count()
