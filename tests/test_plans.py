@@ -35,6 +35,14 @@ def test_keyed_scans_partition_by_key_and_bucket(spark, sf001):
     p = plan(sensors.sensor_running_max(spark, sf001))
     assert "_bk" in p
     assert "Window [max" in p
+    assert "Join" not in p  # the carry comes as a row, so rows are shuffled once
+
+
+def test_allowed_lateness_reads_the_text_twice(spark, sf001):
+    from eventide.plans import ticks
+
+    p = plan(ticks.tick_allowed_lateness(spark, sf001))
+    assert p.count("FileScan") == 2  # the frontier's bucket table, and the rows
 
 
 def test_interval_join_uses_time_bucket_key(spark, sf001):
