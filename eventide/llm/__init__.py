@@ -14,4 +14,7 @@ small job ``(spark, root) -> DataFrame`` that applies it to one table under
 * :mod:`~eventide.llm.licenses` -- license notices inside texts
 * :mod:`~eventide.llm.archive` -- compressed, seekable web archives
 * :mod:`~eventide.llm.packing` -- sequences packed into several capacities
+* :mod:`~eventide.llm.manifest` -- a digest of a dataset, with proofs for single rows
+* :mod:`~eventide.llm.importance` -- a sample that resembles a target set
+* :mod:`~eventide.llm.contamination` -- test items repeated inside documents
 """

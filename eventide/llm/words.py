@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 BLANKS = b" \t\n\x0b\x0c\r"
 #: Bytes of text handled at once; a longer single text forms a block alone.
 BLOCK_BYTES = 1 << 19
+#: For ``bytes.translate``: A-Z in lower case, and all ASCII but letters and digits a space.
+PLAIN = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in bytes(range(256)).lower())
 _HASH_BYTES = 1 << 16
 _IN_WORD = np.ones(256, np.int8)
 _IN_WORD[list(BLANKS)] = 0
