@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from eventide.llm.vocabulary import load_vocabulary
-from eventide.llm.words import mix, span_hashes
+from eventide.llm.words import mix
 
 _NONE = np.iinfo(np.int64).max
 _SLOTS_LOG2 = 19
@@ -76,22 +76,27 @@ def _find(merges: Merges, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return slot
 
 
-def merge_words(words: list[str], merges: Merges, seed: int = 0, dropout: float = 0.0) -> tuple[np.ndarray, ...]:
+def skipped(keys: np.ndarray, merge: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether dropout skips each merge in the word with the given key."""
+    return mix(keys + merge.astype(np.uint64)) >> np.uint64(32) < dropout * 2**32
+
+
+def merge_words(words: list[str], merges: Merges, keys: np.ndarray | None = None,
+                dropout: float = 0.0, log: list | None = None) -> tuple[np.ndarray, ...]:
     """Merge each word's pairs, lowest rank first and leftmost among equals.
 
-    With ``dropout``, a merge that comes up is skipped when a hash of the seed,
-    the word and the merge's place falls below it; it comes up again only if
-    one of its sides changes.  Returns the words' numbers in some order, how
-    many symbols each has, and for all these symbols their codes and first
-    characters (counted over all words).
+    With ``dropout``, a merge that comes up is skipped when a hash of the word's
+    key, the merge's place and its two symbols falls below it; it comes up
+    again only if one of its sides changes.  Returns the words' numbers in some
+    order, how many symbols each has, and for all these symbols their codes and
+    first characters (counted over all words).  ``log`` takes the word and the
+    merge, as :func:`skipped` knows it, of all merges.
     """
     chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     symbol = merges.of_char[chars]
     size = np.fromiter(map(len, words), np.int64, len(words))
     word, char = np.arange(len(words)), np.arange(len(symbol))
     first = np.cumsum(size) - size
-    if dropout:
-        keys = mix(span_hashes(chars.astype(np.uint64), first, first + size) + np.uint64(seed))
     entry = _find(merges, symbol, np.append(symbol[1:], 0))
     rank = merges.ranks[entry]
     rank[first + size - 1] = _NONE  # no pairs across words
@@ -106,10 +111,12 @@ def merge_words(words: list[str], merges: Merges, seed: int = 0, dropout: float
             done.append((word[~going], size[~going], symbol[ended], char[ended]))
         place, keep = best[going] % len(symbol), np.repeat(going, size)
         merging = np.ones(len(place), bool)
+        if dropout or log is not None:
+            merge = (char[place] - first[word[going]] << 32) + entry[place]
+            if log is not None:
+                log.append((word[going], merge))
         if dropout:
-            where = (char[place] - first[word[going]] << 20) + char[place + 1] - char[place]
-            draw = mix(keys[word[going]] + where.astype(np.uint64)) >> np.uint64(32)
-            merging = draw >= dropout * 2**32
+            merging = ~skipped(keys[word[going]], merge, dropout)
             rank[place[~merging]] = _NONE
             place = place[merging]
         symbol[place] = merges.merged[entry[place]]

@@ -10,8 +10,8 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from eventide.llm import archive, language, licenses, near_duplicates, packing, passages, pieces
-from eventide.llm import quality, token_counts, vector_search
+from eventide.llm import archive, language, licenses, merging, near_duplicates, packing, passages
+from eventide.llm import pieces, quality, token_counts, vector_search
 from eventide.llm.vocabulary import default_model
 
 rng = random.Random(5)
@@ -88,12 +88,54 @@ def test_token_counts_equal_library(docs):
 
 
 def test_pieces_decode_to_the_text_and_vary_with_the_seed(docs):
-    made = [pieces.with_decoded(pieces.with_pieces(docs, "doc_id", seed=s)).collect() for s in (1, 2)]
-    assert all(r.decoded == (r.text or "") for rows in made for r in rows)
-    ids = [{r.doc_id: r.piece_ids for r in rows} for rows in made]
+    made = [pieces.with_decoded(pieces.with_pieces(docs, "doc_id", seed=s), "pieces.ids").collect()
+            for s in (1, 2)]
+    assert all(r.decoded == (r.text or "") and r.pieces.lossless for rows in made for r in rows)
+    ids = [{r.doc_id: r.pieces.ids for r in rows} for rows in made]
     assert ids[0][15] != ids[1][15]
 
 
+def test_pieces_without_dropout_are_those_of_the_library(docs):
+    model = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    for r in pieces.with_pieces(docs, "doc_id", dropout=0.0).where("not contains(text, '▁')").collect():
+        assert r.pieces.ids == model.encode(r.text or "")
+
+
+def walk_agenda(word, key, dropout, path):
+    """One word's pieces, merge by merge: always the best pair that was not skipped."""
+    vocabulary, table = pieces.load_vocabulary(path), merging.load_merges(path)
+    parts, skips = [(c, i) for i, c in enumerate(word)], set()
+    while True:
+        able = [(vocabulary.ranks[a + b], at, i, a, b) for i, ((a, at), (b, _)) in
+                enumerate(zip(parts, parts[1:])) if a + b in vocabulary.ranks and (at, a, b) not in skips]
+        if not able:
+            return [vocabulary.ids[p] for p, _ in parts]
+        _, at, i, a, b = min(able)
+        pair = merging._find(table, *(np.array([np.flatnonzero(table.piece == vocabulary.ids[x])[0]])
+                                      for x in (a, b)))
+        if pieces.skipped(key, (at << 32) + pair, dropout)[0]:
+            skips.add((at, a, b))
+        else:
+            parts[i:i + 2] = [(a + b, at)]
+
+
+def test_every_occurrence_of_a_word_draws_its_own_merges():
+    path, keys = default_model(), np.arange(9, 10, dtype=np.uint64)
+    ids, offsets = pieces.encode([b" ".join([b"international"] * 300)], keys, path, 0.2)
+    text = b"".join(pieces.load_vocabulary(path).spelled[i] for i in ids)
+    assert text.split() == [b"international"] * 300
+    seen, spelled = Counter(), []
+    for i in ids.tolist():
+        if pieces.load_vocabulary(path).spelled[i].startswith(b" ") and spelled:
+            seen[tuple(spelled)] += 1
+            spelled = []
+        spelled.append(i)
+    assert len(seen) > 20 and seen.most_common(1)[0][1] < 200
+    key = pieces.mix(pieces.mix(keys) + np.arange(300, dtype=np.uint64))
+    want = [i for k in key for i in walk_agenda(" international", k[None], 0.2, path)]
+    assert ids.tolist() == want
+
+
 def test_quality_counts_and_verdicts(docs):
     got = {r.doc_id: r for r in quality.with_quality(docs).collect()}
     for i, text, *_ in ROWS:
