@@ -1,11 +1,11 @@
-"""Per-key state machines shared by the batch and streaming drivers.
+"""Per-key state machines for tables and streams.
 
 A machine sees one key's rows in event-time order through ``step`` and is
 told through ``flush`` that no row at or before a time can still arrive.
-The batch driver (:mod:`eventide.operators.stateful`) feeds sorted segments
-and flushes once at the end; the streaming driver
-(:mod:`eventide.streaming.keyed`) feeds rows as the watermark releases them.
-State is a JSON-compatible dict so a stream can keep it in its checkpoint.
+:mod:`eventide.operators.stateful` feeds it sorted rows and flushes once at the
+end; on a stream, :mod:`eventide.streaming.ordered` feeds the rows that no
+earlier one can precede any more, and keeps the state, a dict that fits into
+JSON, in between.
 """
 
 from __future__ import annotations
@@ -33,61 +33,6 @@ class Machine:
         return None
 
 
-class FailedLoginRuns(Machine):
-    """Three adjacent failures spanning under ``within``; keeps the last two rows."""
-    within_us = 5_000_000
-
-    def step(self, row):
-        tail = self.state.get("tail", []) + [
-            [row["t"], row["seq"], row["ip"], row["event_type"] == "fail"]]
-        tail = tail[-3:]
-        out = []
-        if len(tail) == 3 and all(r[3] for r in tail) and tail[2][0] - tail[0][0] < self.within_us:
-            out.append((tail[0][1], tail[0][2], tail[1][2], tail[2][2], tail[0][0], tail[2][0]))
-        self.state["tail"] = tail[-2:]
-        return out
-
-    def flush(self, watermark_us):
-        due = self.deadline()
-        if due is not None and due <= watermark_us:
-            self.state.clear()  # no later row can be near enough
-        return []
-
-    def deadline(self):
-        tail = self.state.get("tail")
-        return tail[-1][0] + self.within_us if tail else None
-
-
-class OrderTimeout(Machine):
-    """A create waits for the order's next row; paid, broken or timeout."""
-    within_us = 5_000_000
-
-    def step(self, row):
-        out = []
-        pending = self.state.get("pending")
-        if pending is not None:
-            if row["t"] - pending[0] < self.within_us:
-                out.append((pending[1], "paid" if row["event_type"] == "pay" else "broken",
-                            row["t"]))
-            else:
-                out.append((pending[1], "timeout", pending[0] + self.within_us))
-            self.state.pop("pending")
-        if row["event_type"] == "create":
-            self.state["pending"] = [row["t"], row["seq"]]
-        return out
-
-    def flush(self, watermark_us):
-        pending = self.state.get("pending")
-        if pending is not None and pending[0] + self.within_us <= watermark_us:
-            self.state.pop("pending")
-            return [(pending[1], "timeout", pending[0] + self.within_us)]
-        return []
-
-    def deadline(self):
-        pending = self.state.get("pending")
-        return None if pending is None else pending[0] + self.within_us
-
-
 class RisingAlert(Machine):
     """Previous value and at most one armed deadline per sensor."""
     duration_us = 1_000_000
@@ -160,85 +105,3 @@ class Reconcile(Machine):
         queues = self.state.get("q", [[], []])
         heads = [q[0][0] + self.tolerance_us for q in queues if q]
         return min(heads) if heads else None
-
-
-class PaymentDeadline(Machine):
-    """Paid at the first payment; unpaid when no payment by first create + deadline.
-
-    State is kept ``retention_us`` past the key's last row so a second
-    payment does not report ``paid`` again, then dropped.
-    """
-    deadline_us = 15_000_000
-    retention_us = 3_600_000_000
-
-    def step(self, row):
-        out = []
-        st = self.state
-        self._expire_deadline(row["t"] - 1, out)
-        st["last"] = row["t"]
-        if row["event_type"] == "pay":
-            if not st.get("paid"):
-                out.append(("paid", row["t"]))
-                st["paid"] = True
-                st["first_pay"] = row["t"]
-            if st.get("create") is not None and row["t"] <= st["create"] + self.deadline_us:
-                st["settled"] = True
-        elif row["event_type"] == "create" and st.get("create") is None:
-            st["create"] = row["t"]
-            first_pay = st.get("first_pay")
-            if first_pay is not None and first_pay <= row["t"] + self.deadline_us:
-                st["settled"] = True
-        return out
-
-    def _expire_deadline(self, now, out):
-        st = self.state
-        if st.get("create") is not None and not st.get("settled"):
-            due = st["create"] + self.deadline_us
-            if due <= now:
-                out.append(("unpaid", due))
-                st["settled"] = True
-
-    def flush(self, watermark_us):
-        out = []
-        self._expire_deadline(watermark_us, out)
-        last = self.state.get("last")
-        pending = self.state.get("create") is not None and not self.state.get("settled")
-        if last is not None and not pending and last + self.retention_us <= watermark_us:
-            self.state.clear()
-        return out
-
-    def deadline(self):
-        st = self.state
-        if st.get("create") is not None and not st.get("settled"):
-            return st["create"] + self.deadline_us
-        return st["last"] + self.retention_us if "last" in st else None
-
-
-class Gate(Machine):
-    """A key's gate: commands (``_kind`` 0) open it and schedule a close;
-    readings (``_kind`` 1) pass while it is open.  Any close shuts it."""
-
-    def step(self, row):
-        st = self.state
-        if row["_kind"] == 0:
-            st["open"] = row["t"]
-            closes = [x for x in st.get("closes", []) if x >= row["t"]]
-            closes.append(row["t"] + int(row["duration_ms"]) * 1000)
-            st["closes"] = sorted(closes)
-            return []
-        opened = st.get("open")
-        if opened is None:
-            return []
-        shut = [x for x in st.get("closes", []) if opened <= x < row["t"]]
-        if shut:
-            return []
-        return [(row["seq"], row["t"], row["temperature"])]
-
-    def flush(self, watermark_us):
-        due = self.deadline()
-        if due is not None and due <= watermark_us:
-            self.state.clear()  # shut for all later rows, like a gate never opened
-        return []
-
-    def deadline(self):
-        return max(self.state.get("closes", []), default=None)

@@ -13,6 +13,7 @@ hash-partitioned, sorted segments in one ``mapInPandas`` pass.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -90,6 +91,43 @@ def keyed_process(df: DataFrame, key: str, ts: str, order: list[str], fields: li
     return run_segments(prepared, key, order, fields, machine, output_schema)
 
 
+def resumable_process(df: DataFrame, key: str, ts: str, order: list[str], fields: list[str],
+                      machine: type[Machine], output_schema: str, until: int) -> DataFrame:
+    """:func:`keyed_process` up to the time ``until``, to go on from later.
+
+    Machines are flushed at ``until``, in microseconds.  Adds ``_state``: it is
+    null in results, and rows that hold it are the states of keys that are not
+    done.  Such rows, given again ahead of a key's later ones, continue it.
+    """
+    names = [f.split()[0] for f in output_schema.split(",")] + ["_state"]
+    inner = list(dict.fromkeys([*order, *fields]))
+    rows = (df.select(key, "_state", F.unix_micros(ts).alias("_t"), *(c for c in inner if c != ts))
+            .repartition(key).sortWithinPartitions(key, F.col("_state").isNull(), "_t", *order))
+
+    def end(current: object, m: Machine) -> Iterator[tuple]:
+        yield from ((current, *o, None) for o in m.flush(until))
+        if m.state:
+            yield (current, *[None] * (len(names) - 2), json.dumps(m.state))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, m = None, None
+        for pdf in batches:
+            out = []
+            for row in pdf.astype(object).where(pdf.notna(), None).to_dict("records"):
+                if m is None or row[key] != current:
+                    if m is not None:
+                        out.extend(end(current, m))
+                    current, m = row[key], machine()
+                if row["_state"]:
+                    m.state = json.loads(row["_state"])
+                else:
+                    out.extend((current, *o, None) for o in m.step(row | {"t": int(row["_t"])}))
+            yield pd.DataFrame(out, columns=names)
+        if m is not None:
+            yield pd.DataFrame(end(current, m), columns=names)
+    return rows.mapInPandas(run, f"{output_schema}, _state string")
+
+
 def co_process(left: DataFrame, right: DataFrame, key: str, ts: str, order: list[str],
                fields: list[str], machine: type[Machine], output_schema: str,
                segment: str | None = None) -> DataFrame:

@@ -23,10 +23,8 @@ from eventide.sources.tables import stream_table
 from eventide.sources.topics import subscribe
 from eventide.functions.time import whole_steps, window_bounds
 from eventide.operators.lateness import event_timers
-from eventide.operators.machines import (
-    FailedLoginRuns, Gate, OrderTimeout, PaymentDeadline, Reconcile, RisingAlert,
-)
-from eventide.streaming.keyed import keyed_stream
+from eventide.operators.sequence import position_bucket, running_count
+from eventide.operators.stateful import retract_changelog
 from eventide.streaming.runner import (
     batch_folder_writer, read_batches, run_available, work_dir,
 )
@@ -232,80 +230,7 @@ def behavior_topic_ingest(spark: SparkSession, root: str, out_dir: str | None =
                         "behavior string, ts timestamp").drop("batch")
 
 
-# ------------------------------------------------------------ keyed state machines
-
-def _micros_to_ts(df: DataFrame, cols: list[str]) -> DataFrame:
-    for c in cols:
-        df = df.withColumn(c, F.timestamp_micros(F.col(c)))
-    return df
-
-
-def login_fail_stream_of(events: DataFrame, delay_seconds: float = 30.0) -> DataFrame:
-    """Three adjacent failed logins within five seconds, per user, on a stream."""
-    out = keyed_stream(events, "user_id", "ts", ["seq"], ["seq", "ip", "event_type"],
-                       FailedLoginRuns,
-                       "user_id long, first_seq long, ip1 string, ip2 string, ip3 string, "
-                       "first_ts long, last_ts long", delay_seconds)
-    return _micros_to_ts(out, ["first_ts", "last_ts"])
-
-
-def order_timeout_stream_of(events: DataFrame, delay_seconds: float = 60.0) -> DataFrame:
-    """Create directly followed by pay within five seconds, with deadline timers."""
-    out = keyed_stream(events, "order_id", "ts", ["seq"], ["seq", "event_type"],
-                       OrderTimeout, "order_id long, create_seq long, status string, ts long",
-                       delay_seconds)
-    return _micros_to_ts(out, ["ts"])
-
-
-def sensor_rising_alert_stream_of(readings: DataFrame,
-                                  delay_seconds: float = 60.0) -> DataFrame:
-    """Rising-temperature alerts with one event-time timer per sensor."""
-    out = keyed_stream(readings, "sensor_id", "ts", ["seq"], ["seq", "temperature"],
-                       RisingAlert,
-                       "sensor_id string, alert_ts long, last_temperature double",
-                       delay_seconds)
-    return _micros_to_ts(out, ["alert_ts"])
-
-
-def order_payment_reconcile_stream_of(pays: DataFrame, payments: DataFrame,
-                                      delay_seconds: float = 60.0) -> DataFrame:
-    """Reconcile order pay events with provider payments on two streams."""
-    delay = f"{int(delay_seconds * 1000)} milliseconds"
-    left = pays.select("order_id", "ts", "seq", F.lit(0).alias("_side")).withWatermark(
-        "ts", delay)
-    right = payments.select("order_id", "ts", "seq", F.lit(1).alias("_side")).withWatermark(
-        "ts", delay)
-    out = keyed_stream(left.unionByName(right), "order_id", "ts", ["_side", "seq"],
-                       ["_side", "seq"], Reconcile,
-                       "order_id long, status string, order_seq long, payment_seq long, "
-                       "ts long", None)
-    return _micros_to_ts(out, ["ts"])
-
-
-def order_payment_deadline_stream_of(events: DataFrame,
-                                     delay_seconds: float = 60.0) -> DataFrame:
-    """Paid at the first payment, unpaid after fifteen seconds; state retained one hour."""
-    out = keyed_stream(events, "order_id", "ts", ["seq"], ["seq", "event_type"],
-                       PaymentDeadline, "order_id long, status string, ts long",
-                       delay_seconds)
-    return _micros_to_ts(out, ["ts"])
-
-
-def sensor_gate_stream_of(readings: DataFrame, commands: DataFrame,
-                          delay_seconds: float = 60.0) -> DataFrame:
-    """Readings passed while a command holds their gate open, on two streams."""
-    delay = f"{int(delay_seconds * 1000)} milliseconds"
-    cmds = commands.where(F.col("duration_ms") > 0).select(
-        "sensor_id", "ts", "seq", F.lit(0).alias("_kind"), "duration_ms",
-        F.lit(None).cast("double").alias("temperature")).withWatermark("ts", delay)
-    data = readings.select("sensor_id", "ts", "seq", F.lit(1).alias("_kind"),
-                           F.lit(None).cast("long").alias("duration_ms"),
-                           "temperature").withWatermark("ts", delay)
-    out = keyed_stream(cmds.unionByName(data), "sensor_id", "ts", ["_kind", "seq"],
-                       ["_kind", "seq", "duration_ms", "temperature"], Gate,
-                       "sensor_id string, seq long, ts long, temperature double", None)
-    return _micros_to_ts(out, ["ts"]).select("seq", "sensor_id", "ts", "temperature")
-
+# ------------------------------------------------------------------- timers
 
 def tick_event_timer_stream(spark: SparkSession, root: str,
                             out_dir: str | None = None) -> DataFrame:
@@ -479,45 +404,33 @@ def tick_allowed_lateness_stream(spark: SparkSession, root: str,
     return spark.read.parquet(f"{out}/data")
 
 
-def count_changelog_of(readings: DataFrame, key: str = "sensor_id",
-                       order: str = "seq") -> DataFrame:
-    """Retract/add changelog of a running count per key, in arrival order.
-
-    Each micro-batch's rows of a key are counted in ``order`` from the count
-    kept in state: the first row adds 1; each later row retracts ``c - 1``
-    and adds ``c``.  Nothing waits for the watermark: arrival order is the
-    order of the changes.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    def changes(group, batches, state):
-        n = int(state.get[0]) if state.exists else 0
-        # Only the key's arrival positions in this micro-batch are held, as
-        # one sorted array, so changes follow arrival order across chunks.
-        positions = sorted(v for pdf in batches for v in pdf[order].tolist())
-        out = []
-        for s in positions:
-            n += 1
-            if n > 1:
-                out.append((group[0], s, False, n - 1))
-            out.append((group[0], s, True, n))
-        state.update((n,))
-        if out:
-            yield pd.DataFrame(out, columns=[key, order, "is_add", "count"])
-
-    return (readings.select(key, order)
-            .groupBy(key).applyInPandasWithState(
-                changes, f"{key} string, {order} long, is_add boolean, count long",
-                "count long", "append", GroupStateTimeout.NoTimeout)
-            .select(order, key, "is_add", "count"))
-
-
 def sensor_count_changelog_stream(spark: SparkSession, root: str,
                                   out_dir: str | None = None) -> DataFrame:
-    """Retraction changelog of each sensor's running reading count, on a stream."""
+    """Log of changes of each sensor's count of readings, in arrival order.
+
+    Each reading withdraws the count so far and adds the next one.  Only the
+    counts are kept between micro-batches; within one, readings are numbered
+    in buckets, so a busy sensor is spread over tasks.
+    """
     out = work_dir(spark, "sensor_count_changelog_stream", out_dir)
-    run_available(count_changelog_of(stream_table(spark, root, "sensor_readings")), out)
-    return spark.read.parquet(f"{out}/data")
+    schema = "sensor_id string, before long"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session, rows = batch.sparkSession, batch.select("seq", "sensor_id").persist()
+        kept = (session.read.schema(schema).parquet(f"{out}/counts/batch={batch_id - 1}")
+                if batch_id else session.createDataFrame([], schema))
+        counted = running_count(rows, ["sensor_id"], [F.col("seq")], "here", position_bucket(rows, "seq"))
+        total = F.col("here") + F.coalesce("before", F.lit(0))
+        changes = retract_changelog(counted.join(kept, "sensor_id", "left").withColumn("total", total),
+                                    "total", ["seq", "sensor_id"])
+        changes.write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
+        (kept.unionByName(rows.groupBy("sensor_id").agg(_count("before")))
+         .groupBy("sensor_id").agg(F.sum("before").alias("before"))
+         .write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}"))
+        rows.unpersist()
+    run_available(stream_table(spark, root, "sensor_readings"), out, foreach_batch=write)
+    return read_batches(spark, f"{out}/changes",
+                        "seq long, sensor_id string, is_add boolean, count long").drop("batch")
 
 
 def sensor_continuous_count_stream(spark: SparkSession, root: str,
@@ -588,10 +501,3 @@ def sensor_top2_stream(spark: SparkSession, root: str, out_dir: str | None = Non
     return log.groupBy(*columns).agg(F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias(
         "left")).where("left > 0").drop("left")
 
-
-def run_keyed(spark: SparkSession, stream: DataFrame, name: str,
-              out_dir: str | None = None) -> DataFrame:
-    """Run a keyed state-machine stream to the end of input; return its output."""
-    out = work_dir(spark, name, out_dir)
-    run_available(stream, out)
-    return spark.read.parquet(f"{out}/data")

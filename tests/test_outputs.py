@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import double_text
 from eventide.functions.time import whole_steps
-from eventide.operators.machines import FailedLoginRuns, Gate
 from eventide.plans import sensors, ticks
 from eventide.sources.sinks import FolderHash, read_folder_hash, upsert_statement
 from eventide.streaming import jobs
@@ -97,21 +96,6 @@ def test_upsert_statement_for_mysql():
         "t.`seq` = IF(s.`seq` >= t.`seq`, s.`seq`, t.`seq`)")
 
 
-def test_idle_keys_leave_the_state():
-    login = FailedLoginRuns()
-    login.step({"t": 0, "seq": 1, "ip": "x", "event_type": "fail"})
-    login.flush(4_999_999)
-    assert login.state
-    login.flush(5_000_000)
-    assert not login.state
-    gate = Gate()
-    gate.step({"t": 0, "_kind": 0, "duration_ms": 1000})
-    reading = {"t": 1_000_000, "_kind": 1, "seq": 2, "temperature": 1.0}
-    assert gate.step(reading)
-    gate.flush(1_000_000)
-    assert not gate.state and not gate.step({**reading, "t": 1_000_001})
-
-
 def test_rising_report_equals_a_walk_over_all_readings(spark, sf001):
     readings = spark.read.parquet(f"{sf001}/sensor_readings.parquet").where(
         "temperature IS NOT NULL").selectExpr(

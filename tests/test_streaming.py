@@ -7,10 +7,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from eventide.plans import clickstream, logins, text
-from eventide.sources.tables import TABLE_SCHEMAS
+from eventide.plans import clickstream, text
 from eventide.streaming import jobs
 
 EPOCH_2024 = 1704067200
@@ -109,36 +107,6 @@ def test_ingest_restart_exactly_once(spark, sf001):
     assert got.exceptAll(want).count() == 0
 
 
-def test_login_stream_matches_batch_across_restart(spark, sf001):
-    root = tempfile.mkdtemp(prefix="login-stream-")
-    frame = pd.read_parquet(os.path.join(sf001, "login_events.parquet")).sort_values("seq")
-    half = len(frame) // 2
-    write_parts(root, "login_events", frame.iloc[:half], 3)
-    out_dir = os.path.join(root, "out")
-    schema = TABLE_SCHEMAS["login_events"]
-
-    def run():
-        events = spark.readStream.schema(schema).parquet(os.path.join(root, "login_events.parquet"))
-        return jobs.run_keyed(spark, jobs.login_fail_stream_of(events), "login", out_dir)
-
-    spark.conf.set("eventide.stream.maxFilesPerTrigger", "1")
-    try:
-        run()
-        rest = frame.iloc[half:]
-        # An end-of-input row, made up for the test, far in the future.
-        end = pd.DataFrame({"seq": [rest["seq"].max() + 1], "user_id": [-1], "ip": [None],
-                            "event_type": ["end"],
-                            "ts": [pd.Timestamp("2200-01-01", tz="UTC")]})
-        write_parts(root, "login_events", pd.concat([rest, end]), 3, first=3)
-        got = run()
-    finally:
-        spark.conf.unset("eventide.stream.maxFilesPerTrigger")
-    want = logins.login_fail_sequence(spark, sf001)
-    got = got.where(F.col("user_id") != -1)
-    assert got.count() == want.count() > 0
-    assert got.exceptAll(want).count() == 0
-
-
 def test_late_rows_stream_one_row_per_batch(spark, one_file_per_batch):
     root = tempfile.mkdtemp(prefix="late-rows-")
     frame = _tick_frame([("a", t) for t in (1, 8, 3, 12, 4)])
@@ -150,43 +118,6 @@ def test_late_rows_stream_one_row_per_batch(spark, one_file_per_batch):
     assert out.count() == 5
 
 
-def test_gate_and_deadline_streams_match_batch(spark, sf001):
-    from eventide.plans import orders, sensors
-
-    root = tempfile.mkdtemp(prefix="keyed-streams-")
-    end_ts = pd.Timestamp("2200-01-01", tz="UTC")
-    # End-of-input rows, made up for the test, far in the future.
-    orders_frame = pd.read_parquet(os.path.join(sf001, "order_events.parquet")).sort_values("seq")
-    orders_frame = pd.concat([orders_frame, pd.DataFrame(
-        {"seq": [10 ** 12], "order_id": [-1], "event_type": ["end"], "ts": [end_ts]})])
-    write_parts(root, "order_events", orders_frame, 4)
-    readings = pd.read_parquet(os.path.join(sf001, "sensor_readings.parquet")).sort_values("seq")
-    readings = pd.concat([readings, pd.DataFrame(
-        {"seq": [10 ** 12], "sensor_id": ["end"], "ts": [end_ts], "temperature": [0.0]})])
-    write_parts(root, "sensor_readings", readings, 4)
-    commands = pd.read_parquet(os.path.join(sf001, "gate_commands.parquet")).sort_values("seq")
-    commands = pd.concat([commands, pd.DataFrame(
-        {"seq": [10 ** 12], "sensor_id": ["end"], "ts": [end_ts], "duration_ms": [1]})])
-    write_parts(root, "gate_commands", commands, 1)
-
-    def stream(table):
-        return spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(
-            os.path.join(root, f"{table}.parquet"))
-
-    deadline = jobs.run_keyed(spark, jobs.order_payment_deadline_stream_of(stream("order_events")),
-                              "deadline", os.path.join(root, "deadline"))
-    want = orders.order_payment_deadline(spark, sf001)
-    got = deadline.where(F.col("order_id") != -1)
-    assert got.count() == want.count() and got.exceptAll(want).count() == 0
-
-    gate = jobs.run_keyed(spark, jobs.sensor_gate_stream_of(stream("sensor_readings"),
-                                                            stream("gate_commands")),
-                          "gate", os.path.join(root, "gate"))
-    want = sensors.sensor_gate(spark, sf001)
-    got = gate.where(F.col("sensor_id") != "end")
-    assert got.count() == want.count() and got.exceptAll(want).count() == 0
-
-
 def test_allowed_lateness_stream_one_row_per_batch(spark, one_file_per_batch):
     root = tempfile.mkdtemp(prefix="lateness-")
     frame = _tick_frame([("a", t) for t in (1, 2, 3, 10, 1, 1, 1, 15, 1, 1, 1)])
@@ -198,74 +129,6 @@ def test_allowed_lateness_stream_one_row_per_batch(spark, one_file_per_batch):
     assert first_window == [(3, "first"), (4, "update"), (5, "update"), (6, "update")]
 
 
-def _end_row(table: str, frame: pd.DataFrame) -> pd.DataFrame:
-    """One end-of-input row for ``table``, made up for the test, far in the future."""
-    row = {c: None for c in frame.columns}
-    row.update({"seq": int(frame["seq"].max()) + 1, "ts": pd.Timestamp("2200-01-01", tz="UTC")})
-    if "order_id" in frame:
-        row["order_id"] = -1
-    if "sensor_id" in frame:
-        row["sensor_id"] = "end"
-    if "event_type" in frame:
-        row["event_type"] = "end"
-    if "temperature" in frame:
-        row["temperature"] = 0.0
-    if "channel" in frame:
-        row["channel"] = "end"
-    return pd.DataFrame([row]).astype({c: frame[c].dtype for c in frame.columns})
-
-
-@pytest.mark.parametrize("engine", ["groupState", "listState"])
-@pytest.mark.parametrize("name", ["order_timeout", "rising_alert", "reconcile"])
-def test_keyed_streams_restart_without_loss_or_repeats(spark, sf001, name, engine):
-    from eventide.plans import orders, sensors
-
-    root = tempfile.mkdtemp(prefix=f"{name}-restart-")
-    tables = {"order_timeout": ["order_events"], "rising_alert": ["sensor_readings"],
-              "reconcile": ["order_events", "payment_events"]}[name]
-    frames = {t: pd.read_parquet(os.path.join(sf001, f"{t}.parquet")).sort_values("seq")
-              for t in tables}
-    for t, frame in frames.items():
-        write_parts(root, t, frame.iloc[:len(frame) // 2], 2)
-
-    def stream(table):
-        return spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(
-            os.path.join(root, f"{table}.parquet"))
-
-    def build():
-        if name == "order_timeout":
-            return jobs.order_timeout_stream_of(stream("order_events"))
-        if name == "rising_alert":
-            return jobs.sensor_rising_alert_stream_of(stream("sensor_readings"))
-        pays = stream("order_events").where(F.col("event_type").isin("pay", "end"))
-        return jobs.order_payment_reconcile_stream_of(pays, stream("payment_events"))
-
-    out_dir = os.path.join(root, "out")
-    spark.conf.set("eventide.stream.maxFilesPerTrigger", "1")
-    spark.conf.set("eventide.stream.keyedEngine", engine)
-    try:
-        jobs.run_keyed(spark, build(), name, out_dir)
-        for t, frame in frames.items():
-            rest = frame.iloc[len(frame) // 2:]
-            end = _end_row(t, frame)
-            if t == "order_events" and name == "reconcile":
-                end["event_type"] = "pay"
-            write_parts(root, t, pd.concat([rest, end]), 2, first=2)
-        got = jobs.run_keyed(spark, build(), name, out_dir)
-    finally:
-        spark.conf.unset("eventide.stream.maxFilesPerTrigger")
-        spark.conf.unset("eventide.stream.keyedEngine")
-    if name == "order_timeout":
-        want, key, marker = orders.order_timeout_pattern(spark, sf001), "order_id", -1
-    elif name == "rising_alert":
-        want, key, marker = sensors.sensor_rising_alert(spark, sf001), "sensor_id", "end"
-    else:
-        want, key, marker = orders.order_payment_reconcile(spark, sf001), "order_id", -1
-    got = got.where(F.col(key) != marker)
-    assert got.count() == want.count() > 0
-    assert got.exceptAll(want.select(*got.columns)).count() == 0
-
-
 def test_changelog_stream_across_batches(spark, sf001):
     from eventide.plans import sensors
 
