@@ -71,9 +71,15 @@ def double_text(x: Column) -> Column:
     """Shortest round-trip decimal text of a double, always with a fraction digit.
 
     ``52.0``, ``75.34``, ``-273.0``; scientific notation is expanded to plain
-    decimal, and null stays null.
+    decimal, and null stays null.  Java can print a digit too many, for very
+    large and small numbers mostly, so these are tried with fewer digits.
     """
-    text = x.cast("string")
+    plain = x.cast("string")
+    fewer = F.array(*(F.regexp_replace(F.regexp_replace(F.format_string(f"%.{n}e", x), "e\\+?", "E"),
+                                       "^(-?[0-9])E", "$1.0E") for n in range(16)))
+    shortest = F.get(F.filter(fewer, lambda t: t.cast("double") == x), F.lit(0))
+    long = plain.contains("E") | (F.length(F.regexp_replace(plain, "[^0-9]", "")) > 16)
+    text = F.when(long & ~plain.isin("NaN", "Infinity", "-Infinity"), F.coalesce(shortest, plain)).otherwise(plain)
     part = lambda i: F.regexp_extract(text, "^(-?)([0-9])\\.([0-9]+)E(-?[0-9]+)$", i)
     digits = F.concat(part(2), F.regexp_replace(part(3), "^0$", ""))
     power = part(4).try_cast("int")

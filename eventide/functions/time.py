@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A Spark timestamp holds microseconds in a long; a century is left for window
-# ends and timers after the last accepted time.
-MAX_EPOCH_SECONDS = 9_223_372_036_854 - 100 * 366 * 86_400
+# A Spark timestamp holds microseconds in a long; room is left for window ends
+# and timers after the last accepted time.
+MAX_EPOCH_SECONDS = 9_200_000_000_000
 
 
 def epoch_seconds_to_ts(seconds: Column) -> Column:

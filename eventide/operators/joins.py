@@ -114,3 +114,31 @@ def gate_by_control(data: DataFrame, commands: DataFrame, key: str, ts: str, seq
         (F.col("_kind") == 1) & F.col("_last_open").isNotNull() &
         (F.col("_last_close").isNull() | (F.col("_last_close") < F.col("_last_open"))))
     return passing.select("_row.*")
+
+
+def count_within(intervals: DataFrame, rows: DataFrame, keys: list[str], id_col: str, start: str,
+                 end: str, ts: str, counts: dict[str, Column]) -> DataFrame:
+    """Add to each interval how many ``rows`` of its keys lie in it, both ends included.
+
+    ``counts`` names conditions on ``rows``; each becomes a column.  No pairs are
+    built: an interval's count is the difference of two running counts, so many
+    overlapping intervals cost no more than their own two probes.  ``id_col`` is
+    unique; names of its columns do not matter to ``rows``.
+    """
+    from eventide.operators.sequence import running_aggs, time_bucket, time_bucket_seconds
+
+    hits = {f"_n{i}": F.coalesce(c, F.lit(False)).cast("long") for i, c in enumerate(counts.values())}
+    probes = intervals.select(*keys, F.struct("*").alias("_row"), F.explode(F.array(
+        F.struct(F.col(start).alias("at"), F.lit(0).alias("order"), F.lit(-1).alias("sign")),
+        F.struct(F.col(end).alias("at"), F.lit(2).alias("order"), F.lit(1).alias("sign")))).alias("_p"))
+    events = (rows.select(*keys, F.col(ts).alias("_at"), F.lit(1).alias("_order"),
+                          *(c.alias(n) for n, c in hits.items()))
+              .unionByName(probes.select(*keys, F.col("_p.at").alias("_at"), F.col("_p.order").alias("_order"),
+                                         "_row", F.col("_p.sign").alias("_sign")), allowMissingColumns=True))
+    scanned = running_aggs(events, keys, [F.col("_at"), F.col("_order")],
+                           {f"{n}_sum": (F.col(n), "sum") for n in hits},
+                           time_bucket("_at", time_bucket_seconds(rows, ts)))
+    return (scanned.where("_order != 1").groupBy(f"_row.{id_col}")
+            .agg(F.first("_row").alias("_row"), *(F.sum(F.col("_sign") * F.coalesce(f"{n}_sum", F.lit(0))).alias(name)
+                                                  for n, name in zip(hits, counts)))
+            .select("_row.*", *counts))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import whole_steps
-from eventide.operators.sequence import time_bucket_seconds
+from eventide.operators.sequence import running_aggs, time_bucket, time_bucket_seconds
 
 
 def _micros(seconds: float) -> int:
@@ -107,3 +107,35 @@ def follow_within(df: DataFrame, keys: list[str], ts: str, seq: str, fields: lis
         F.timestamp_micros(F.unix_micros(F.col(ts)) + _micros(within_seconds)))
     return d.withColumn("status", status).withColumn("status_ts", when_ts).drop(
         "_first", "_second", "_next1")
+
+
+def follow_steps(df: DataFrame, keys: list[str], ts: str, steps: list[Column], within_seconds: float,
+                 bucket_seconds: float | None = None) -> DataFrame:
+    """First-step rows with ``reached``: how many of the ``steps`` follow each other from there.
+
+    Every step is a condition on rows.  A later step's row has the time of the
+    step before it or a later one, and comes less than ``within`` after the
+    first step; any other rows may lie between.  Rows without a time are left out.
+
+    Rows are read backwards: each row of a step learns when the next steps come
+    soonest after it.  These are running minima, carried over time buckets.
+    """
+    step = F.coalesce(*[F.when(c, F.lit(i)) for i, c in enumerate(steps)])
+    d = df.where(F.col(ts).isNotNull()).withColumn("_step", step).where("_step IS NOT NULL")
+    d = d.withColumn("_t", F.unix_micros(ts))
+    back = -time_bucket(ts, bucket_seconds or time_bucket_seconds(d, ts))
+    last = len(steps) - 1
+    for i in range(last, 0, -1):
+        own = F.col("_step") == i
+        soonest = {f"_at{i}": (F.when(own, F.col("_t")), "min")}
+        soonest |= {f"_at{j}": (F.when(own, F.col(f"_from{j}")), "min") for j in range(i + 1, last + 1)}
+        d = running_aggs(d, keys, [F.desc("_t"), F.desc("_step")], soonest, back)
+        # Earlier steps take these times over; a later pass works them out for them.
+        d = d.drop(*[f"_from{j}" for j in range(i + 1, last + 1)]).withColumnsRenamed(
+            {f"_at{j}": f"_from{j}" for j in range(i, last + 1)})
+    # A later step is never sooner than the one before it, so the near ones come first.
+    reached = F.lit(1)
+    for i in range(1, last + 1):
+        reached += F.coalesce(F.col(f"_from{i}") - F.col("_t") < _micros(within_seconds), F.lit(False)).cast("int")
+    return d.where("_step = 0").withColumn("reached", reached).drop(
+        "_step", "_t", *[f"_from{i}" for i in range(1, last + 1)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators.joins import window_join
 from eventide.operators.patterns import follow_within
 from eventide.operators.stateful import reconcile
-from eventide.session import shared_dir
+from eventide.session import delivered, shared_dir
 from eventide.sources.tables import read_table
 
 
@@ -21,16 +21,15 @@ def order_timeouts(orders: DataFrame, within: float = 5.0) -> DataFrame:
                       F.col("status_ts").alias("ts"))
 
 
-def order_timeout_pattern(spark: SparkSession, root: str) -> DataFrame:
-    """Create directly followed by pay within five seconds, else timeout or broken."""
-    return order_timeouts(read_table(spark, root, "order_events"))
+def order_timeout_pattern(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Create directly followed by pay within five seconds, else timeout or broken.
 
-
-def split_paid_and_timeouts(result: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Main output (paid), timeout side output, and broken matches."""
-    return (result.where(F.col("status") == "paid"),
-            result.where(F.col("status") == "timeout"),
-            result.where(F.col("status") == "broken"))
+    Paid orders are the main output, ``status=paid`` in ``out_dir``; timeouts and
+    broken ones are side outputs beside it.  ``out_dir`` is a new folder, by
+    default one in the session's shared folder.
+    """
+    return delivered(order_timeouts(read_table(spark, root, "order_events")), "status",
+                     out_dir or shared_dir(spark, "order-timeouts"))
 
 
 def payment_deadline(orders: DataFrame, deadline: float = 15.0) -> DataFrame:
@@ -57,17 +56,17 @@ def order_payment_deadline(spark: SparkSession, root: str) -> DataFrame:
     return payment_deadline(read_table(spark, root, "order_events"))
 
 
-def order_payment_reconcile(spark: SparkSession, root: str) -> DataFrame:
-    """Pair each order's pay event with the provider's payment within five seconds."""
+def order_payment_reconcile(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Pair each order's pay event with the provider's payment within five seconds.
+
+    Unmatched orders and unmatched payments are side outputs: the folders
+    ``status=unmatched_order`` and ``status=unmatched_payment`` in ``out_dir``,
+    a new folder; by default one in the session's shared folder.
+    """
     pays = read_table(spark, root, "order_events").where(F.col("event_type") == "pay")
     payments = read_table(spark, root, "payment_events")
-    return reconcile(pays, payments, "order_id", "ts", "seq", 5.0)
-
-
-def split_reconciled(result: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Matched pairs, unmatched orders and unmatched payments as three outputs."""
-    return tuple(result.where(F.col("status") == s)
-                 for s in ("matched", "unmatched_order", "unmatched_payment"))
+    return delivered(reconcile(pays, payments, "order_id", "ts", "seq", 5.0), "status",
+                     out_dir or shared_dir(spark, "order-reconcile"))
 
 
 def order_payment_window_join(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from eventide.operators.lateness import (
     allowed_lateness, event_timers, route_late_rows, window_late_split,
 )
 from eventide.operators.windows import tumbling_count
-from eventide.session import shared_dir
+from eventide.session import delivered, shared_dir
 from eventide.sources.lines import ingest, lines_of, parse_key_time
 from eventide.sources.tables import read_table
 
@@ -54,16 +54,15 @@ def tick_window_late_output(spark: SparkSession, root: str,
     return counts.select("key", "window_start", "window_end", "count")
 
 
-def tick_late_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every valid line with a flag: its own time is already below the watermark."""
-    flagged = route_late_rows(tick_rows(spark, root), "line_no", "ts", 0.0)
-    return flagged.select("line_no", "key", "ts", "late")
-
+def tick_late_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every valid line with a flag: its own time is already below the watermark.
 
-def split_on_time_and_late(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two outputs of :func:`tick_late_rows`: on-time lines and late lines."""
-    return (flagged.where(~F.col("late")).drop("late"),
-            flagged.where(F.col("late")).drop("late"))
+    On-time and late lines are also two outputs, ``late=false`` and ``late=true``
+    in ``out_dir``, a new folder; by default one in the session's shared folder.
+    """
+    flagged = route_late_rows(tick_rows(spark, root), "line_no", "ts", 0.0)
+    return delivered(flagged.select("line_no", "key", "ts", "late"), "late",
+                     out_dir or shared_dir(spark, "tick-late-rows"))
 
 
 def tick_allowed_lateness(spark: SparkSession, root: str) -> DataFrame:

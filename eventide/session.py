@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -83,6 +83,15 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/eventide/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def delivered(rows: DataFrame, by: str, out_dir: str) -> DataFrame:
+    """Write ``rows`` once, as a separate output for each value of ``by``; return them all.
+
+    Readers of one output take the folder ``out_dir/<by>=<value>``.
+    """
+    rows.write.partitionBy(by).parquet(out_dir)
+    return rows.sparkSession.read.schema(rows.schema).parquet(out_dir).select(rows.columns)
+
+
 def mounted_path(uri: str) -> str:
     """A shared-folder URI as a path usable by plain file I/O on every machine.
 

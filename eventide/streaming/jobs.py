@@ -41,6 +41,15 @@ def _valid_rows(parsed: Parsed, out: str) -> DataFrame:
     return parsed.rows
 
 
+def _behavior_lines(spark: SparkSession, root: str, lines: DataFrame | None,
+                    topic: dict | None) -> DataFrame:
+    if lines is not None:
+        return lines
+    if topic is not None:
+        return subscribe(spark, topic).withColumnRenamed("position", "line_no")
+    return stream_table(spark, root, "behavior_lines")
+
+
 # ------------------------------------------------------------ ranked windows
 
 def hot_items_stream(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -51,12 +60,7 @@ def hot_items_stream(spark: SparkSession, root: str, out_dir: str | None = None,
     named by ``topic`` settings (see :mod:`eventide.sources.topics`), else
     from the ``behavior_lines`` table read as a file stream.
     """
-    if lines is not None:
-        src = lines
-    elif topic is not None:
-        src = subscribe(spark, topic).withColumnRenamed("position", "line_no")
-    else:
-        src = stream_table(spark, root, "behavior_lines")
+    src = _behavior_lines(spark, root, lines, topic)
     out_dir = work_dir(spark, "hot_items_stream", out_dir)
     rows = _valid_rows(parse_behavior_lines(src), out_dir).where(F.col("behavior") == "pv")
     counts = window_aggregate(rows, ["item_id"], "ts", 3600.0, 0.0,
@@ -209,14 +213,15 @@ def word_totals_stream(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 def behavior_topic_ingest(spark: SparkSession, root: str, out_dir: str | None = None,
-                          lines: DataFrame | None = None) -> DataFrame:
+                          lines: DataFrame | None = None, topic: dict | None = None) -> DataFrame:
     """Parse a stream of clickstream lines into a typed table plus a rejects table.
 
+    The lines come from ``lines``, ``topic`` or the table, as in :func:`hot_items_stream`.
     One query writes both tables per micro-batch, each under the batch id,
     so a retried batch neither loses nor duplicates rows.
     """
     out = work_dir(spark, "behavior_topic_ingest", out_dir)
-    src = lines if lines is not None else stream_table(spark, root, "behavior_lines")
+    src = _behavior_lines(spark, root, lines, topic)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

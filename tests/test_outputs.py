@@ -26,7 +26,8 @@ def tick_table(spark, parts):
 def test_double_text_expands_exponents(spark):
     cases = {1.5e-20: "0.000000000000000000015", 1.5e25: "15000000000000000000000000.0",
              -1.25e-4: "-0.000125", 1e7: "10000000.0", 12345678.5: "12345678.5",
-             52.0: "52.0", 5e-324: "0." + "0" * 323 + "49"}
+             52.0: "52.0", 5e-324: "0." + "0" * 323 + "5", 2e23: "2" + "0" * 23 + ".0",
+             0.1 + 0.2: "0.30000000000000004", 2.0**-1074 * 3: "0." + "0" * 322 + "15", 1e23: "1" + "0" * 23 + ".0"}
     rows = spark.createDataFrame([(x,) for x in cases], "x double").select(
         "x", double_text(F.col("x")).alias("text")).collect()
     assert {r.x: r.text for r in rows} == cases
