@@ -30,6 +30,8 @@ CENTROIDS_PER_LANGUAGE = 3
 #: A text is rejected when its cosine is below this share of what nearly all
 #: texts of the centroid reach.
 REJECT_BELOW = 0.35
+#: Texts counted at once; each needs a number for every feature.
+BLOCK_ROWS = 256
 UNKNOWN = "und"
 
 # Lower-case letters and bytes of other scripts stand for themselves, all else is a gap.
@@ -60,6 +62,11 @@ def sequence_counts(texts: list[bytes | None], n_features: int = N_FEATURES) ->
     return np.bincount(cell, minlength=len(texts) * n_features).reshape(-1, n_features)
 
 
+def _few(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
+    """The texts, few enough at a time for their counts."""
+    return (texts[i:i + BLOCK_ROWS] for i in range(0, len(texts), BLOCK_ROWS))
+
+
 def _vectors(texts: list[bytes | None], idf: np.ndarray) -> np.ndarray:
     weights = np.log1p(sequence_counts(texts, len(idf))).astype(np.float32) * idf
     return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
@@ -86,7 +93,8 @@ def _document_frequencies(texts: DataFrame, n_features: int) -> np.ndarray:
         for batch in batches:
             texts = batch.column(0)
             for part in cuts(texts):
-                total += (sequence_counts(texts[part].to_pylist(), n_features) > 0).sum(axis=0)
+                for few in _few(texts[part].to_pylist()):
+                    total += (sequence_counts(few, n_features) > 0).sum(axis=0)
         yield pa.RecordBatch.from_pydict({"feature": np.arange(n_features), "texts": total})
 
     found = (texts.mapInArrow(count, "feature bigint, texts bigint")
@@ -115,8 +123,17 @@ def fit_languages(labelled: DataFrame, id_col: str, text_col: str = "text",
     seen = _document_frequencies(rows.select("text"), n_features)
     idf = np.log((1 + sum(sizes.values())) / (1 + seen)).astype(np.float32) + np.float32(1)
 
+    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in cuts(batch["text"]):
+                langs, start = batch["lang"][part], 0
+                for few in _few(batch["text"][part].to_pylist()):
+                    yield pa.record_batch({"lang": langs[start:start + len(few)],
+                                           "vector": pa.array(list(_vectors(few, idf)), pa.list_(pa.float32()))})
+                    start += len(few)
+
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
-        vectors = _vectors(list(group["text"]), idf)
+        vectors = np.stack(group["vector"].to_list())
         centroids = _cluster(vectors, centroids_per_language)
         cosine = vectors @ centroids.T
         owner = cosine.argmax(axis=1)
@@ -128,7 +145,8 @@ def fit_languages(labelled: DataFrame, id_col: str, text_col: str = "text",
     share = reduce(lambda rest, x: F.when(F.col("lang") == x[0], sample_per_language / x[1])
                    .otherwise(rest), sizes.items(), F.lit(0.0))
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30))
-    made = (sample.groupBy("lang").applyInPandas(
+    vectors = sample.select("lang", "text").mapInArrow(vectorise, "lang string, vector array<float>")
+    made = (vectors.groupBy("lang").applyInPandas(
         cluster, "lang string, centroid array<float>, least double").toPandas()
         .sort_values(["lang", "least"], kind="stable"))
     return LanguageModel(idf, np.array(made["centroid"].tolist(), np.float32).reshape(-1, n_features),
@@ -146,7 +164,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
         if not model.languages:
             return struct_array(lang=pa.array([UNKNOWN] * len(texts), pa.string()),
                                 score=np.zeros(len(texts)), near=np.zeros(len(texts), bool))
-        cosine = _vectors(texts, model.idf) @ model.centroids.T
+        cosine = np.concatenate([np.zeros((0, len(model.languages)), np.float32), *(
+            _vectors(few, model.idf) @ model.centroids.T for few in _few(texts))])
         best = cosine.argmax(axis=1)
         score = np.clip(cosine[np.arange(len(texts)), best].astype(float), 0, 1)
         return struct_array(lang=pa.array([model.languages[i] for i in best], pa.string()),

@@ -1,9 +1,9 @@
 """Exact top-k inner products over whole-number vectors.
 
 Candidates are dealt into shards and queries into blocks.  A task searches one
-shard for one block: it builds a ball tree over the shard and visits leaves in
-the order of the largest inner product they could hold.  A leaf is skipped for
-every query whose k-th best score is beyond that bound.  The search runs twice:
+shard for one block: it builds a ball tree over the shard and opens balls in the
+order of the largest inner product they could hold.  A ball, with all below it,
+is skipped for every query whose k-th best score is beyond that bound.  The search runs twice:
 first each block meets one shard, and the k-th scores found there are handed to
 all other shards, which can skip from the start.
 """
@@ -11,6 +11,7 @@ all other shards, which can skip from the start.
 from __future__ import annotations
 
 from heapq import heappop, heappush
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,49 +27,73 @@ LEAF_ROWS = 512
 _NONE = np.iinfo(np.int64).min
 
 
-def _leaves(vectors: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-    """Rows of each ball: halves along the line between two far points, down to leaves."""
-    if len(rows) <= LEAF_ROWS:
-        return [rows]
-    part = vectors[rows]
-    far = part[((part - part.mean(axis=0)) ** 2).sum(axis=1).argmax()]
-    other = part[((part - far) ** 2).sum(axis=1).argmax()]
-    order = np.argsort(part @ (other - far), kind="stable")
-    half = len(rows) // 2
-    return _leaves(vectors, rows[order[:half]]) + _leaves(vectors, rows[order[half:]])
+class Ball(NamedTuple):
+    """A ball around some rows; an inner node has two halves, a leaf has none."""
+
+    rows: np.ndarray
+    center: np.ndarray
+    radius: float
+    halves: tuple[Ball, ...]
 
 
-def search_shard(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray,
-                 vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+def ball_tree(vectors: np.ndarray, rows: np.ndarray) -> Ball:
+    """Balls over ``rows``, cut in halves along the line between two far points."""
+    part = vectors[rows]
+    center = part.mean(axis=0)
+    distance = ((part - center) ** 2).sum(axis=1)
+    halves: tuple[Ball, ...] = ()
+    if len(rows) > LEAF_ROWS:
+        far = part[distance.argmax()]
+        other = part[((part - far) ** 2).sum(axis=1).argmax()]
+        order, half = np.argsort(part @ (other - far), kind="stable"), len(rows) // 2
+        halves = tuple(ball_tree(vectors, rows[x]) for x in (order[:half], order[half:]))
+    return Ball(rows, center, float(np.sqrt(distance.max(initial=0))), halves)
+
+
+def search_shard(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, vectors: np.ndarray,
+                 ids: np.ndarray, k: int, visited: list[int] | None = None) -> tuple[np.ndarray, ...]:
     """Up to ``k`` best rows of ``vectors`` (sorted by id) for each query.
 
     ``least`` is a score that k other candidates are known to reach.  Returns
     query numbers, vector rows and scores.  Scores are whole and exact as long
-    as they stay below 2**48.
+    as they stay below 2**48.  ``visited`` takes the number of rows of each ball
+    that was opened.
     """
     n = len(ids)
     # Score and row in one number: larger is better, ties go to the smaller id.
     best = np.full((len(queries), k), _NONE)
     floor = np.where(least == _NONE, _NONE, least * n)
     lengths = np.linalg.norm(queries, axis=1)
-    agenda, bounds = [], []
-    for rows in _leaves(vectors, np.arange(n)):
-        center = vectors[rows].mean(axis=0)
-        radius = np.sqrt(((vectors[rows] - center) ** 2).sum(axis=1).max())
-        bound = queries @ center + lengths * radius
-        heappush(agenda, (-bound.max(), len(bounds), rows))
-        bounds.append(np.floor(bound * (1 + 1e-9) + 1e-3).astype(np.int64))
+    agenda: list[tuple] = []
+
+    def offer(ball: Ball, asking: np.ndarray) -> None:
+        """Put a ball on the agenda for the queries that it could still help."""
+        bound = queries[asking] @ ball.center + lengths[asking] * ball.radius
+        most = np.floor(bound * (1 + 1e-9 * np.sign(bound)) + 1e-3).astype(np.int64) * n + n - 1
+        hopeful = most >= np.maximum(best[asking, -1], floor[asking])
+        if hopeful.any():
+            heappush(agenda, (-most[hopeful].max(), ball.rows[0], len(ball.rows), ball,
+                              asking[hopeful], most[hopeful]))
+
+    offer(ball_tree(vectors, np.arange(n)), np.arange(len(queries)))
     while agenda:
-        _, leaf, rows = heappop(agenda)
+        *_, ball, asking, most = heappop(agenda)
         goal = np.maximum(best[:, -1], floor)
-        open_ = np.flatnonzero(bounds[leaf] * n + n - 1 >= goal)
-        if not len(open_):
+        asking = asking[most >= goal[asking]]
+        if not len(asking):
+            continue
+        if visited is not None:
+            visited.append(len(ball.rows))
+        if ball.halves:
+            for half in ball.halves:
+                offer(half, asking)
             continue
-        score = np.rint(queries[open_] @ vectors[rows].T).astype(np.int64) * n + (n - 1 - rows)
-        score[query_ids[open_, None] == ids[rows]] = _NONE
-        better = (score >= goal[open_, None]).any(axis=1)
-        found = np.concatenate([best[open_[better]], score[better]], axis=1)
-        best[open_[better]] = -np.sort(-np.partition(found, -k, axis=1)[:, -k:], axis=1)
+        rows = ball.rows
+        score = np.rint(queries[asking] @ vectors[rows].T).astype(np.int64) * n + (n - 1 - rows)
+        score[query_ids[asking, None] == ids[rows]] = _NONE
+        better = (score >= goal[asking, None]).any(axis=1)
+        found = np.concatenate([best[asking[better]], score[better]], axis=1)
+        best[asking[better]] = -np.sort(-np.partition(found, -k, axis=1)[:, -k:], axis=1)
     query, place = np.nonzero((best != _NONE) & (best >= floor[:, None]))
     value = best[query, place]
     return query, n - 1 - value % n, value // n

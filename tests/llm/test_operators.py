@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -159,12 +160,59 @@ def test_language_on_held_out_texts(spark):
     assert all((r.lang_pred, r.score, r.accepted) == ("und", 0.0, False) for r in got if r.doc_id >= 900)
 
 
+def test_language_of_many_short_and_some_long_texts(spark):
+    rows = [(i, "ab" if i % 2 else "éü", "a1" if i % 2 else "b2") for i in range(3000)]
+    rows += [(5000 + i, ("ab " if i % 2 else "éü ") * 60_000, "a1" if i % 2 else "b2") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language.with_language(docs, language.fit_languages(docs, "doc_id")).collect()
+    assert len(got) == len(rows) and all(r.lang_pred == r.lang for r in got)
+
+
 def test_license_notices_are_found_inside_texts(spark):
-    rows = [(i, f"{prose(i % 23)} {n}. {prose(9)}") for i, n in enumerate(licenses.NOTICES.values())]
+    known = [(name, w) for name, wordings in licenses.NOTICES.items() for w in wordings]
+    rows = [(i, f"{prose(i % 23)} {w}. {prose(9)}") for i, (_, w) in enumerate(known)]
     rows += [(900, None), (901, ""), (902, "license"), (903, "the license of " + prose(50))]
-    got = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id")
-    found = {(r.doc_id, r.license) for r in got.collect()}
-    assert set(enumerate(licenses.NOTICES)) <= found and max(i for i, _ in found) < 900
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id").collect()
+    pairs = {(r.doc_id, r.license) for r in found}
+    assert {(i, name) for i, (name, _) in enumerate(known)} <= pairs and max(i for i, _ in pairs) < 900
+
+
+#: Made-up sentences that name a license in words of their own.
+OTHER_WORDINGS = {
+    "Licensed under the MIT License (see LICENSE).": "MIT", "All code is available under the MIT license": "MIT",
+    "You may use it under the terms of the Apache License, Version 2.0.": "Apache-2.0",
+    "This library is distributed under the BSD license, like its parts": "BSD",
+    "The program is covered by and used under the GNU General Public License version 3 or later": "GPL-3.0",
+    "The text is published under CC BY-SA 4.0 by its authors": "CC-BY-SA",
+    "released under the ISC license by me": "ISC", "we ship it under the Mozilla Public License 2.0": "MPL-2.0",
+}
+
+
+def test_licenses_are_found_in_other_wordings(spark):
+    rows = [(i, f"{prose(30)} {text} {prose(30)}") for i, text in enumerate(OTHER_WORDINGS)]
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id")
+    assert {(r.doc_id, r.license) for r in found.collect()} == set(enumerate(OTHER_WORDINGS.values()))
+
+
+def test_license_containment_equals_a_search_of_all_places(spark):
+    """Every wording whose word pairs lie close together is found, and no other."""
+    def pairs(text):
+        words = re.findall("[a-z0-9]+", text.lower())
+        return list(zip(words, words[1:]))
+
+    notices = {"a": [" ".join(WORDS[:30])], "b": [" ".join(WORDS[40:44]), " ".join(WORDS[60:72])]}
+    rows = [(i, " ".join([prose(rng.randint(0, 40)), *WORDS[a:a + n], prose(20)]))
+            for i, (a, n) in enumerate([(0, 30), (0, 26), (0, 22), (40, 4), (40, 3), (60, 12), (61, 11), (64, 8)])]
+    got = licenses.find_notices(spark.createDataFrame(rows, "i long, t string"), "i", "t", notices)
+    want = set()
+    for i, text in rows:
+        held = pairs(text)
+        for name, wordings in notices.items():
+            for wanted in map(pairs, wordings):
+                near = max(len({*wanted} & {*held[j:j + len(wanted)]}) for j in range(len(held)))
+                if near >= 0.8 * len({*wanted}):
+                    want.add((i, name))
+    assert {(r.i, r.license) for r in got.collect()} == want and len(want) >= 4
 
 
 def test_top_inner_products_equal_brute_force(spark, monkeypatch):
@@ -181,6 +229,24 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_far_balls_are_never_opened():
+    made = np.random.default_rng(3)
+    centers = made.normal(size=(16, 8)) * 400
+    vectors = np.rint(np.repeat(centers, 1024, axis=0) + made.normal(size=(16 * 1024, 8)) * 5)
+    ids, visited = np.arange(len(vectors)), []
+    query, row, score = vector_search.search_shard(
+        vectors[:1], ids[:1], np.full(1, vector_search._NONE), vectors, ids, 5, visited)
+    want = np.argsort(-(vectors @ vectors[0]) * len(ids) + ids, kind="stable")
+    assert row.tolist() == [i for i in want if i != 0][:5]
+    opened = [n for n in visited if n <= vector_search.LEAF_ROWS]
+    assert sum(opened) < len(ids) / 4 and len(visited) < 31  # a whole tree has 63 balls
+
+
+def test_search_of_empty_tables(spark):
+    none = spark.createDataFrame([], "id long, v array<long>")
+    assert vector_search.top_inner_products(none, none, "id", "v", 3).count() == 0
+
+
 def test_archive_round_trip_with_revisits(spark, tmp_path):
     page = "<html>" + "made up " * 20 + "</html>"
     rows = [(5, "http://a/ b\r\n%", page), (3, None, page), (7, "u", "short"), (8, "u", "short"),
