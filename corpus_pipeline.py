@@ -26,8 +26,19 @@ from eventide.llm.token_counts import with_token_counts
 from eventide.session import shared_dir
 
 
-def _original(docs: DataFrame, made: DataFrame) -> DataFrame:
-    return made.select(*(F.col(f"`{c}`") for c in docs.columns))
+def _apart(docs: DataFrame) -> DataFrame:
+    """Id and text, with all columns but the text in ``document``.
+
+    Operators add columns; under names of their own, those of the documents stay as they are.
+    """
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select(F.struct(*others).alias("document"), "doc_id", "text")
+
+
+def _together(made: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents' own columns in their order, with the text that was made."""
+    return made.select(*(F.col("text") if c == "text" else F.col(f"document.`{c}`").alias(c)
+                         for c in docs.columns))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,34 +47,44 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without letters go.  Without any label no language is
     known, and nothing stays.
     """
-    judged = with_language(docs, fit_languages(docs, "doc_id"))
-    return _original(docs, judged.where("accepted"))
+    judged = with_language(_apart(docs), fit_languages(docs, "doc_id"))
+    return _together(judged.where("accepted"), docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules; null and empty texts go."""
-    return _original(docs, with_quality(docs).where("kept"))
+    return _together(with_quality(_apart(docs)).where("kept"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Rows that share an id count as one document, of which one row stays.
+    Documents without an id stay, for no group can name them.  Rows with the same id and text are
+    one document, of which one row stays; different texts under one id stay or go together.
+    Null and empty texts are like no other and stay.
     """
-    groups = near_duplicate_groups(docs, "doc_id").where("kept").select("doc_id").distinct()
-    return docs.join(groups, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    groups = near_duplicate_groups(docs.select("doc_id", "text"), "doc_id").where("kept").select(
+        "doc_id").distinct()
+    named = docs.join(groups, "doc_id").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return named.unionByName(docs.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of 50 words or more that occur elsewhere."""
-    made = without_repeats(docs, "doc_id")
+    """All documents, without passages of 50 words or more that occur elsewhere.
+
+    Null, empty and short texts stay as they are.  A column ``n_chars`` is counted anew.
+    """
+    made = _together(without_repeats(_apart(docs), "doc_id"), docs)
     if "n_chars" in docs.columns:
         made = made.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return _original(docs, made)
+    return made
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's tokens stand in the training sequences."""
+    """Where each document's tokens stand in the training sequences.
+
+    Null and empty texts have one row of length 0 and no sequence.
+    """
     return pack(with_token_counts(docs.select("doc_id", "text")).drop("text"), "doc_id")
 
 
