@@ -81,7 +81,7 @@ def _words_in_repeats(words, size: int = 3) -> np.ndarray:
     order = np.argsort(key)
     key = key[order]
     same = key[1:] == key[:-1]
-    found = at[order[np.append(same, False) | np.insert(same, 0, False)]]
+    found = at[order[(np.append(same, False) | np.insert(same, 0, False))[:len(at)]]]
     covered = np.zeros(len(words.start), bool)
     for i in range(size):
         covered[found + i] = True
