@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from functools import reduce
 from operator import or_
 
@@ -55,10 +56,10 @@ NOTICES = {
         "under CC BY 4.0", "under a Creative Commons Attribution 4.0 International License",
         "under the Creative Commons Attribution License", "under a Creative Commons Attribution 3.0 License"],
     "CC-BY-NC": [
-        "under CC BY-NC 4.0", "under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "under CC BY-NC", "under a Creative Commons Attribution-NonCommercial 4.0 International License",
         "Creative Commons Attribution-NonCommercial License"],
     "CC-BY-SA": [
-        "under CC BY-SA 4.0", "under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "under CC BY-SA", "under a Creative Commons Attribution-ShareAlike 4.0 International License",
         "Creative Commons Attribution-ShareAlike License"],
     "CC0": [
         "public domain under CC0", "under CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"],
@@ -124,16 +125,22 @@ def _band_keys(pairs: Column) -> Column:
         F.transform(pairs, lambda pair: F.xxhash64(pair, band)))))
 
 
-def telling_words(notice: str, min_containment: float) -> set[str]:
-    """Words of which a text contains one if it holds enough of the notice.
+def telling_words(wordings: list[str], min_containment: float) -> set[str]:
+    """Few words, of which a text contains one if it holds enough of any wording.
 
-    Only so many word pairs may be missing; of one pair more than that, at
-    least one is there, and with it that pair's longer word.
+    Only so many word pairs of a wording may be missing; of one pair more than
+    that, at least one is there, and with it both its words.  Words that many
+    wordings share come first, short ones last.
     """
-    words = re.findall("[a-z0-9]+", notice.lower())
-    pairs = sorted(set(zip(words, words[1:])), key=lambda p: (-max(map(len, p)), p))
-    missing = math.floor(len(pairs) * (1 - min_containment) + 1e-9)
-    return {max(pair, key=len) for pair in pairs[:missing + 1]}
+    words = [re.findall("[a-z0-9]+", w.lower()) for w in wordings]
+    shared = Counter(w for one in words for w in set(one))
+    chosen: set[str] = set()
+    value = lambda word: (len(word) > 4, word in chosen, shared[word], len(word), word)
+    for one in sorted(words, key=len):
+        pairs = sorted(set(zip(one, one[1:])), key=lambda pair: max(map(value, pair)), reverse=True)
+        missing = math.floor(len(pairs) * (1 - min_containment) + 1e-9)
+        chosen |= {max(pair, key=value) for pair in pairs[:missing + 1]}
+    return chosen
 
 
 def _contains_one(text: Column, words: set[str]) -> Column:
@@ -172,7 +179,7 @@ def find_notices(docs: DataFrame, id_col: str, text_col: str = "text",
     keys = spark.createDataFrame(found_keys, keys.schema)
 
     shares = lambda pairs: F.exists(pairs, lambda p: p.isin(known))
-    telling = set().union(*(telling_words(w, min_containment) for _, w in wordings))
+    telling = telling_words([w for _, w in wordings], min_containment)
     texts = (docs.where(_contains_one(F.col(text_col), telling)).select(
         F.col(id_col).alias("_id"), _pairs(F.col(text_col)).alias("pairs"))
              .where(shares(F.col("pairs"))))
