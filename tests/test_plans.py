@@ -52,10 +52,11 @@ def test_interval_join_uses_time_bucket_key(spark, sf001):
 
 
 def test_single_partition_steps_only_see_bucket_tables(spark, sf001):
+    from eventide.operators.lateness import route_late_rows
     from eventide.plans import ticks
 
     for df in (ticks.tick_window_late_output(spark, sf001),
-               ticks.tick_late_rows(spark, sf001),
+               route_late_rows(ticks.tick_rows(spark, sf001), "line_no", "ts", 0.0),
                ticks.tick_allowed_lateness(spark, sf001)):
         lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
         singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
