@@ -43,18 +43,21 @@ def position_bucket(df: DataFrame, order: str, target_rows: int | None = None,
                     max_buckets: int = 1 << 16) -> Column:
     """Bucket of an increasing position column holding about ``target_rows`` rows.
 
-    Reads the column's minimum, maximum and count once (one small aggregate)
-    to size the buckets for positions that are not dense.
+    Reads the span of the middle 98% of positions and the count once (one small
+    aggregate), so positions need not be dense, and a few that lie far off do
+    not widen the buckets.  There are at most three times ``max_buckets``.
     """
     target_rows = target_rows or bucket_target_rows(df)
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
+    stats = df.agg(F.percentile_approx(F.col(order).cast("long"), [0.01, 0.99]).alias("span"),
                    F.count(order).alias("n")).first()
     if stats is None or stats["n"] == 0:
         return F.lit(0).cast("long")
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    (lo, hi), n = stats["span"], stats["n"]
     buckets = max(1, min(max_buckets, math.ceil(n / target_rows)))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return whole_steps(F.col(order).cast("long") - F.lit(lo), width)
+    first, last = max(lo - buckets * width, -2**63), min(hi + buckets * width, 2**63 - 1)
+    near = F.greatest(F.least(F.col(order).cast("long"), F.lit(last)), F.lit(first))
+    return whole_steps(near - F.lit(first), width)
 
 
 def time_bucket_seconds(df: DataFrame, ts: str, target_rows: int | None = None,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.machines import Machine
-from eventide.operators.sequence import time_bucket_seconds
+from eventide.operators.sequence import position_bucket, time_bucket_seconds
 from eventide.plans import clickstream, logins, orders, sensors
 from eventide.sources.tables import TABLE_SCHEMAS
 from eventide.streaming import jobs, replay
@@ -117,3 +117,11 @@ def test_one_wrong_clock_leaves_bucket_width(spark):
     wrong = times.union(spark.sql("SELECT timestamp_seconds(0) AS ts"))
     width = time_bucket_seconds(times, "ts", target_rows=100)
     assert abs(time_bucket_seconds(wrong, "ts", target_rows=100) - width) < 0.05 * width
+
+
+def test_one_far_position_leaves_the_buckets(spark):
+    near = spark.range(10_000)
+    far = near.union(spark.createDataFrame([(2**62,), (-2**62,)], "id long"))
+    for rows in (near, far):
+        sizes = [r["count"] for r in rows.groupBy(position_bucket(rows, "id", target_rows=100)).count().collect()]
+        assert max(sizes) <= 110 and len(sizes) <= 110
