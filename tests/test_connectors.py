@@ -3,9 +3,9 @@
 import os
 import tempfile
 
+from eventide.plans.connectors import sensor_documents, sensor_latest_hash
 from eventide.sources.sinks import (
-    FolderIndex, latest_per_key, read_folder_index, read_jdbc_table, upsert_jdbc,
-    write_documents, write_hash,
+    latest_per_key, read_jdbc_table, upsert_jdbc, write_documents, write_hash,
 )
 from eventide.sources.topics import publish, publish_once, read_messages
 
@@ -75,10 +75,30 @@ def test_write_hash_sends_bulk_batches(spark):
     assert sorted(lines) == sorted(f"sensor\ts{i}\t{i}" for i in range(25))
 
 
-def test_documents_are_keyed_so_resends_replace(spark):
+class RecordingIndex:
+    """Stands in for a search client; keeps each document in a file named by its id."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def bulk(self, index, docs):
+        for doc_id, doc in docs:
+            with open(os.path.join(self.path, f"{index}-{doc_id}"), "w") as out:
+                out.write(doc["data"])
+
+
+def test_documents_are_keyed_so_resends_replace(spark, sf001):
     folder = tempfile.mkdtemp(prefix="index-")
-    docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, data string")
     for _ in range(2):
-        write_documents(docs, "idx", "doc_id", ["data"], lambda: FolderIndex(folder))
-    out = read_folder_index(spark, folder, "idx", "doc_id long, data string")
-    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "b")]
+        sent = sensor_documents(spark, sf001, lambda: RecordingIndex(folder), "idx")
+    stored = {}
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name)) as f:
+            stored[name] = f.read()
+    assert stored == {f"idx-{r.doc_id}": r.data for r in sent.collect()}
+
+
+def test_rows_are_stored_as_a_table_without_a_client(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="hash-"), "table")
+    rows = sensor_latest_hash(spark, sf001, out_dir=out).collect()
+    assert rows and sorted(spark.read.parquet(out).collect()) == sorted(rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.text import double_text
 from eventide.functions.time import whole_steps
 from eventide.plans import sensors, ticks
-from eventide.sources.sinks import FolderHash, read_folder_hash, upsert_statement
+from eventide.sources.sinks import upsert_statement
 from eventide.streaming import jobs
 
 
@@ -82,13 +82,6 @@ def test_task_map_sets_up_and_tears_down_once_per_task(spark, sf001):
         os.listdir(folder))
 
 
-def test_hash_keeps_the_last_write(spark):
-    folder = tempfile.mkdtemp(prefix="hash-")
-    for value in ("9.5", "10.5"):
-        FolderHash(folder).hset("h", {"s": value})
-    assert [r.value for r in read_folder_hash(spark, folder, "h").collect()] == ["10.5"]
-
-
 def test_upsert_statement_for_mysql():
     assert upsert_statement("jdbc:mysql://db/x", "t", "t_stage", ["id"], ["id", "seq", "v"],
                             "seq") == (
