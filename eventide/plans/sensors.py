@@ -17,6 +17,7 @@ from eventide.operators.sequence import (
     position_bucket, previous_row, running_agg, running_count, time_bucket, time_bucket_seconds,
 )
 from eventide.operators.stateful import retract_changelog, rising_alert
+from eventide.operators.thinning import thin
 from eventide.operators.transforms import (
     map_with_task_context, side_outputs, with_processing_time,
 )
@@ -126,6 +127,13 @@ def sensor_top2(spark: SparkSession, root: str) -> DataFrame:
     return out.select("sensor_id", "temperature", "rank")
 
 
+def sensor_thinning(spark: SparkSession, root: str, degrees: float = 1.0) -> DataFrame:
+    """Readings worth storing: those at least ``degrees`` away from the sensor's last stored one."""
+    r = readings(spark, root).select("seq", "sensor_id", "ts", "temperature")
+    return thin(r, ["sensor_id"], ["ts", "seq"], "temperature", degrees,
+                time_bucket("ts", time_bucket_seconds(r, "ts")))
+
+
 def sensor_id_hash(spark: SparkSession, root: str, factor: int = 10,
                    view: str = "sensor_readings_view") -> DataFrame:
     """Registered SQL function: JVM string hash of each sensor id times ``factor``."""
