@@ -33,38 +33,6 @@ class Machine:
         return None
 
 
-class RisingAlert(Machine):
-    """Previous value and at most one armed deadline per sensor."""
-    duration_us = 1_000_000
-
-    def step(self, row):
-        out = []
-        v = row["temperature"]
-        if v is None:
-            return out
-        p, d = self.state.get("p"), self.state.get("d")
-        if d is not None and row["t"] > d:
-            out.append((d, p))
-            d = None
-        if p is not None:
-            if v > p and d is None:
-                d = row["t"] + self.duration_us
-            elif v < p:
-                d = None
-        self.state["p"], self.state["d"] = float(v), d
-        return out
-
-    def flush(self, watermark_us):
-        d = self.state.get("d")
-        if d is not None and d <= watermark_us:
-            self.state["d"] = None
-            return [(d, self.state.get("p"))]
-        return []
-
-    def deadline(self):
-        return self.state.get("d")
-
-
 class Reconcile(Machine):
     """Two waiting queues (orders, payments) matched oldest first within a tolerance."""
     tolerance_us = 5_000_000

@@ -1,10 +1,10 @@
 """Keyed state machines in batch, split into independent segments.
 
-A per-key state machine (alert timers, reconciliation queues) reads its
+A per-key state machine (a reconciliation queue, say) reads its
 rows in order.  Running it per key would put a hot key in one task, so each
 operator first finds *reset points*: rows after which the state is known
-no matter what came before (a fall disarms an alert timer; a quiet gap
-longer than the tolerance empties a matching queue).  Reset points cut each
+no matter what came before (a quiet gap longer than the tolerance empties
+a matching queue).  Reset points cut each
 key's rows into segments that start from a known state; the segment id is a
 running count of resets (see :mod:`eventide.operators.sequence`), and each
 ``(key, segment)`` runs the machine (see :mod:`eventide.operators.machines`) over
@@ -14,13 +14,13 @@ hash-partitioned, sorted segments in one ``mapInPandas`` pass.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.machines import Machine, Reconcile, RisingAlert
+from eventide.operators.machines import Machine, Reconcile
 from eventide.operators.sequence import (
     previous_row, running_agg, time_bucket, time_bucket_seconds,
 )
@@ -34,8 +34,7 @@ _END_OF_INPUT = 1 << 62
 
 
 def run_segments(prepared: DataFrame, key: str, order: list[str], fields: list[str],
-                 machine: type[Machine], output_schema: str,
-                 initial: Callable[[dict], dict] | None = None) -> DataFrame:
+                 machine: type[Machine], output_schema: str) -> DataFrame:
     """Run ``machine`` over each ``(key, _segment)`` of ``prepared`` in order.
 
     ``prepared`` holds ``key``, ``_segment``, ``_t`` (event time in
@@ -43,8 +42,7 @@ def run_segments(prepared: DataFrame, key: str, order: list[str], fields: list[s
     hash-partitioned and sorted within partitions, then one ``mapInPandas``
     pass walks each partition, so the cost per segment is a few Python
     calls rather than a task-side group.  A segment spanning Arrow batches
-    keeps its machine across them.  ``initial(first_row)`` gives a
-    segment's starting state.
+    keeps its machine across them.
     """
     names = [f.strip().split()[0] for f in output_schema.split(",")]
     cols = list(dict.fromkeys([key, "_segment", "_t", *order, *fields]))
@@ -61,7 +59,7 @@ def run_segments(prepared: DataFrame, key: str, order: list[str], fields: list[s
                     if m is not None:
                         out.extend((current[0], *o) for o in m.flush(_END_OF_INPUT))
                     current = seg
-                    m = machine(initial(rec) if initial else None)
+                    m = machine()
                 row = {f: (None if isinstance(v, float) and v != v else v)
                        for f, v in rec.items()}
                 row["t"] = int(row.pop("_t"))
@@ -83,7 +81,7 @@ def keyed_process(df: DataFrame, key: str, ts: str, order: list[str], fields: li
     ``machine`` subclasses :class:`eventide.operators.machines.Machine`;
     ``output_schema`` starts with the key column.  Without ``segment`` a key
     is one sequence (one task per key); pass a column of reset-point
-    segments, as :func:`rising_alert` does, to split hot keys.
+    segments, as :func:`reconcile` does, to split hot keys.
     """
     seg = F.col(segment) if segment else F.lit(0).cast("long")
     prepared = df.select(key, seg.alias("_segment"), F.unix_micros(F.col(ts)).alias("_t"),
@@ -142,53 +140,6 @@ def co_process(left: DataFrame, right: DataFrame, key: str, ts: str, order: list
                          segment)
 
 
-# ---------------------------------------------------------------- rising alert
-
-def _rising_start(first: dict) -> dict:
-    prev = first.get("_p")
-    return {"p": None if prev is None or prev != prev else float(prev), "d": None}
-
-
-def rising_alert(df: DataFrame, key: str, ts: str, seq: str, value: str,
-                 duration_seconds: float = 1.0, bucket_seconds: float | None = None
-                 ) -> DataFrame:
-    """Alerts when a key's value keeps rising for ``duration`` without a fall.
-
-    Rows are taken per key in ``(ts, seq)`` order, null values skipped.  A
-    rise arms a timer at ``ts + duration`` unless one is armed; a fall
-    disarms it; an armed timer fires before the first row after it (and at
-    end of input).  Returns ``key, alert_ts, last_temperature``.
-
-    Segments end after every fall and before every gap longer than the
-    duration: at both points no timer can be armed, so each segment starts
-    unarmed with the previous row's value.
-    """
-    dur = _micros(duration_seconds)
-    rows = df.where(F.col(value).isNotNull()).select(key, ts, seq, value)
-    order = [F.col(ts), F.col(seq)]
-    bucket = time_bucket(ts, bucket_seconds or time_bucket_seconds(rows, ts))
-    rows = previous_row(rows, [key], order, [ts, value], bucket, prefix="_prev_")
-    fall = F.coalesce(F.col(value) < F.col(f"_prev_{value}"), F.lit(False))
-    gap = F.coalesce(F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"_prev_{ts}")) > dur,
-                     F.lit(True))
-    rows = rows.withColumn("_fall", fall.cast("long")).withColumn("_gap", gap.cast("long"))
-    rows = running_agg(rows, [key], order, F.col("_fall") + F.col("_gap"), "sum",
-                       "_resets", bucket)
-    prepared = rows.select(key, (F.col("_resets") - F.col("_fall")).alias("_segment"),
-                           F.unix_micros(F.col(ts)).alias("_t"), seq,
-                           F.col(value).alias("temperature"),
-                           F.col(f"_prev_{value}").alias("_p"))
-
-    class Rising(RisingAlert):
-        duration_us = dur
-
-    alerts = run_segments(prepared, key, [seq], ["temperature", "_p"], Rising,
-                          f"{key} string, _alert long, last_temperature double",
-                          _rising_start)
-    return alerts.select(key, F.timestamp_micros("_alert").alias("alert_ts"),
-                         "last_temperature")
-
-
 # -------------------------------------------------------------- reconciliation
 
 def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str,

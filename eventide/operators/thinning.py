@@ -72,12 +72,14 @@ def kept_positions(x: np.ndarray, last: float | None, step: float) -> list[int]:
     return kept
 
 
-def _outcomes(x: np.ndarray, step: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def outcomes(x: np.ndarray, step: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lows, highs and last kept values of a bucket.
 
     A walk that starts from ``v`` ends with the value at the first place where the
     high or the low is a step away from ``v``.
     """
+    if not len(x):
+        return x, x, x
     following = first_moves(x, x, np.arange(1, len(x) + 1), step)
     end = np.where(following < len(x), following, np.arange(len(x)))
     while (end != end[end]).any():
@@ -143,9 +145,9 @@ def last_kept_before(df: DataFrame, keys: list[str], order: list[str], value: st
     listed = T.StructType([*fields[:-1], *[T.StructField(c, several)
                                            for c in ("_low", "_high", "_end")]])
 
-    def outcomes(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def listing(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         x = rows.sort_values(order)[value].to_numpy()
-        return pd.DataFrame([[*key, *_outcomes(x, step)]], columns=listed.names)
+        return pd.DataFrame([[*key, *outcomes(x, step)]], columns=listed.names)
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, last = None, None
@@ -164,7 +166,7 @@ def last_kept_before(df: DataFrame, keys: list[str], order: list[str], value: st
             yield pd.DataFrame(out, columns=fields.names)
 
     columns = list(dict.fromkeys([*keys, "_bk", *order, value]))
-    lists = df.select(*columns).groupBy(*keys, "_bk").applyInPandas(outcomes, listed)
+    lists = df.select(*columns).groupBy(*keys, "_bk").applyInPandas(listing, listed)
     return (lists.repartition(*keys).sortWithinPartitions(*keys, "_bk")
             .mapInPandas(follow, fields))
 

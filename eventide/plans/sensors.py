@@ -13,10 +13,11 @@ from eventide.functions.text import register_string_hash
 from eventide.functions.time import window_bounds
 from eventide.operators.joins import gate_by_control
 from eventide.operators.ranking import top_n
+from eventide.operators.rising import rising_alert
 from eventide.operators.sequence import (
     position_bucket, previous_row, running_agg, running_count, time_bucket, time_bucket_seconds,
 )
-from eventide.operators.stateful import retract_changelog, rising_alert
+from eventide.operators.stateful import retract_changelog
 from eventide.operators.thinning import thin
 from eventide.operators.transforms import (
     map_with_task_context, side_outputs, with_processing_time,

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators.joins import gate_by_control
 from eventide.operators.ranking import top_n
-from eventide.operators.stateful import reconcile, rising_alert
+from eventide.operators.rising import rising_alert
+from eventide.operators.stateful import reconcile
 from eventide.plans.logins import failed_login_runs
 from eventide.plans.orders import order_timeouts, payment_deadline
 from eventide.sources.tables import stream_table

@@ -12,7 +12,8 @@ from eventide.operators.lateness import (
 from eventide.operators.patterns import match_runs
 from eventide.operators.ranking import top_n
 from eventide.operators.sequence import running_count
-from eventide.operators.stateful import reconcile, retract_changelog, rising_alert
+from eventide.operators.rising import rising_alert
+from eventide.operators.stateful import reconcile, retract_changelog
 from eventide.operators.transforms import co_flat_map, replicate_by_tag
 from eventide.plans.logins import failed_login_runs
 from eventide.plans.orders import order_timeouts, payment_deadline
