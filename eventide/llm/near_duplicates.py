@@ -34,8 +34,9 @@ BANDS = 32
 VALUES_PER_BAND = 6
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-#: Documents on each side of one comparison cell, about.
+#: Documents, and bytes of their texts, on each side of one comparison cell, about.
 CELL_ROWS = 500
+CELL_BYTES = 8 << 20
 
 
 def distinct_shingles(texts: list[bytes | None], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,12 +103,14 @@ def _links(probes: DataFrame, members: DataFrame, texts: DataFrame, size: int,
            min_percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of a probe and a similar member of its bucket.
 
-    Both inputs have ``bucket``, ``id`` and ``part``; pairs within one part
-    are not looked for.  A bucket is cut into cells that take up to
-    ``CELL_ROWS`` probes and members, about, and each pair meets in one cell.
+    Both inputs have ``bucket``, ``id``, ``part`` and ``bytes``; pairs within one
+    part are not looked for.  A bucket is cut into cells that take up to
+    ``CELL_ROWS`` probes and members, about, or fewer if their texts are long, and
+    each pair meets in one cell.
     """
-    blocks_of = lambda rows, name: rows.groupBy("bucket").agg(
-        F.ceil(F.count(F.lit(1)) / CELL_ROWS).cast("int").alias(name))
+    blocks_of = lambda rows, name: rows.groupBy("bucket").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / CELL_ROWS), F.ceil(F.sum("bytes") / CELL_BYTES)
+    ).cast("int").alias(name))
     cut = blocks_of(probes, "rows").join(blocks_of(members, "columns"), "bucket")
 
     def dealt(rows: DataFrame, own: str, other: str, probe: bool) -> DataFrame:
@@ -156,7 +159,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str = "text",
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.col(text_col).cast("binary").alias("text"))
     signed = (with_signatures(texts, "text", shingle_words, bands, values_per_band)
-              .select("id", F.col("n_shingles").alias("n"), "set_key", "bands").checkpoint())
+              .select("id", F.col("n_shingles").alias("n"), "set_key", "bands",
+                      F.octet_length("text").cast("long").alias("bytes")).checkpoint())
     linkable = signed.where((F.col("n") > 0) & F.col("id").isNotNull())
 
     # Documents with equal sets are one from here on, named by their smallest id.
@@ -164,23 +168,25 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str = "text",
     placed = linkable.join(first, "set_key")
     same = placed.where("id != first").select("id", "first")
     member = (placed.where("id = first").dropDuplicates(["set_key"])
-              .select("id", "n", F.explode("bands").alias("bucket")))
-    hub = (member.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("hub"),
+              .select("id", "n", "bytes", F.explode("bands").alias("bucket")))
+    hub = (member.groupBy("bucket").agg(F.min(F.struct("id", "n", "bytes")).alias("hub"),
                                         F.count(F.lit(1)).alias("members"))
            .where("members > 1").select("bucket", "hub"))
     shared = member.join(hub, "bucket").checkpoint()
     needed = texts.join(shared.select("id").distinct(), "id").distinct().checkpoint()
 
     near_size = (100 * F.least("n", "hub.n") >= min_percent * F.greatest("n", "hub.n"))
-    others = (shared.where((F.col("id") != F.col("hub.id")) & near_size)
-              .select(F.col("hub.id").alias("bucket"), "id", F.lit(1).alias("part")).distinct())
-    hubs = others.select("bucket", F.col("bucket").alias("id"), F.lit(0).alias("part")).distinct()
+    near = shared.where((F.col("id") != F.col("hub.id")) & near_size)
+    others = near.select(F.col("hub.id").alias("bucket"), "id", "bytes",
+                         F.lit(1).alias("part")).distinct()
+    hubs = near.select(F.col("hub.id").alias("bucket"), "hub.id", "hub.bytes",
+                       F.lit(0).alias("part")).distinct()
     links = _links(hubs, others, needed, shingle_words, min_percent)
     group = connected(links, "part")
 
     # Buckets that still hold several components: search across them.
     parts = shared.join(group, "id", "left").select(
-        "bucket", "id", F.coalesce("part", "id").alias("part"))
+        "bucket", "id", "bytes", F.coalesce("part", "id").alias("part"))
     main = (parts.groupBy("bucket").agg(F.min("part").alias("main"), F.max("part").alias("last"))
             .where("main != last").select("bucket", "main"))
     mixed = parts.join(main, "bucket").checkpoint()
