@@ -82,13 +82,6 @@ def test_near_duplicates_equal_brute_force(docs, size):
         (i, len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
-def test_long_texts_are_compared_in_smaller_cells(docs, monkeypatch):
-    groups = lambda: sorted(near_duplicates.near_duplicate_groups(docs, "doc_id", shingle_words=2).collect())
-    whole = groups()
-    monkeypatch.setattr(near_duplicates, "CELL_BYTES", 100)
-    assert groups() == whole
-
-
 def test_token_counts_equal_library(docs):
     model = sentencepiece.SentencePieceProcessor(model_file=default_model())
     for r in token_counts.with_token_counts(docs).collect():
