@@ -53,35 +53,25 @@ LATERAL_SPLIT_SQL = """
 SELECT l.line_id, w.position, l.value AS s, w.word, w.length
 FROM {view} l, LATERAL {fn}(l.value) w
 """
-LATERAL_SPLIT_OUTER_SQL = """
-SELECT l.line_id, w.position, l.value AS s, w.word, w.length
-FROM {view} l LEFT JOIN LATERAL {fn}(l.value) w ON true
-"""
 
 
 def lateral_split_of(spark: SparkSession, lines: DataFrame, outer: bool = False,
                      view: str = "text_lines_view") -> DataFrame:
     """Lines (``line_id, value``) joined laterally with their '#'-separated words."""
-    fn = register_word_split(spark, "split_words", "#")
+    fn = register_word_split(spark, "split_words_outer" if outer else "split_words", "#", outer)
     lines.createOrReplaceTempView(view)
-    statement = LATERAL_SPLIT_OUTER_SQL if outer else LATERAL_SPLIT_SQL
-    return spark.sql(statement.format(view=view, fn=fn))
-
-
-def _lateral(spark: SparkSession, root: str, statement: str, view: str) -> DataFrame:
-    return lateral_split_of(spark, read_table(spark, root, "text_lines"),
-                            statement is LATERAL_SPLIT_OUTER_SQL, view)
+    return spark.sql(LATERAL_SPLIT_SQL.format(view=view, fn=fn))
 
 
 def lateral_split(spark: SparkSession, root: str, view: str = "text_lines_view") -> DataFrame:
     """Each line joined with its '#'-separated words and their lengths."""
-    return _lateral(spark, root, LATERAL_SPLIT_SQL, view)
+    return lateral_split_of(spark, read_table(spark, root, "text_lines"), view=view)
 
 
 def lateral_split_outer(spark: SparkSession, root: str,
                         view: str = "text_lines_view") -> DataFrame:
     """As :func:`lateral_split`, keeping lines with no words once with nulls."""
-    return _lateral(spark, root, LATERAL_SPLIT_OUTER_SQL, view)
+    return lateral_split_of(spark, read_table(spark, root, "text_lines"), True, view)
 
 
 def replicate_rows(spark: SparkSession, root: str) -> DataFrame:

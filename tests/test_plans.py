@@ -1,6 +1,6 @@
 """Physical plans have the shape the jobs rely on at scale."""
 
-from eventide.plans import clickstream, logins, sensors, weblog
+from eventide.plans import clickstream, logins, sensors, text, weblog
 
 
 def plan(df) -> str:
@@ -69,3 +69,9 @@ def test_single_partition_steps_only_see_bucket_tables(spark, sf001):
                    for i in range(len(lines) - 1))
         assert not any("BroadcastNestedLoopJoin" in line or "CartesianProduct" in line
                        for line in lines)
+
+
+def test_lines_without_words_are_kept_without_a_join(spark, sf001):
+    p = plan(text.lateral_split_outer(spark, sf001))
+    assert "Generate" in p
+    assert "Join" not in p and "Exchange" not in p
