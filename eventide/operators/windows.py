@@ -7,7 +7,8 @@ pane (a map-side partial aggregate, so the raw rows are never multiplied),
 and each pane total is then added to the ``size / slide`` windows that
 contain it.  The fan-out therefore applies to distinct ``(key, pane)``
 pairs, not to raw rows, which matters when one hot key holds a large share
-of the input.
+of the input, and it happens where a key's panes already are together, so
+it is never shuffled.
 """
 
 from __future__ import annotations
@@ -40,25 +41,39 @@ def tumbling_count(df: DataFrame, keys: list[str], ts: str, size_seconds: float,
     return tumbling_agg(df, keys, ts, size_seconds, [F.count(F.lit(1)).alias(name)])
 
 
+def pane_count(df: DataFrame, keys: list[str], ts: str, slide_seconds: float) -> DataFrame:
+    """Rows ``n`` per key and ``pane``; pane ``p`` covers ``[p*slide, (p+1)*slide)``."""
+    pane = whole_steps(F.unix_micros(F.col(ts)), _micros(slide_seconds))
+    return df.groupBy(*keys, pane.alias("pane")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def add_panes(panes: DataFrame, keys: list[str], per_window: int, name: str = "count") -> DataFrame:
+    """Totals per key and sliding window of ``per_window`` panes: ``keys, end, <name>``.
+
+    ``end`` is the pane behind the window's last one.  ``panes`` holds ``keys,
+    pane, n``.  They are dealt by key and stretch of time, so a key with a long
+    history is spread over tasks; a pane near a border goes to both stretches.
+    """
+    stretch = 16 * per_window
+    first, last, part = F.col("pane") + 1, F.col("pane") + per_window, F.col("_part")
+    dealt = panes.withColumn("_part", F.explode(F.sequence(
+        whole_steps(first, stretch), whole_steps(last, stretch)))).repartition(*keys, "_part")
+    ends = F.sequence(F.greatest(first, part * stretch), F.least(last, (part + 1) * stretch - 1))
+    return (dealt.withColumn("end", F.explode(ends)).groupBy(*keys, "_part", "end")
+            .agg(F.sum("n").alias(name)).drop("_part"))
+
+
 def sliding_count(df: DataFrame, keys: list[str], ts: str, size_seconds: float,
                   slide_seconds: float, name: str = "count") -> DataFrame:
     """Rows per key and sliding window; returns ``keys, window_end, <name>``.
 
-    Requires ``size`` to be a whole multiple of ``slide``.  Pane ``p`` covers
-    ``[p*slide, (p+1)*slide)`` and lies in the windows ending at panes
-    ``p+1 .. p+size/slide``.
+    Requires ``size`` to be a whole multiple of ``slide``.
     """
     size_us, slide_us = _micros(size_seconds), _micros(slide_seconds)
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
-    fan_out = size_us // slide_us
-    pane = whole_steps(F.unix_micros(F.col(ts)), slide_us)
-    panes = df.groupBy(*keys, pane.alias("_pane")).agg(F.count(F.lit(1)).alias("_n"))
-    ends = panes.withColumn(
-        "_end", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + fan_out)))
-    return (ends.groupBy(*keys, F.timestamp_micros(F.col("_end") * slide_us)
-                         .alias("window_end"))
-            .agg(F.sum("_n").alias(name)))
+    counts = add_panes(pane_count(df, keys, ts, slide_seconds), keys, size_us // slide_us, name)
+    return counts.select(*keys, F.timestamp_micros(F.col("end") * slide_us).alias("window_end"), name)
 
 
 def window_fold(df: DataFrame, keys: list[str], ts: str, size_seconds: float,

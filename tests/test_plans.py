@@ -75,3 +75,14 @@ def test_lines_without_words_are_kept_without_a_join(spark, sf001):
     p = plan(text.lateral_split_outer(spark, sf001))
     assert "Generate" in p
     assert "Join" not in p and "Exchange" not in p
+
+
+def test_windows_of_a_ranking_are_not_shuffled_before_the_limit(spark, sf001):
+    for df in (clickstream.hot_items(spark, sf001),
+               weblog.hot_urls(spark, sf001)):
+        steps = plan(df).splitlines()
+        fan_out = next(i for i, line in enumerate(steps) if "Generate explode" in line)
+        # From the result down: one exchange, of rows that passed the limit in their task.
+        above = [line for line in steps[:fan_out] if "Exchange" in line or "WindowGroupLimit" in line]
+        assert len([line for line in above if "Exchange" in line]) == 1
+        assert "WindowGroupLimit" in above[-1]
