@@ -50,23 +50,32 @@ def hot_categories(spark: SparkSession, root: str) -> DataFrame:
 
 # One statement: hopping counts built from five-minute pane counts (each
 # pane adds its count to the twelve one-hour windows containing it), a row
-# number per window end, and the rank filter.
+# number per window end, and the rank filter.  Panes are dealt by item and
+# stretch of time (a pane near a border to both), so that adding them up
+# shuffles nothing more.
 HOT_ITEMS_VIEW_SQL = """
 SELECT item_id, item_count, window_end, row_num FROM (
   SELECT item_id, item_count, window_end,
          ROW_NUMBER() OVER (PARTITION BY window_end
                             ORDER BY item_count DESC, item_id ASC) AS row_num
   FROM (
-    SELECT item_id, timestamp_micros((pane + k) * {slide_us}) AS window_end,
+    SELECT item_id, timestamp_micros(end * {slide_us}) AS window_end,
            SUM(pane_count) AS item_count
     FROM (
-      SELECT item_id, floor(unix_micros(ts) / {slide_us}) AS pane, COUNT(*) AS pane_count
-      FROM {view}
-      WHERE behavior = 'pv'
-      GROUP BY item_id, floor(unix_micros(ts) / {slide_us})
-    ) panes
-    LATERAL VIEW explode(sequence(1, {panes_per_window})) ends AS k
-    GROUP BY item_id, timestamp_micros((pane + k) * {slide_us})
+      SELECT /*+ REPARTITION(item_id, part) */ item_id, part, pane, pane_count
+      FROM (
+        SELECT item_id, floor(unix_micros(ts) / {slide_us}) AS pane, COUNT(*) AS pane_count
+        FROM {view}
+        WHERE behavior = 'pv'
+        GROUP BY item_id, floor(unix_micros(ts) / {slide_us})
+      ) panes
+      LATERAL VIEW explode(sequence(floor((pane + 1) / {stretch}),
+                                    floor((pane + {panes_per_window}) / {stretch}))) parts AS part
+    ) dealt
+    LATERAL VIEW explode(sequence(greatest(pane + 1, part * {stretch}),
+                                  least(pane + {panes_per_window},
+                                        (part + 1) * {stretch} - 1))) ends AS end
+    GROUP BY item_id, part, end
   ) counts
 ) ranked
 WHERE row_num <= {n}
@@ -78,7 +87,7 @@ def hot_items_sql(spark: SparkSession, root: str, view: str = "user_behavior_vie
     """The flagship ranking as one SQL statement over a temporary view."""
     read_table(spark, root, "user_behavior").createOrReplaceTempView(view)
     statement = HOT_ITEMS_VIEW_SQL.format(view=view, n=int(n), slide_us=300_000_000,
-                                          panes_per_window=12)
+                                          panes_per_window=12, stretch=192)
     return spark.sql(statement).select(
         "item_id", "item_count", "window_end", F.col("row_num").cast("long"))
 

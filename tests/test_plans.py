@@ -78,7 +78,7 @@ def test_lines_without_words_are_kept_without_a_join(spark, sf001):
 
 
 def test_windows_of_a_ranking_are_not_shuffled_before_the_limit(spark, sf001):
-    for df in (clickstream.hot_items(spark, sf001),
+    for df in (clickstream.hot_items(spark, sf001), clickstream.hot_items_sql(spark, sf001),
                weblog.hot_urls(spark, sf001)):
         steps = plan(df).splitlines()
         fan_out = next(i for i, line in enumerate(steps) if "Generate explode" in line)
