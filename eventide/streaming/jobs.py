@@ -63,20 +63,14 @@ def hot_items_stream(spark: SparkSession, root: str, out_dir: str | None = None,
     src = _behavior_lines(spark, root, lines, topic)
     out_dir = work_dir(spark, "hot_items_stream", out_dir)
     rows = _valid_rows(parse_behavior_lines(src), out_dir).where(F.col("behavior") == "pv")
-    counts = window_aggregate(rows, ["item_id"], "ts", 3600.0, 0.0,
-                              [_count("count")], slide=300.0)
-    return run_ranked(spark, counts, "hot_items_stream", "item_id", 3,
-                      "window_end timestamp, item_id long, count long, rank long", out_dir)
+    return run_ranked(spark, rows, "hot_items_stream", "item_id", 3, 3600.0, 300.0, out_dir=out_dir)
 
 
 def hot_urls_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Top three URLs per minute sliding by five seconds, five seconds of disorder."""
     out_dir = work_dir(spark, "hot_urls_stream", out_dir)
     log = _valid_rows(parse_access_log(stream_table(spark, root, "access_log_lines")), out_dir)
-    counts = window_aggregate(log, ["url"], "ts", 60.0, 5.0, [_count("count")],
-                              slide=5.0)
-    return run_ranked(spark, counts, "hot_urls_stream", "url", 3,
-                      "window_end timestamp, url string, count long, rank long", out_dir)
+    return run_ranked(spark, log, "hot_urls_stream", "url", 3, 60.0, 5.0, 5.0, out_dir)
 
 
 # ------------------------------------------------------------ plain windows
@@ -302,11 +296,7 @@ def hot_categories_stream(spark: SparkSession, root: str,
     """Top three categories per sliding hour over the clickstream stream."""
     rows = stream_table(spark, root, "user_behavior").where(
         (F.col("behavior") == "pv") & F.col("category_id").isNotNull())
-    counts = window_aggregate(rows, ["category_id"], "ts", 3600.0, 0.0,
-                              [_count("count")], slide=300.0)
-    return run_ranked(spark, counts, "hot_categories_stream", "category_id", 3,
-                      "window_end timestamp, category_id long, count long, rank long",
-                      out_dir)
+    return run_ranked(spark, rows, "hot_categories_stream", "category_id", 3, 3600.0, 300.0, out_dir=out_dir)
 
 
 def window_join_of(creates: DataFrame, payments: DataFrame, size_seconds: float = 10.0,

@@ -159,3 +159,17 @@ def test_hot_items_stream_from_a_replayed_topic(spark, sf001):
     from_table = jobs.hot_items_stream(spark, sf001, out_dir=os.path.join(root, "b"))
     assert from_topic.count() == from_table.count() > 0
     assert from_topic.exceptAll(from_table).count() == 0
+
+
+def test_hot_items_stream_keeps_panes_and_counts_rows_of_open_windows(spark, one_file_per_batch):
+    root = tempfile.mkdtemp(prefix="hot-panes-")
+    rows = [(7, 0), (7, 4000), (8, 1000), (8, 1100), (9, 9000)]  # 8 comes late, to open and closed windows
+    frame = pd.DataFrame({"line_no": range(len(rows)),
+                          "value": [f"1,{item},3,pv,{EPOCH_2024 + t}" for item, t in rows]})
+    write_parts(root, "behavior_lines", frame, len(rows))
+    got = {(int(r.window_end.timestamp()) - EPOCH_2024, r.item_id): r["count"] for r in
+           jobs.hot_items_stream(spark, root, out_dir=os.path.join(root, "out")).collect()}
+    assert got[3600, 7] == 1 and (3600, 8) not in got
+    assert got[4200, 8] == 2 and got[4500, 8] == 2 and got[4200, 7] == 1
+    assert max(end for end, _ in got) <= 9000
+    assert spark.read.parquet(os.path.join(root, "out", "panes")).count() == len(rows)
