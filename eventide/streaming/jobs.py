@@ -9,7 +9,6 @@ The ``*_of`` functions are the reusable stream transformations.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from eventide.operators.lateness import event_timers
 from eventide.operators.sequence import position_bucket, running_count
 from eventide.operators.stateful import retract_changelog
 from eventide.streaming.runner import (
-    batch_folder_writer, read_batches, run_available, work_dir,
+    batch_folder_writer, frontier, move_frontier, read_batches, run_available, work_dir,
 )
 from eventide.streaming.windows import run_ranked, run_windowed, window_aggregate
 
@@ -332,62 +331,47 @@ def order_payment_window_join_stream(spark: SparkSession, root: str,
     return spark.read.parquet(f"{out}/data")
 
 
-def allowed_lateness_of(rows: DataFrame, key: str, ts: str, order: str,
-                        size_seconds: float, delay_seconds: float,
-                        lateness_seconds: float) -> DataFrame:
+def allowed_lateness_of(rows: DataFrame, key: str, ts: str, size_seconds: float,
+                        delay_seconds: float, lateness_seconds: float, out: str) -> DataFrame:
     """Window firings with allowed lateness on a stream: ``key, window_end, kind, count``.
 
-    The frontier is the micro-batch watermark.  Spark drops rows behind its
-    own watermark before a timed stateful operator sees them, so the
-    watermark is declared ``slack = lateness + size`` later than the delay
-    and shifted back inside; every row Spark drops is one the rule drops too.
-    Each ``(key, window)`` keeps its count and whether it fired; a timeout
-    at the window end fires ``first``, later kept rows fire ``update``, and
-    the state is removed once the lateness has passed.
+    The frontier is the latest time of the micro-batches so far, less the delay.
+    A window fires ``first`` in the micro-batch that moves the frontier to its
+    end, then ``update`` for each row that comes before its lateness has passed.
+    Open windows are kept in ``out/windows``, one row for each key and window.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    slack_ms = int((lateness_seconds + size_seconds) * 1000)
-    lateness = int(lateness_seconds * 1_000_000)
-    declared = f"{int(delay_seconds * 1000) + slack_ms} milliseconds"
-    prepared = (rows.withWatermark(ts, declared)
-                .withColumn("_end", F.unix_micros(window_bounds(F.col(ts), size_seconds)[1]))
-                .select(key, ts, "_end", order))
-
-    def fire(group, batches, state):
-        k, end = group[0], int(group[1])
-        frontier = (state.getCurrentWatermarkMs() + slack_ms) * 1000
-        count, fired = state.get if state.exists else (0, False)
-        count, fired = int(count), bool(fired)
-        out = []
-        if not fired and count > 0 and frontier >= end:
-            out.append(("first", count))
-            fired = True
-        for pdf in batches:
-            for _ in pdf.sort_values(order)[order]:
-                if frontier >= end + lateness:
-                    continue
-                count += 1
-                if fired:
-                    out.append(("update", count))
-        if state.hasTimedOut and not fired and count > 0:
-            out.append(("first", count))
-            fired = True
-        if frontier >= end + lateness and (fired or count == 0):
-            state.remove()
-        else:
-            state.update((count, fired))
-            target = end if not fired else end + lateness
-            state.setTimeoutTimestamp(int(max(target // 1000 - slack_ms,
-                                              state.getCurrentWatermarkMs() + 1)))
-        if out:
-            yield pd.DataFrame({key: [k] * len(out), "_end": [end] * len(out),
-                                "kind": [o[0] for o in out], "count": [o[1] for o in out]})
-
-    out = prepared.groupBy(key, "_end").applyInPandasWithState(
-        fire, f"{key} string, _end long, kind string, count long", "count long, fired boolean",
-        "append", GroupStateTimeout.EventTimeTimeout)
-    return out.select(key, F.timestamp_micros("_end").alias("window_end"), "kind", "count")
+    delay, lateness = int(delay_seconds * 1_000_000), int(lateness_seconds * 1_000_000)
+    state = f"{key} string, window_end timestamp, held long, new long, fired boolean, fires boolean"
+
+    def write(batch: DataFrame, number: int) -> None:
+        session, used = batch.sparkSession, batch.persist()
+        before = frontier(session, f"{out}/clock", number)
+        now = move_frontier(session, f"{out}/clock", number, used.agg(F.max(F.unix_micros(ts))).first()[0])
+
+        def passed(latest: int | None, wait: int = 0):
+            return F.lit(False) if latest is None else F.unix_micros("window_end") <= latest - delay - wait
+        new = (used.select(key, window_bounds(F.col(ts), size_seconds)[1].alias("window_end"))
+               .groupBy(key, "window_end").agg(_count("new"))
+               .select(key, "window_end", F.lit(0).cast("long").alias("held"), "new", F.lit(False).alias("fired")))
+        stored = read_batches(session, f"{out}/windows", state)
+        kept = stored.where(F.col("batch") == number - 1).select(
+            key, "window_end", (F.col("held") + F.col("new")).alias("held"), F.lit(0).cast("long").alias("new"),
+            (F.col("fired") | F.col("fires")).alias("fired"))
+        (new.unionByName(kept).where(~passed(before, lateness)).groupBy(key, "window_end")
+         .agg(F.sum("held").alias("held"), F.sum("new").alias("new"), F.bool_or("fired").alias("fired"))
+         .withColumn("fires", ~F.col("fired") & passed(now))
+         .write.mode("overwrite").parquet(f"{out}/windows/batch={number}"))
+        used.unpersist()
+        total = F.col("held") + F.col("new")
+        counts = F.when(F.col("fires"), F.array(total)).when(
+            F.col("fired") & (F.col("new") > 0), F.sequence(F.col("held") + 1, total))
+        (session.read.schema(state).parquet(f"{out}/windows/batch={number}")
+         .select(key, "window_end", F.when(F.col("fires"), "first").otherwise("update").alias("kind"),
+                 F.explode(counts).alias("count"))
+         .write.mode("overwrite").parquet(f"{out}/fired/batch={number}"))
+    run_available(rows.select(key, ts), out, foreach_batch=write)
+    return read_batches(rows.sparkSession, f"{out}/fired",
+                        f"{key} string, window_end timestamp, kind string, count long").drop("batch")
 
 
 def tick_allowed_lateness_stream(spark: SparkSession, root: str,
@@ -395,8 +379,7 @@ def tick_allowed_lateness_stream(spark: SparkSession, root: str,
     """Allowed-lateness firings over the tick stream (size, delay, lateness 5 s)."""
     ticks = parse_key_time(stream_table(spark, root, "tick_lines")).rows
     out = work_dir(spark, "tick_allowed_lateness_stream", out_dir)
-    run_available(allowed_lateness_of(ticks, "key", "ts", "line_no", 5.0, 5.0, 5.0), out)
-    return spark.read.parquet(f"{out}/data")
+    return allowed_lateness_of(ticks, "key", "ts", 5.0, 5.0, 5.0, out)
 
 
 def sensor_count_changelog_stream(spark: SparkSession, root: str,

@@ -173,3 +173,12 @@ def test_hot_items_stream_keeps_panes_and_counts_rows_of_open_windows(spark, one
     assert got[4200, 8] == 2 and got[4500, 8] == 2 and got[4200, 7] == 1
     assert max(end for end, _ in got) <= 9000
     assert spark.read.parquet(os.path.join(root, "out", "panes")).count() == len(rows)
+
+
+def test_allowed_lateness_stream_keeps_one_row_a_window(spark, one_file_per_batch):
+    root = tempfile.mkdtemp(prefix="lateness-state-")
+    write_parts(root, "tick_lines", _tick_frame([("a", 1), ("a", 2), ("b", 3), ("a", 11), ("a", 3), ("a", 4)]), 2)
+    out = os.path.join(root, "out")
+    got = sorted((r.key, r.kind, r["count"]) for r in jobs.tick_allowed_lateness_stream(spark, root, out).collect())
+    assert got == [("a", "first", 4), ("b", "first", 1)]
+    assert spark.read.parquet(f"{out}/windows/batch=1").count() == 3
