@@ -31,7 +31,7 @@ def page_view_rows(behavior: DataFrame) -> DataFrame:
 def hot_items_of(rows: DataFrame, size: float = HOUR, slide: float = FIVE_MINUTES,
                  n: int = 3, key: str = "item_id") -> DataFrame:
     """Top ``n`` keys by count per sliding window: ``window_end, key, count, rank``."""
-    counts = sliding_count(rows.select(key, "ts"), [key], "ts", size, slide)
+    counts = sliding_count(rows.select(key, "ts"), [key], "ts", size, slide, top=n)
     ranked = top_n(counts, ["window_end"], [F.desc("count"), F.asc(key)], n)
     return ranked.select("window_end", key, "count", "rank")
 

@@ -36,7 +36,7 @@ def access_log(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_urls_of(log: DataFrame, size: float = MINUTE, slide: float = FIVE_SECONDS,
                 n: int = 3) -> DataFrame:
-    counts = sliding_count(log.select("url", "ts"), ["url"], "ts", size, slide)
+    counts = sliding_count(log.select("url", "ts"), ["url"], "ts", size, slide, top=n)
     ranked = top_n(counts, ["window_end"], [F.desc("count"), F.asc("url")], n)
     return ranked.select("window_end", "url", "count", "rank")
 

@@ -65,7 +65,8 @@ def run_ranked(spark: SparkSession, rows: DataFrame, name: str, key: str, n: int
         if before is not None:
             emitted = (before - delay_us) // slide_us
             panes, closed = panes.where(F.col("pane") > emitted - per_window), closed & (F.col("end") > emitted)
-        counts = add_panes(panes.groupBy(key, "pane").agg(F.sum("n").alias("n")), [key], per_window)
+        counts = add_panes(panes.groupBy(key, "pane").agg(F.sum("n").alias("n")), [key], per_window,
+                           top=n)
         top_n(counts.where(closed), ["end"], [F.desc("count"), F.asc(key)], n).select(
             F.timestamp_micros(F.col("end") * slide_us).alias("window_end"), key, "count", "rank").write.mode(
             "overwrite").parquet(f"{out}/ranked/batch={number}")
