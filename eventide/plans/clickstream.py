@@ -52,8 +52,48 @@ def hot_categories(spark: SparkSession, root: str) -> DataFrame:
 # pane adds its count to the twelve one-hour windows containing it), a row
 # number per window end, and the rank filter.  Panes are dealt by item and
 # stretch of time (a pane near a border to both), so that adding them up
-# shuffles nothing more.
+# shuffles nothing more.  The count of a window's n-th item among those seen in
+# its last pane is a floor; panes of items with fewer views around them than the
+# floors of all their windows are left out before they are added up.
 HOT_ITEMS_VIEW_SQL = """
+WITH panes AS (
+  SELECT item_id, floor(unix_micros(ts) / {slide_us}) AS pane, COUNT(*) AS pane_count
+  FROM {view}
+  WHERE behavior = 'pv'
+  GROUP BY item_id, floor(unix_micros(ts) / {slide_us})
+), dealt AS (
+  SELECT /*+ REPARTITION(item_id, part) */ item_id, part, pane, pane_count
+  FROM panes
+  LATERAL VIEW explode(sequence(floor((pane + 1) / {stretch}),
+                                floor((pane + {panes_per_window}) / {stretch}))) parts AS part
+), last_counts AS (
+  SELECT pane, part, SUM(pane_count) OVER (
+           PARTITION BY item_id, part ORDER BY pane
+           RANGE BETWEEN {reach} PRECEDING AND CURRENT ROW) AS item_count
+  FROM dealt
+), item_counts AS (
+  SELECT pane, item_count, COUNT(*) AS items
+  FROM last_counts
+  WHERE part = floor((pane + 1) / {stretch})
+  GROUP BY pane, item_count
+), floors AS (
+  SELECT pane, MAX(CASE WHEN as_many >= {n} THEN item_count END) AS least
+  FROM (SELECT pane, item_count,
+               SUM(items) OVER (PARTITION BY pane ORDER BY item_count DESC) AS as_many
+        FROM item_counts)
+  GROUP BY pane
+), needed AS (
+  SELECT pane, CASE WHEN COUNT(least) = {panes_per_window} THEN MIN(least) ELSE 0 END AS least
+  FROM (SELECT explode(sequence(pane - {reach}, pane)) AS pane, least FROM floors)
+  GROUP BY pane
+), contenders AS (
+  SELECT /*+ BROADCAST(needed) */ item_id, part, near.pane, pane_count
+  FROM (SELECT *, SUM(pane_count) OVER (
+                 PARTITION BY item_id, part ORDER BY pane
+                 RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING) AS around
+        FROM dealt) near
+  JOIN needed ON near.pane = needed.pane AND around >= least
+)
 SELECT item_id, item_count, window_end, row_num FROM (
   SELECT item_id, item_count, window_end,
          ROW_NUMBER() OVER (PARTITION BY window_end
@@ -61,17 +101,7 @@ SELECT item_id, item_count, window_end, row_num FROM (
   FROM (
     SELECT item_id, timestamp_micros(end * {slide_us}) AS window_end,
            SUM(pane_count) AS item_count
-    FROM (
-      SELECT /*+ REPARTITION(item_id, part) */ item_id, part, pane, pane_count
-      FROM (
-        SELECT item_id, floor(unix_micros(ts) / {slide_us}) AS pane, COUNT(*) AS pane_count
-        FROM {view}
-        WHERE behavior = 'pv'
-        GROUP BY item_id, floor(unix_micros(ts) / {slide_us})
-      ) panes
-      LATERAL VIEW explode(sequence(floor((pane + 1) / {stretch}),
-                                    floor((pane + {panes_per_window}) / {stretch}))) parts AS part
-    ) dealt
+    FROM contenders
     LATERAL VIEW explode(sequence(greatest(pane + 1, part * {stretch}),
                                   least(pane + {panes_per_window},
                                         (part + 1) * {stretch} - 1))) ends AS end
@@ -87,7 +117,7 @@ def hot_items_sql(spark: SparkSession, root: str, view: str = "user_behavior_vie
     """The flagship ranking as one SQL statement over a temporary view."""
     read_table(spark, root, "user_behavior").createOrReplaceTempView(view)
     statement = HOT_ITEMS_VIEW_SQL.format(view=view, n=int(n), slide_us=300_000_000,
-                                          panes_per_window=12, stretch=192)
+                                          panes_per_window=12, reach=11, stretch=192)
     return spark.sql(statement).select(
         "item_id", "item_count", "window_end", F.col("row_num").cast("long"))
 

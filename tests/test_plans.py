@@ -86,3 +86,10 @@ def test_windows_of_a_ranking_are_not_shuffled_before_the_limit(spark, sf001):
         above = [line for line in steps[:fan_out] if "Exchange" in line or "WindowGroupLimit" in line]
         assert len([line for line in above if "Exchange" in line]) == 1
         assert "WindowGroupLimit" in above[-1]
+
+
+def test_rare_items_are_left_out_before_the_fan_out(spark, sf001):
+    for df in (clickstream.hot_items_report(spark, sf001), clickstream.hot_items_sql(spark, sf001)):
+        steps = plan(df).splitlines()
+        fan_out = next(i for i, line in enumerate(steps) if "Generate explode" in line)
+        assert any("BroadcastHashJoin" in line and "around" in line for line in steps[fan_out:])
