user_sessions: shuffle the rows once

Symptom: grouping 4.5 million clicks (0.05 GB) into visits wrote 570 MB of shuffle data and read 575 MB.
Evidence: the previous row, the session number and the distinct items each needed shuffles of their own, and a table of carries per user and time bucket, made for users with very many rows, was about as long as the input.
Fix: rows are first counted by a hash of the user. Only users with very many rows still go over time buckets; all others are scanned whole after one shuffle, and an item counts at its first view in a visit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 887 -> 372 s, shuffle 6.35 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.56 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 570 -> 805 MB; at 6 GB of input CPU 3611 -> 1125 s, shuffle 40.69 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 3.34 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 830 -> 598 s, shuffle 5.70 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.65 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 671 -> 805 MB.

@@ -14,11 +14,16 @@ done in two levels:
 Each task then holds one bucket of one key.  With no keys (a global running
 maximum such as the event-time frontier) the bucket table has a bounded
 number of rows, chosen by the caller, and is broadcast instead.
+
+Where most keys have few rows, the bucket table is nearly as long as the input.
+:func:`scan_by_key_size` then gives only the large keys buckets; all others are
+scanned whole, and scans that follow each other share one shuffle and one sort.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -84,6 +89,37 @@ def time_bucket(ts: str, width_seconds: float) -> Column:
     return whole_steps(F.unix_micros(F.col(ts)), width)
 
 
+def large_keys(df: DataFrame, keys: list[str], most_rows: int) -> Column | None:
+    """True on the rows of every key with more than ``most_rows`` rows; None if there is none.
+
+    Rows are counted by a hash of their key, in a bounded number of cells, so the
+    counts stay few however many keys there are.  Small keys in a full cell count
+    as large.
+    """
+    n = df.count()
+    if n <= most_rows:
+        return None
+    cell = F.pmod(F.xxhash64(*keys), F.lit(min(1 << 16, 16 * math.ceil(n / most_rows))))
+    full = (df.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > most_rows).collect())
+    return cell.isin([row["cell"] for row in full]) if full else None
+
+
+def scan_by_key_size(df: DataFrame, keys: list[str], ts: str,
+                     scan: Callable[[DataFrame, Column | None], DataFrame]) -> DataFrame:
+    """``scan(rows, bucket)`` over all rows: with time buckets for large keys, else with None.
+
+    A key is large when it has more than a quarter of a bucket's rows, as a task
+    may run several scans of a whole key at once.
+    """
+    large = large_keys(df, keys, max(1, bucket_target_rows(df) // 4))
+    if large is None:
+        return scan(df, None)
+    rows = df.where(large)
+    bucket = time_bucket(ts, time_bucket_seconds(rows, ts))
+    return scan(df.where(~large), None).unionByName(scan(rows, bucket))
+
+
 def _scan(d: DataFrame, carried: DataFrame, keys: list[str], order: list[Column],
           names: list[str]) -> tuple[DataFrame, WindowSpec]:
     """Rows with each bucket's carry ahead of them, and the window to scan them in.
@@ -98,7 +134,7 @@ def _scan(d: DataFrame, carried: DataFrame, keys: list[str], order: list[Column]
 
 
 def running_aggs(df: DataFrame, keys: list[str], order: list[Column],
-                 specs: dict[str, tuple[Column, str]], bucket: Column,
+                 specs: dict[str, tuple[Column, str]], bucket: Column | None,
                  inclusive: bool = True) -> DataFrame:
     """Add one column per ``out: (value, op)``: ``op`` (sum, max or min) of
     ``value`` over the key's rows up to this row in ``order``
@@ -106,8 +142,15 @@ def running_aggs(df: DataFrame, keys: list[str], order: list[Column],
 
     ``bucket`` must not decrease along ``order`` within a key.  Null values
     are skipped; a result is null while no non-null value was seen.  All
-    outputs share one bucket table and one window.
+    outputs share one bucket table and one window.  Without a ``bucket`` each
+    key is scanned whole, in one task.
     """
+    last = 0 if inclusive else -1
+    if bucket is None:
+        whole = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, last)
+        return df.withColumns({out: _AGGS[op](value).over(whole)
+                               for out, (value, op) in specs.items()})
     d = df.withColumn("_bk", bucket)
     values = {f"_v{i}": spec for i, spec in enumerate(specs.values())}
     d = d.withColumns({v: value for v, (value, _) in values.items()})
@@ -117,7 +160,6 @@ def running_aggs(df: DataFrame, keys: list[str], order: list[Column],
         Window.unboundedPreceding, -1)
     carried = per_bucket.select(*keys, "_bk", *[_AGGS[op](v).over(before).alias(v)
                                                 for v, (_, op) in values.items()])
-    last = 0 if inclusive else -1
     if keys:
         rows, scan = _scan(d, carried, keys, order, list(values))
         scan = scan.rowsBetween(Window.unboundedPreceding, last)
@@ -137,14 +179,20 @@ def running_aggs(df: DataFrame, keys: list[str], order: list[Column],
 
 
 def running_agg(df: DataFrame, keys: list[str], order: list[Column], value: Column,
-                op: str, out: str, bucket: Column, inclusive: bool = True) -> DataFrame:
+                op: str, out: str, bucket: Column | None, inclusive: bool = True) -> DataFrame:
     """Single-output form of :func:`running_aggs`."""
     return running_aggs(df, keys, order, {out: (value, op)}, bucket, inclusive)
 
 
 def previous_row(df: DataFrame, keys: list[str], order: list[Column],
-                 cols: list[str], bucket: Column, prefix: str = "prev_") -> DataFrame:
-    """Add ``prev_<c>`` for each column: its value on the key's previous row."""
+                 cols: list[str], bucket: Column | None, prefix: str = "prev_") -> DataFrame:
+    """Add ``prev_<c>`` for each column: its value on the key's previous row.
+
+    Without a ``bucket`` each key is scanned whole, in one task.
+    """
+    if bucket is None:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumns({f"{prefix}{c}": F.lag(c).over(whole) for c in cols})
     d = df.withColumn("_bk", bucket).withColumn("_row", F.struct(*[F.col(c) for c in cols]))
     last = d.groupBy(*keys, "_bk").agg(F.max_by("_row", F.struct(*order)).alias("_row"))
     by_bucket = Window.partitionBy(*keys).orderBy("_bk")

@@ -7,7 +7,7 @@ views.  Every row counts, redelivered copies and late rows included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.joins import interval_join
@@ -15,9 +15,7 @@ from eventide.operators.ranking import ranking_report, top_n
 from eventide.operators.windows import sliding_count, tumbling_agg
 from eventide.sources.lines import ingest, lines_of, parse_behavior_lines
 from eventide.sources.tables import read_table
-from eventide.operators.sequence import (
-    previous_row, running_agg, time_bucket, time_bucket_seconds,
-)
+from eventide.operators.sequence import previous_row, running_agg, scan_by_key_size
 from eventide.session import shared_dir
 
 HOUR = 3600.0
@@ -285,23 +283,29 @@ def behavior_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
 def user_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
     """Visits of each user: a row more than ``gap_seconds`` after the last starts a new one.
 
-    Sessions are numbered by running scans over time buckets, so a user with a
-    large share of all rows is spread over many tasks.
+    Sessions are numbered by running scans.  Those of a user with very many rows
+    go over time buckets, spread over many tasks; all rows of any other user are
+    in one task, which also adds up the sessions, so they are shuffled once.
     """
     rows = read_table(spark, root, "user_behavior").select(
         "user_id", "ts", "log_offset", "behavior", "item_id")
     order = [F.col("ts"), F.col("log_offset")]
-    bucket = time_bucket("ts", time_bucket_seconds(rows, "ts"))
     pause = F.unix_micros("ts") - F.unix_micros("prev_ts")
     begins = F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)).cast("long")
-    numbered = running_agg(previous_row(rows, ["user_id"], order, ["ts"], bucket), ["user_id"],
-                           order, begins, "sum", "session", bucket)
     view = F.col("behavior") == "pv"
-    return numbered.groupBy("user_id", "session").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("actions"), F.count_if(view).alias("views"),
-        F.count_distinct(F.when(view, F.col("item_id"))).alias("items_viewed"),
-        F.count_if(F.col("behavior") == "buy").alias("purchases")).drop("session")
+
+    def sessions(part: DataFrame, bucket: Column | None) -> DataFrame:
+        numbered = running_agg(previous_row(part, ["user_id"], order, ["ts"], bucket), ["user_id"],
+                               order, begins, "sum", "session", bucket)
+        viewed = numbered.withColumn("viewed", F.when(view, F.col("item_id")))
+        seen = previous_row(viewed, ["user_id", "session", "viewed"], order[:1], ["ts"], bucket, "seen_")
+        return seen.groupBy("user_id", "session").agg(
+            F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+            F.count(F.lit(1)).alias("actions"), F.count_if(view).alias("views"),
+            F.count_if(F.col("viewed").isNotNull() & F.col("seen_ts").isNull()).alias("items_viewed"),
+            F.count_if(F.col("behavior") == "buy").alias("purchases")).drop("session")
+
+    return scan_by_key_size(rows, ["user_id"], "ts", sessions)
 
 
 USER_SESSIONS_SQL = """

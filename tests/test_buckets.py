@@ -27,6 +27,7 @@ SCANNED = {
     "login_fail_repeated": (logins.login_fail_repeated, logins.LOGIN_FAIL_REPEATED_SQL),
     "order_timeout_pattern": (orders.order_timeout_pattern, orders.ORDER_TIMEOUT_PATTERN_SQL),
     "browse_before_buy": (clickstream.browse_before_buy, clickstream.BROWSE_BEFORE_BUY_SQL),
+    "user_sessions": (clickstream.user_sessions, clickstream.USER_SESSIONS_SQL),
 }
 
 
@@ -44,6 +45,27 @@ def test_many_buckets_match_duckdb(spark, sf001, small_buckets, name):
     assert same_rows(got, rows_of_duckdb(sf001, sql))
 
 
+def test_sessions_of_odd_rows(spark, tmp_path):
+    """Null and repeated values, with users scanned whole and split into buckets."""
+    rows = [(0, 1, 7, "pv", 0), (1, 1, 7, "pv", 30), (2, 1, 8, "PV", 45), (2, 1, 8, "PV", 45),
+            (3, 1, 7, "pv", 76), (4, 1, None, "pv", 77), (5, 1, 9, None, 78),
+            (6, None, 7, "buy", 5), (7, None, 7, "pv", 6),
+            (8, 2, 7, "pv", None), (9, 2, 7, "buy", None), (10, 2, 7, "buy ", 0)]
+    spark.createDataFrame(rows, "log_offset long, user_id long, item_id long, behavior string, minute long").selectExpr(
+        "*", "1L AS category_id", "timestamp_seconds(minute * 60) AS ts").write.parquet(f"{tmp_path}/user_behavior.parquet")
+    want = sorted([(1, 0, 45, 4, 2, 1, 0), (1, 76, 78, 3, 2, 1, 0), (None, 5, 6, 2, 1, 1, 1),
+                   (2, None, None, 1, 1, 1, 0), (2, None, None, 1, 0, 0, 1), (2, 0, 0, 1, 0, 0, 0)], key=str)
+    try:
+        for target in (1_000_000, 24, 4):  # no large user, one, all
+            spark.conf.set("eventide.bucket.targetRows", str(target))
+            got = clickstream.user_sessions(spark, str(tmp_path)).selectExpr(
+                "user_id", "unix_seconds(session_start) div 60", "unix_seconds(session_end) div 60",
+                "actions", "views", "items_viewed", "purchases").collect()
+            assert sorted([tuple(r) for r in got], key=str) == want
+    finally:
+        spark.conf.unset("eventide.bucket.targetRows")
+
+
 def _us(ts) -> int:
     return int((pd.Timestamp(ts) - pd.Timestamp("1970-01-01")).value // 1000)
 

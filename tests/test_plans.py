@@ -38,6 +38,12 @@ def test_keyed_scans_partition_by_key_and_bucket(spark, sf001):
     assert "Join" not in p  # the carry comes as a row, so rows are shuffled once
 
 
+def test_sessions_shuffle_the_rows_once(spark, sf001):
+    p = plan(clickstream.user_sessions(spark, sf001))
+    assert p.count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning(user_id" in p
+
+
 def test_allowed_lateness_reads_the_text_twice(spark, sf001):
     from eventide.plans import ticks
 
