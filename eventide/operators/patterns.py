purchase_funnel: shuffle the rows once

Symptom: counting viewers, carters and buyers over 4.5 million clicks (0.05 GB) wrote 468 MB of shuffle data and read 573 MB.
Evidence: each later step (cart, purchase) shuffled all rows again, together with a table of carries per user, item and time bucket that was about as long as the input, since most users look at an item only once.
Fix: only a user and item with very many rows go over time buckets; the rows of all others are sorted once in one task, which finds both later steps and the furthest step reached. Buckets are sized by all rows, also for user_sessions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 996 -> 419 s, shuffle 5.07 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 705 -> 1107 MB; at 6 GB of input CPU 4213 -> 1605 s, shuffle 31.69 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.72 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 872 -> 973 MB; with hot keys, at 1 GB of input CPU 980 -> 491 s, shuffle 4.53 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.50 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import whole_steps
-from eventide.operators.sequence import running_aggs, time_bucket, time_bucket_seconds
+from eventide.operators.sequence import (
+    running_aggs, scan_by_key_size, time_bucket, time_bucket_seconds,
+)
 
 
 def _micros(seconds: float) -> int:
@@ -118,21 +120,28 @@ def follow_steps(df: DataFrame, keys: list[str], ts: str, steps: list[Column], w
     first step; any other rows may lie between.  Rows without a time are left out.
 
     Rows are read backwards: each row of a step learns when the next steps come
-    soonest after it.  These are running minima, carried over time buckets.
+    soonest after it.  These are running minima.  Keys with very many rows carry them
+    over time buckets, as all keys do when ``bucket_seconds`` is given; the rows of
+    any other key are together in one task, which finds all steps after one shuffle.
     """
     step = F.coalesce(*[F.when(c, F.lit(i)) for i, c in enumerate(steps)])
     d = df.where(F.col(ts).isNotNull()).withColumn("_step", step).where("_step IS NOT NULL")
     d = d.withColumn("_t", F.unix_micros(ts))
-    back = -time_bucket(ts, bucket_seconds or time_bucket_seconds(d, ts))
     last = len(steps) - 1
-    for i in range(last, 0, -1):
-        own = F.col("_step") == i
-        soonest = {f"_at{i}": (F.when(own, F.col("_t")), "min")}
-        soonest |= {f"_at{j}": (F.when(own, F.col(f"_from{j}")), "min") for j in range(i + 1, last + 1)}
-        d = running_aggs(d, keys, [F.desc("_t"), F.desc("_step")], soonest, back)
-        # Earlier steps take these times over; a later pass works them out for them.
-        d = d.drop(*[f"_from{j}" for j in range(i + 1, last + 1)]).withColumnsRenamed(
-            {f"_at{j}": f"_from{j}" for j in range(i, last + 1)})
+
+    def scan(d: DataFrame, bucket: Column | None) -> DataFrame:
+        back = None if bucket is None else -bucket
+        for i in range(last, 0, -1):
+            own = F.col("_step") == i
+            soonest = {f"_at{i}": (F.when(own, F.col("_t")), "min")}
+            soonest |= {f"_at{j}": (F.when(own, F.col(f"_from{j}")), "min") for j in range(i + 1, last + 1)}
+            d = running_aggs(d, keys, [F.desc("_t"), F.desc("_step")], soonest, back)
+            # Earlier steps take these times over; a later pass works them out for them.
+            d = d.drop(*[f"_from{j}" for j in range(i + 1, last + 1)]).withColumnsRenamed(
+                {f"_at{j}": f"_from{j}" for j in range(i, last + 1)})
+        return d
+
+    d = scan(d, time_bucket(ts, bucket_seconds)) if bucket_seconds else scan_by_key_size(d, keys, ts, scan)
     # A later step is never sooner than the one before it, so the near ones come first.
     reached = F.lit(1)
     for i in range(1, last + 1):

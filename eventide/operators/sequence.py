@@ -115,9 +115,9 @@ def scan_by_key_size(df: DataFrame, keys: list[str], ts: str,
     large = large_keys(df, keys, max(1, bucket_target_rows(df) // 4))
     if large is None:
         return scan(df, None)
-    rows = df.where(large)
-    bucket = time_bucket(ts, time_bucket_seconds(rows, ts))
-    return scan(df.where(~large), None).unionByName(scan(rows, bucket))
+    # Sized by all rows, so that a large key's own buckets stay well below the target.
+    bucket = time_bucket(ts, time_bucket_seconds(df, ts))
+    return scan(df.where(~large), None).unionByName(scan(df.where(large), bucket))
 
 
 def _scan(d: DataFrame, carried: DataFrame, keys: list[str], order: list[Column],

@@ -9,7 +9,7 @@ import os
 import pandas as pd
 import pytest
 
-from eventide.plans import clickstream, logins, orders, sensors, text, ticks
+from eventide.plans import clickstream, logins, orders, sensors, shop, text, ticks
 from tests import brute
 from tests.oracle import rows_of_duckdb, rows_of_spark, same_rows
 
@@ -28,6 +28,7 @@ SCANNED = {
     "order_timeout_pattern": (orders.order_timeout_pattern, orders.ORDER_TIMEOUT_PATTERN_SQL),
     "browse_before_buy": (clickstream.browse_before_buy, clickstream.BROWSE_BEFORE_BUY_SQL),
     "user_sessions": (clickstream.user_sessions, clickstream.USER_SESSIONS_SQL),
+    "purchase_funnel": (shop.purchase_funnel, shop.PURCHASE_FUNNEL_SQL),
 }
 
 

@@ -64,10 +64,11 @@ def test_loading_twice_or_in_parts_leaves_the_same_table(spark, sf001, tmp_path)
     assert counts[0] < counts[1] == counts[3] and bad.count() == bad.select("line_no").distinct().count() > 0
 
 
-@pytest.mark.parametrize("bucket", [1.0, 7.0, 1e6])
+@pytest.mark.parametrize("bucket", [1.0, 7.0, 1e6, None])
 def test_steps_equal_a_walk(spark, bucket):
     rng = random.Random(4)
-    rows = [(rng.choice("ab"), rng.randrange(60), rng.choice("xyzw")) for _ in range(150)]
+    rows = [(rng.choice(["a", "b", None]), rng.randrange(60), rng.choice("xyzw")) for _ in range(150)]
+    rows += rows[:20]  # delivered twice
     got = follow_steps(spark.createDataFrame(rows, "k string, t long, e string").withColumn(
         "ts", F.timestamp_seconds("t")), ["k"], "ts", [F.col("e") == e for e in "xyz"], 6.0, bucket)
     want = []
@@ -76,7 +77,7 @@ def test_steps_equal_a_walk(spark, bucket):
             ys = [u for j, u, f in rows if (j, f) == (k, "y") and t <= u < t + 6]
             zs = [u for j, u, f in rows if (j, f) == (k, "z") and ys and min(ys) <= u < t + 6]
             want.append((k, t, 1 + bool(ys) + bool(zs)))
-    assert sorted((r.k, r.t, r.reached) for r in got.collect()) == sorted(want)
+    assert sorted(((r.k, r.t, r.reached) for r in got.collect()), key=str) == sorted(want, key=str)
 
 
 def test_counts_within_overlapping_intervals(spark):

@@ -1,6 +1,6 @@
 """Physical plans have the shape the jobs rely on at scale."""
 
-from eventide.plans import clickstream, logins, sensors, text, weblog
+from eventide.plans import clickstream, logins, sensors, shop, text, weblog
 
 
 def plan(df) -> str:
@@ -44,6 +44,11 @@ def test_sessions_shuffle_the_rows_once(spark, sf001):
     assert "Exchange hashpartitioning(user_id" in p
 
 
+def test_funnel_shuffles_the_rows_once(spark, sf001):
+    p = plan(shop.purchase_funnel(spark, sf001))
+    assert p.count("Exchange hashpartitioning") == 2  # the rows, and counts for each item
+
+
 def test_allowed_lateness_reads_the_text_twice(spark, sf001):
     from eventide.plans import ticks
 
