unique_visitors_bloom: compare bits once for each user

Symptom: counting hourly visitors among 4.5 million clicks (0.05 GB) shuffled 130 MB and took 502 seconds of task time per GB.
Evidence: the seven filter bits of every user were worked out and shuffled again for each hour with a visit, though they depend on the user alone and hardly any are shared with another user.
Fix: bits are worked out once for each user. Only those that several users share are followed through the hours, to find users whose bits were all set before they came; all other visitors are counted directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 591 -> 312 s, shuffle 1.42 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.72 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 403 -> 67 MB; at 6 GB of input CPU 2788 -> 954 s, shuffle 8.67 -> 2.30 GB, spill 2.24 -> 0.00 GB, read 1.89 -> 4.31 GB, longest task 160 -> 28 s, peak JVM execution memory of a task 1074 -> 302 MB; with hot keys, at 1 GB of input CPU 550 -> 312 s, shuffle 1.38 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.71 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 403 -> 67 MB.

@@ -7,7 +7,7 @@ views.  Every row counts, redelivered copies and late rows included.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.joins import interval_join
@@ -250,20 +250,27 @@ def bloom_unique_of(rows: DataFrame, user: str, order: str, size: float = HOUR,
                     bits: int = BLOOM_BITS, hashes: int = BLOOM_HASHES) -> DataFrame:
     """Users counted by a per-window Bloom filter filled in ``order``.
 
-    A row counts when one of its bits is still clear, so it counts exactly
-    when it is the first row of the window to set some bit.  Only a user's
-    first row can do so; each bit's first setter is found with ``min_by``,
-    which Spark aggregates partially, so no window's rows meet in one task.
+    A row counts when one of its bits is still clear, so a user counts once, unless
+    users that came earlier in the window have set all their bits.  A user's bits are
+    the same in every window, and nobody else sets a bit that only one user has.  So
+    only bits that several users share are looked at in each window.
     """
     w = F.window("ts", f"{int(size * 1_000_000)} microseconds")
-    first = (rows.groupBy(w.end.alias("window_end"), F.col(user).alias("_u"))
+    first = (rows.where(F.col(user).isNotNull())
+             .groupBy(w.end.alias("window_end"), F.col(user).alias("_u"))
              .agg(F.min(order).alias("_o")))
-    bits_df = first.select("window_end", "_u", "_o",
-                           F.explode(bloom_positions(F.col("_u"), bits, hashes)).alias("_bit"))
-    owners = bits_df.groupBy("window_end", "_bit").agg(
-        F.min_by("_u", F.struct("_o", "_u")).alias("_owner"))
-    return (owners.groupBy("window_end")
-            .agg(F.countDistinct("_owner").alias("uv")))
+    own_bits = F.array_distinct(bloom_positions(F.col("_u"), bits, hashes))
+    same_bit = Window.partitionBy("_bit")
+    shared = (first.select("_u").distinct().select("_u", F.explode(own_bits).alias("_bit"))
+              .select("_u", "_bit", (F.min("_u").over(same_bit) < F.max("_u").over(same_bit)).alias("_shared"))
+              .where("_shared").drop("_shared"))
+    setters = Window.partitionBy("window_end", "_bit").orderBy("_o", "_u")
+    missed = (first.join(shared, "_u").withColumn("_setter", F.row_number().over(setters))
+              .where("_setter > 1").groupBy("window_end", "_u").agg(F.count(F.lit(1)).alias("_set"))
+              .where(F.col("_set") == F.size(own_bits)))
+    counted = first.select("window_end", F.lit(1).alias("_n")).unionByName(
+        missed.select("window_end", F.lit(-1).alias("_n")))
+    return counted.groupBy("window_end").agg(F.sum("_n").alias("uv"))
 
 
 def unique_visitors_bloom(spark: SparkSession, root: str) -> DataFrame:

@@ -49,6 +49,13 @@ def test_funnel_shuffles_the_rows_once(spark, sf001):
     assert p.count("Exchange hashpartitioning") == 2  # the rows, and counts for each item
 
 
+def test_bloom_bits_are_worked_out_once_for_each_user(spark, sf001):
+    steps = plan(clickstream.unique_visitors_bloom(spark, sf001)).splitlines()
+    fan_out = next(i for i, line in enumerate(steps) if "Generate explode" in line)
+    users = next(line for line in steps[fan_out:] if "HashAggregate" in line)
+    assert "keys=[_u#" in users  # not a user in each window
+
+
 def test_allowed_lateness_reads_the_text_twice(spark, sf001):
     from eventide.plans import ticks
 

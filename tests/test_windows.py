@@ -1,5 +1,6 @@
-"""Sliding windows of a ranking against plain counting."""
+"""Windowed counts against plain counting."""
 
+import hashlib
 import random
 from collections import Counter
 from datetime import datetime, timedelta, timezone
@@ -7,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from eventide.operators.windows import sliding_count
-from eventide.plans.clickstream import hot_items_of
+from eventide.plans.clickstream import bloom_unique_of, hot_items_of
 
 MINUTE, PER_WINDOW = 60, 6
 START = datetime(2024, 11, 25, tzinfo=timezone.utc)
@@ -57,3 +58,33 @@ def test_rare_keys_are_not_added_up_for_a_ranking(spark):
     assert everything.count() == sum(map(len, window_counts(rows).values()))
     contenders = sliding_count(df, ["item_id"], "ts", PER_WINDOW * MINUTE, MINUTE, top=3)
     assert contenders.count() < everything.count() / 2
+
+
+def filtered_count(firsts: dict, bits: int, hashes: int) -> int:
+    """Users that one Bloom filter counts when it is filled one by one, those without an offset first."""
+    filled, counted = set(), 0
+    for user, _ in sorted(firsts.items(), key=lambda f: (f[1] is not None, f[1] or 0, f[0])):
+        digest = hashlib.md5(str(user).encode()).digest()
+        h1, h2 = int.from_bytes(digest[:8], "big"), int.from_bytes(digest[8:], "big")
+        own = {(h1 + i * h2) % bits for i in range(hashes)}
+        counted += not own <= filled
+        filled |= own
+    return counted
+
+
+def test_bloom_counts_equal_a_filter_filled_in_order(spark):
+    pick = random.Random(6)
+    rows = [(pick.choice([None, *range(120)]), pick.choice([None, *range(150)]), pick.randrange(4 * 3600))
+            for _ in range(400)]
+    rows += rows[:50] + [(None, 1, 5 * 3600), (3, 1, None)]  # delivered twice; an hour without users; no time
+    df = spark.createDataFrame(rows, "user long, n long, second long").withColumn("ts", F.timestamp_seconds("second"))
+    hours = {}
+    for user, n, second in rows:
+        if user is not None and second is not None:
+            firsts = hours.setdefault((second // 3600 + 1) * 3600, {})
+            known = [x for x in (firsts.get(user), n) if x is not None]
+            firsts[user] = min(known) if known else None
+    for bits, hashes in ((90, 3), (1000, 3), (1 << 40, 7)):  # nearly full, in between, no bit shared
+        got = {(int(r.window_end.timestamp()), r.uv) for r in bloom_unique_of(df, "user", "n", 3600.0, bits, hashes).collect()}
+        assert got == {(end, filtered_count(firsts, bits, hashes)) for end, firsts in hours.items()}
+    assert got == {(end, len(firsts)) for end, firsts in hours.items()}
